@@ -1,0 +1,221 @@
+"""Independent SQL statements of what the report jobs compute.
+
+They are written for DuckDB over the raw tables registered as views under
+their own names, and serve as cross-checks of the Spark jobs in the test
+suite.  Each constant is named for the result it computes.
+"""
+
+from __future__ import annotations
+
+# A plain decimal number (same rule as agrilens.functions.exprs.NUMBER_PATTERN).
+_NUMBER_RE = r"^[ \t\n\x{0B}\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x{0B}\f\r]*$"
+
+
+def _num(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match({col}, '{_NUMBER_RE}') THEN TRY_CAST({col} AS DOUBLE) END)"
+
+
+def _round(expr: str) -> str:
+    return f"TRY_CAST(round({expr}) AS BIGINT)"
+
+
+_ORIGIN = "coalesce(split_part(plor_nm, ' ', 1), '미상')"
+
+STAGED_SALES = f"""
+SELECT
+  CAST(strptime(trd_clcln_ymd, '%Y-%m-%d') AS DATE) AS date_time,
+  gds_lclsf_nm AS category, gds_mclsf_nm AS item, gds_sclsf_nm AS variety,
+  gds_lclsf_cd AS category_id, gds_mclsf_cd AS item_id, gds_sclsf_cd AS variety_id,
+  grd_cd, grd_nm, plor_cd, {_ORIGIN} AS plor_nm,
+  whsl_mrkt_cd, whsl_mrkt_nm, corp_cd, corp_nm,
+  {_num('avgprc')} AS avgprc, {_num('hgprc')} AS hgprc, {_num('lwprc')} AS lwprc,
+  {_round(_num('totprc'))} AS totprc,
+  {_num('unit_qty')} AS unit_qty, {_num('unit_tot_qty')} AS unit_tot_qty,
+  unit_cd, unit_nm, pkg_cd, pkg_nm, sz_cd, sz_nm, trd_se, trd_clcln_ymd
+FROM kat_sale
+"""
+
+STAGED_TRADES = f"""
+SELECT
+  CAST(strptime(scsbd_dt, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS date_time,
+  {_round(f"CASE WHEN {_num('unit_qty')} <> 0 THEN {_num('scsbd_prc')} / {_num('unit_qty')} END")} AS rt_price,
+  whsl_mrkt_nm, corp_nm, gds_lclsf_nm AS category, gds_mclsf_nm AS item, gds_sclsf_nm AS variety,
+  {_ORIGIN} AS plor_nm,
+  {_round(_num('scsbd_prc'))} AS scsbd_prc, {_round(_num('qty'))} AS qty,
+  {_round(_num('unit_qty'))} AS unit_qty,
+  unit_nm, pkg_nm, trd_se, gds_lclsf_cd AS category_id, gds_mclsf_cd AS item_id,
+  gds_sclsf_cd AS variety_id, whsl_mrkt_cd, unit_cd, pkg_cd, plor_cd, corp_cd, trd_clcln_ymd
+FROM real_time
+"""
+
+STAGED_FORECAST = f"""
+SELECT
+  nx, ny, {_num('fcstValue')} AS fcst_value,
+  CAST(strptime(fcstDate, '%Y%m%d') AS DATE) AS fcst_date,
+  category, baseTime AS base_time, fcstTime AS fcst_time, baseDate AS base_date,
+  strftime(strptime(fcstDate || fcstTime, '%Y%m%d%H%M'), '%Y-%m-%d %H:%M:%S') AS fcst_date_time
+FROM fcst_short
+"""
+
+STAGED_WARNINGS = """
+SELECT stnId AS stn_id, title,
+       strftime(strptime(tmFc, '%Y%m%d%H%M'), '%Y-%m-%d %H:%M:%S') AS fcst_date_time
+FROM wrn
+"""
+
+LATEST_SALES = f"""
+WITH s AS ({STAGED_SALES})
+SELECT * FROM s WHERE date_time = (SELECT max(date_time) FROM s)
+"""
+
+AUCTIONS_WITHOUT_ROW_NUMBERS = "SELECT * EXCLUDE (ROW_NUM) FROM auction"
+
+_MEAN = (
+    "TRY_CAST(round(round(avg(CASE WHEN unit_qty <> 0 THEN avgprc / unit_qty END), 6)) AS BIGINT)"
+)
+
+VARIETY_PRICE_TREND = f"""
+WITH s AS ({STAGED_SALES})
+SELECT date_time, {_MEAN} AS avg_ppk, variety, item
+FROM s GROUP BY date_time, item, variety
+"""
+
+GRADE_PRICE_TREND = f"""
+WITH s AS ({STAGED_SALES})
+SELECT grd_nm, {_MEAN} AS avg_ppk, variety, date_time, item
+FROM s GROUP BY date_time, item, variety, grd_nm
+"""
+
+ORIGIN_LATEST_PRICE = f"""
+WITH s AS ({STAGED_SALES}),
+l AS (SELECT * FROM s WHERE date_time = (SELECT max(date_time) FROM s))
+SELECT plor_nm, {_MEAN} AS avg_ppk, variety, any_value(date_time) AS date_time, item
+FROM l GROUP BY plor_nm, variety, item
+"""
+
+MONTHLY_PRICE_TREND = f"""
+WITH s AS ({STAGED_SALES})
+SELECT CAST(date_trunc('month', date_time) AS DATE) AS period, {_MEAN} AS avg_ppk, variety, item
+FROM s GROUP BY 1, item, variety
+"""
+
+YEARLY_PRICE_TREND = f"""
+WITH s AS ({STAGED_SALES})
+SELECT CAST(date_trunc('year', date_time) AS DATE) AS period, {_MEAN} AS avg_ppk, variety, item
+FROM s GROUP BY 1, item, variety
+"""
+
+VARIETY_ORIGIN_FLOWS = f"""
+WITH s AS ({STAGED_SALES})
+SELECT date_time, item, variety AS src, plor_nm AS tgt, CAST(sum(totprc) AS BIGINT) AS val
+FROM s GROUP BY date_time, item, variety, plor_nm
+"""
+
+ORIGIN_MARKET_FLOWS = f"""
+WITH s AS ({STAGED_SALES})
+SELECT date_time, item, plor_nm AS src, whsl_mrkt_nm AS tgt, CAST(sum(totprc) AS BIGINT) AS val
+FROM s GROUP BY date_time, item, plor_nm, whsl_mrkt_nm
+"""
+
+FLOW_EDGES = f"""
+SELECT * FROM ({VARIETY_ORIGIN_FLOWS}) UNION ALL SELECT * FROM ({ORIGIN_MARKET_FLOWS})
+"""
+
+FLOW_NODE_SET = f"""
+WITH e AS ({FLOW_EDGES})
+SELECT date_time, item, src AS node FROM e
+UNION
+SELECT date_time, item, tgt AS node FROM e
+"""
+
+FLOW_NODES = f"""
+WITH n AS ({FLOW_NODE_SET})
+SELECT CAST(row_number() OVER (PARTITION BY date_time, item ORDER BY node ASC NULLS FIRST) - 1 AS BIGINT)
+         AS node_id,
+       node, item, date_time
+FROM n
+"""
+
+FLOW_LINKS = f"""
+WITH e AS ({FLOW_EDGES}), n AS ({FLOW_NODES})
+SELECT e.date_time, e.item, s.node_id AS src, t.node_id AS tgt, e.val
+FROM e
+JOIN n s ON e.date_time = s.date_time AND e.item = s.item AND e.src = s.node
+JOIN n t ON e.date_time = t.date_time AND e.item = t.item AND e.tgt = t.node
+"""
+
+PRICE_CONDITION_MATCH = f"""
+WITH t AS ({STAGED_TRADES}),
+c AS (
+  SELECT notification_condition_id, member_id, target_price, price_direction, variety,
+         unnest(list_distinct(string_split(region, '|'))) AS whsl_mrkt_nm
+  FROM price_conditions
+  WHERE active AND price_direction IN ('U', 'D') AND variety IS NOT NULL
+    AND target_price IS NOT NULL
+)
+SELECT c.notification_condition_id, c.member_id, c.target_price, c.price_direction,
+       t.rt_price AS matched_price, t.variety, t.whsl_mrkt_nm, t.date_time
+FROM c JOIN t ON c.variety = t.variety AND c.whsl_mrkt_nm = t.whsl_mrkt_nm
+WHERE t.rt_price IS NOT NULL
+  AND ((c.price_direction = 'U' AND t.rt_price >= c.target_price)
+    OR (c.price_direction = 'D' AND t.rt_price < c.target_price))
+"""
+
+PRICE_ALERTS = f"""
+WITH p AS ({PRICE_CONDITION_MATCH}),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY member_id, variety, whsl_mrkt_nm, price_direction
+    ORDER BY matched_price, date_time ASC NULLS LAST, notification_condition_id) AS rn
+  FROM p
+)
+SELECT member_id, target_price, matched_price, variety, whsl_mrkt_nm, price_direction, date_time
+FROM r WHERE rn = 1
+"""
+
+PRICE_ALERT_MESSAGES = f"""
+SELECT CAST(json_object(
+  'member_id', member_id, 'target_price', target_price, 'matched_price', matched_price,
+  'variety', variety, 'whsl_mrkt_nm', whsl_mrkt_nm, 'price_direction', price_direction,
+  'scsbd_dt', strftime(date_time, '%Y-%m-%d %H:%M:%S')) AS VARCHAR) AS value
+FROM ({PRICE_ALERTS})
+"""
+
+FORECAST_PIVOT = f"""
+SELECT nx, ny, fcst_date_time,
+""" + ",\n".join(
+    f"  max(CASE WHEN category = '{c}' THEN fcst_value END) AS {c}"
+    for c in ["PCP", "POP", "PTY", "REH", "SKY", "SNO", "TMN", "TMP", "UUU", "VEC", "VVV", "WAV", "WSD"]
+) + f"""
+FROM ({STAGED_FORECAST}) GROUP BY nx, ny, fcst_date_time
+"""
+
+STATION_DIMENSION = """
+SELECT CAST(stn_id AS VARCHAR) AS stn_id, stn_nm, wrn_region FROM weather_stations
+"""
+
+# Unicode white space, as in agrilens.functions.exprs.UNICODE_SPACE_CLASS.
+_WS = (
+    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+WARNING_ALERTS = f"""
+SELECT w.stn_id, s.stn_nm,
+       regexp_replace(
+         regexp_replace(w.title, '[ \\t\\n\\x{{0B}}\\f\\r]*\\(\\*\\)\\z', ''),
+         '^{_WS}+|{_WS}+\\z', '', 'g') AS title,
+       w.fcst_date_time
+FROM ({STAGED_WARNINGS}) w LEFT JOIN weather_stations s ON w.stn_id = s.stn_id
+"""
+
+WARNING_MESSAGES = f"""
+SELECT CAST(json_object('station_id', stn_nm, 'title', title) AS VARCHAR) AS value
+FROM ({WARNING_ALERTS})
+"""
+
+WARNING_MESSAGES_FULL = f"""
+SELECT CAST(json_object('stn_id', stn_id, 'stn_nm', stn_nm, 'title', title,
+                        'fcst_date_time', fcst_date_time) AS VARCHAR) AS value
+FROM ({WARNING_ALERTS})
+"""
