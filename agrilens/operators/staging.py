@@ -48,12 +48,13 @@ _HIERARCHY = [
 ]
 
 
-def stage_trades(raw: DataFrame) -> DataFrame:
+def stage_trades(raw: DataFrame, keep=()) -> DataFrame:
     """Live auction trades -> staged trades with a unit price.
 
     ``rt_price`` divides the unrounded price by the unrounded amount per
     package and rounds once; the stored price, lots and amount are rounded
-    separately.  The origin keeps its first word only.
+    separately.  The origin keeps its first word only.  Columns named in
+    ``keep`` (such as ``poll_time``) are carried through after the staged ones.
     """
     price = parse_number("scsbd_prc")
     unit_qty = parse_number("unit_qty")
@@ -71,6 +72,7 @@ def stage_trades(raw: DataFrame) -> DataFrame:
             cols[c].alias(c) if c in cols else F.col(h.get(c, c)).alias(c)
             for c in STAGED_TRADE_COLUMNS
         ]
+        + [F.col(c) for c in keep]
     )
 
 
