@@ -35,7 +35,8 @@ SELECT
 FROM kat_sale
 """
 
-STAGED_TRADES = f"""
+def _staged_trades(source: str = "real_time", keep: str = "") -> str:
+    return f"""
 SELECT
   CAST(strptime(scsbd_dt, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS date_time,
   {_round(f"CASE WHEN {_num('unit_qty')} <> 0 THEN {_num('scsbd_prc')} / {_num('unit_qty')} END")} AS rt_price,
@@ -44,10 +45,13 @@ SELECT
   {_round(_num('scsbd_prc'))} AS scsbd_prc, {_round(_num('qty'))} AS qty,
   {_round(_num('unit_qty'))} AS unit_qty,
   unit_nm, pkg_nm, trd_se, gds_lclsf_cd AS category_id, gds_mclsf_cd AS item_id,
-  gds_sclsf_cd AS variety_id, whsl_mrkt_cd, unit_cd, pkg_cd, plor_cd, corp_cd, trd_clcln_ymd
-FROM real_time
+  gds_sclsf_cd AS variety_id, whsl_mrkt_cd, unit_cd, pkg_cd, plor_cd, corp_cd, trd_clcln_ymd{keep}
+FROM {source}
 """
 
+
+STAGED_TRADES = _staged_trades()
+
 STAGED_FORECAST = f"""
 SELECT
   nx, ny, {_num('fcstValue')} AS fcst_value,
@@ -219,3 +223,253 @@ SELECT CAST(json_object('stn_id', stn_id, 'stn_nm', stn_nm, 'title', title,
                         'fcst_date_time', fcst_date_time) AS VARCHAR) AS value
 FROM ({WARNING_ALERTS})
 """
+
+SANKEY_GRAPH = f"""
+WITH l AS ({FLOW_LINKS}), n AS ({FLOW_NODES})
+SELECT l.date_time, l.item, l.src, l.tgt, s.node AS src_node, t.node AS tgt_node, l.val
+FROM l
+JOIN n s ON l.date_time = s.date_time AND l.item = s.item AND l.src = s.node_id
+JOIN n t ON l.date_time = t.date_time AND l.item = t.item AND l.tgt = t.node_id
+"""
+
+# --- incremental maintenance -----------------------------------------------------------
+
+_EARLIER_POLLS = "(SELECT * FROM real_time WHERE poll_time < (SELECT max(poll_time) FROM real_time))"
+_LATEST_POLL = "(SELECT * FROM real_time WHERE poll_time = (SELECT max(poll_time) FROM real_time))"
+
+TRADES_HIGH_WATER_APPEND = f"""
+WITH tgt AS ({_staged_trades(_EARLIER_POLLS)}), b AS ({_staged_trades(_LATEST_POLL)})
+SELECT * FROM tgt
+UNION ALL
+SELECT * FROM b
+WHERE (SELECT max(date_time) FROM tgt) IS NULL OR date_time > (SELECT max(date_time) FROM tgt)
+"""
+
+TRADES_KEYED_UPSERT = f"""
+WITH tgt AS ({_staged_trades(_EARLIER_POLLS)}), b AS ({_staged_trades(_LATEST_POLL)})
+SELECT * FROM tgt
+WHERE NOT EXISTS (
+  SELECT 1 FROM b
+  WHERE b.date_time = tgt.date_time AND b.corp_cd = tgt.corp_cd
+    AND b.item_id = tgt.item_id AND b.whsl_mrkt_cd = tgt.whsl_mrkt_cd)
+UNION ALL
+SELECT * FROM b
+"""
+
+
+def _staged_forecast(source: str = "fcst_short") -> str:
+    return STAGED_FORECAST.replace("FROM fcst_short", f"FROM {source}")
+
+
+_PIVOT_COLUMNS = ",\n".join(
+    f"  max(CASE WHEN category = '{c}' THEN fcst_value END) AS {c}"
+    for c in ["PCP", "POP", "PTY", "REH", "SKY", "SNO", "TMN", "TMP", "UUU", "VEC", "VVV", "WAV", "WSD"]
+)
+
+
+def _pivot(staged: str) -> str:
+    return f"SELECT nx, ny, fcst_date_time,\n{_PIVOT_COLUMNS}\nFROM ({staged}) GROUP BY nx, ny, fcst_date_time"
+
+
+_T = "strptime(fcst_date_time, '%Y-%m-%d %H:%M:%S')"
+
+FORECAST_INCREMENTAL_PIVOT = f"""
+WITH tgt AS ({_pivot(_staged_forecast("(SELECT * FROM fcst_short WHERE baseDate < (SELECT max(baseDate) FROM fcst_short))"))}),
+b AS ({_staged_forecast("(SELECT * FROM fcst_short WHERE baseDate = (SELECT max(baseDate) FROM fcst_short))")}),
+hw AS (SELECT max({_T}) AS m FROM tgt),
+nb AS (SELECT * FROM b WHERE (SELECT m FROM hw) IS NULL OR {_T} > (SELECT m FROM hw))
+SELECT * FROM tgt
+UNION ALL
+{_pivot("SELECT * FROM nb")}
+"""
+
+FORECAST_REVISION_UPSERT = f"""
+WITH s AS ({STAGED_FORECAST}),
+m AS (SELECT *, max(base_date) OVER (PARTITION BY nx, ny, fcst_date_time, category) AS newest FROM s)
+SELECT nx, ny, fcst_value, fcst_date, category, base_time, fcst_time, base_date, fcst_date_time
+FROM m
+WHERE nx IS NULL OR ny IS NULL OR fcst_date_time IS NULL OR category IS NULL
+   OR base_date IS NOT DISTINCT FROM newest
+"""
+
+WARNINGS_SINCE = r"""
+WITH w AS (
+  SELECT *, regexp_extract(title, '[0-9]{4}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}:[0-9]{2}') AS found FROM wrn)
+SELECT stnId, title, tmFc, tmSeq, strptime(found, '%Y.%m.%d.%H:%M') AS title_time
+FROM w
+WHERE found <> '' AND strptime(found, '%Y.%m.%d.%H:%M') > TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+AUCTIONS_SINCE = """
+SELECT * EXCLUDE (ROW_NUM) FROM auction WHERE SBIDTIME > TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+# --- API pages ---------------------------------------------------------------------------
+
+_STATUS = """CASE
+  WHEN NOT coalesce(json_valid(body), false) THEN 'error'
+  WHEN json_type(body) <> 'OBJECT' THEN 'error'
+  WHEN coalesce(json_type(body, '$.response.header'), 'NULL') <> 'OBJECT' THEN 'error'
+  WHEN coalesce(json_extract_string(body, '$.response.header.resultCode'), '') <> '0' THEN 'error'
+  WHEN coalesce(TRY_CAST(json_extract(body, '$.response.body.totalCount') AS BIGINT), 0) = 0 THEN 'not_ready'
+  ELSE 'ready' END"""
+
+API_RESPONSE_STATUS = f"""
+SELECT response_id, {_STATUS} AS status FROM api_pages WHERE feed IN ('sale', 'warning')
+"""
+
+API_PAGE_PLAN = f"""
+WITH f AS (
+  SELECT request_id, feed, req_market, req_date,
+         TRY_CAST(json_extract(body, '$.response.body.totalCount') AS BIGINT) AS total,
+         TRY_CAST(json_extract(body, '$.response.body.numOfRows') AS BIGINT) AS size
+  FROM api_pages
+  WHERE page_no = 1 AND feed IN ('sale', 'warning') AND ({_STATUS}) = 'ready'),
+g AS (
+  SELECT request_id, feed, req_market, req_date,
+         unnest(range(2, CAST(ceil(total / size) AS BIGINT) + 1)) AS page_no
+  FROM f WHERE size > 0 AND total > size)
+SELECT DISTINCT request_id, feed, req_market, req_date, CAST(page_no AS BIGINT) AS page_no FROM g
+"""
+
+_SALE_ITEM = "[{" + ", ".join(
+    f'"{c}": "VARCHAR"'
+    for c in (
+        "avgprc corp_cd corp_nm gds_lclsf_cd gds_lclsf_nm gds_mclsf_cd gds_mclsf_nm "
+        "gds_sclsf_cd gds_sclsf_nm grd_cd grd_nm hgprc lwprc pkg_cd pkg_nm plor_cd plor_nm "
+        "sz_cd sz_nm totprc trd_clcln_ymd trd_se unit_cd unit_nm unit_qty unit_tot_qty "
+        "whsl_mrkt_cd whsl_mrkt_nm"
+    ).split()
+) + "}]"
+
+_WARNING_ITEM = '[{"stnId": "VARCHAR", "title": "VARCHAR", "tmFc": "VARCHAR", "tmSeq": "VARCHAR"}]'
+
+
+def _ready_items(feed: str, item_type: str) -> str:
+    return f"""
+WITH p AS (
+  SELECT * FROM api_pages WHERE feed = '{feed}'
+  QUALIFY row_number() OVER (PARTITION BY request_id, page_no ORDER BY response_id) = 1),
+s AS (SELECT *, {_STATUS} AS status FROM p),
+ok AS (SELECT request_id FROM s GROUP BY request_id HAVING count(*) FILTER (WHERE status <> 'ready') = 0),
+i AS (
+  SELECT request_id, response_id, page_no, fetched_at,
+         unnest(json_transform(json_extract(body, '$.response.body.items.item'), '{item_type}')) AS it
+  FROM s WHERE request_id IN (SELECT request_id FROM ok))
+"""
+
+
+SALE_PAGES_FLATTEN = _ready_items("sale", _SALE_ITEM) + "SELECT response_id, page_no, unnest(it) FROM i"
+
+DAILY_SALES_INGEST = _ready_items("sale", _SALE_ITEM) + "SELECT unnest(it) FROM i"
+
+WARNING_INGEST = _ready_items("warning", _WARNING_ITEM) + """,
+last AS (
+  SELECT request_id FROM s GROUP BY request_id
+  HAVING count(*) FILTER (WHERE status <> 'ready') = 0
+  ORDER BY max(fetched_at) DESC, request_id DESC LIMIT 1)
+SELECT unnest(it) FROM i WHERE request_id = (SELECT request_id FROM last)
+"""
+
+_GRID_ROW = (
+    '[{"ROW_NUM": "BIGINT", "SALEDATE": "VARCHAR", "WHSALCD": "VARCHAR", "SMALLNAME": "VARCHAR", '
+    '"SMALL": "VARCHAR", "COST": "BIGINT", "QTY": "BIGINT", "SBIDTIME": "VARCHAR"}]'
+)
+
+GRID_AUCTION_ROWS = f"""
+WITH g AS (
+  SELECT response_id, body FROM api_pages
+  WHERE feed = 'auction_grid' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND list_contains(json_keys(body), 'Grid_AUC_ROWS')),
+r AS (
+  SELECT response_id, unnest(json_transform(json_extract(body, '$.Grid_AUC_ROWS.row'), '{_GRID_ROW}')) AS it
+  FROM g)
+SELECT response_id, it.ROW_NUM, it.SALEDATE, it.WHSALCD, it.SMALLNAME, it.SMALL, it.COST, it.QTY,
+       strptime(it.SBIDTIME, '%Y-%m-%d %H:%M:%S') AS SBIDTIME
+FROM r
+"""
+
+SALE_REQUEST_FANOUT = """
+SELECT DISTINCT whsl_mrkt_cd, '2025-01-03' AS trd_clcln_ymd, CAST(1 AS BIGINT) AS pageNo,
+       CAST(1000 AS BIGINT) AS numOfRows
+FROM kat_sale WHERE whsl_mrkt_cd IS NOT NULL
+"""
+
+REQUIRED_FIELDS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f}' AS field, CAST(count(*) FILTER (WHERE {f} IS NULL) AS BIGINT) AS null_rows FROM {t}"
+    for t, fields in (
+        ("kat_sale", ["avgprc", "hgprc", "pkg_cd"]),
+        ("fcst_short", ["nx", "ny", "fcstTime"]),
+        ("wrn", ["stnId", "title", "tmFc"]),
+        ("auction", ["SBIDTIME", "WHSALCD", "COST"]),
+    )
+    for f in fields
+)
+
+# --- loads and stored tables -------------------------------------------------------------
+
+CONDITIONS = "SELECT * FROM price_conditions"
+
+SALES_LANDING = """
+SELECT *, replace(trd_clcln_ymd, '-', '') AS land_date, whsl_mrkt_cd AS market FROM kat_sale
+"""
+
+LATEST_TRADE_POLL = "SELECT * FROM real_time WHERE poll_time = (SELECT max(poll_time) FROM real_time)"
+
+ALL_SALES = "SELECT * FROM kat_sale"
+
+LATEST_FORECAST_RUN = """
+WITH runs AS (
+  SELECT baseDate FROM fcst_short GROUP BY baseDate
+  HAVING count(*) FILTER (WHERE nx IS NULL OR ny IS NULL OR fcstTime IS NULL) = 0)
+SELECT * FROM fcst_short WHERE baseDate = (SELECT max(baseDate) FROM runs)
+"""
+
+# --- chains ---------------------------------------------------------------------------------
+
+POLL_STAGED_TRADES = f"""
+WITH st AS ({_staged_trades(keep=", poll_time")}),
+pm AS (SELECT poll_time, max(date_time) AS m FROM st GROUP BY poll_time),
+th AS (
+  SELECT poll_time,
+         max(m) OVER (ORDER BY poll_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS thr
+  FROM pm)
+SELECT st.* EXCLUDE (poll_time) FROM st JOIN th USING (poll_time)
+WHERE thr IS NULL OR date_time > thr
+"""
+
+
+def _alerts_over(trades: str) -> str:
+    return PRICE_CONDITION_MATCH.replace(f"WITH t AS ({STAGED_TRADES})", f"WITH t AS ({trades})")
+
+
+def _messages_over(trades: str) -> str:
+    pairs = _alerts_over(trades)
+    alerts = PRICE_ALERTS.replace(f"WITH p AS ({PRICE_CONDITION_MATCH})", f"WITH p AS ({pairs})")
+    return PRICE_ALERT_MESSAGES.replace(f"FROM ({PRICE_ALERTS})", f"FROM ({alerts})")
+
+
+POLL_PRICE_ALERT_MESSAGES = _messages_over(POLL_STAGED_TRADES)
+
+PUBLISHED_PRICE_ALERTS = f"SELECT 'price-alerts' AS topic, value FROM ({PRICE_ALERT_MESSAGES})"
+
+NEW_PRICE_ALERT_MESSAGES = f"""
+WITH now_msgs AS ({PRICE_ALERT_MESSAGES}),
+before_msgs AS ({_messages_over(_staged_trades(_EARLIER_POLLS))})
+SELECT value FROM now_msgs WHERE value NOT IN (SELECT value FROM before_msgs)
+"""
+
+_STAGED_FORECAST_T = STAGED_FORECAST.replace(
+    "FROM fcst_short", ", strptime(fcstDate || fcstTime, '%Y%m%d%H%M') AS t FROM fcst_short"
+)
+
+REFRESHED_FORECAST_WIDE = _pivot(f"""
+WITH st AS ({_STAGED_FORECAST_T}),
+bm AS (SELECT base_date, max(t) AS m FROM st GROUP BY base_date),
+th AS (
+  SELECT base_date,
+         max(m) OVER (ORDER BY base_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS thr
+  FROM bm)
+SELECT st.* EXCLUDE (t) FROM st JOIN th ON st.base_date IS NOT DISTINCT FROM th.base_date
+WHERE thr IS NULL OR t > thr
+""")

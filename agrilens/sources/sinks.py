@@ -23,11 +23,14 @@ def jsonl_landing(df: DataFrame, root: str, keys: Sequence[str]) -> bool:
 
     Writing a folder again replaces that folder only.  Non-ASCII text is not
     escaped.  An empty input writes nothing; returns whether anything was
-    written.
+    written.  Rows are rebalanced on the folder keys first, so each folder
+    gets few files, and adaptive execution splits a folder that holds a
+    large share of the rows over several tasks.
     """
     if df.isEmpty():
         return False
-    _dynamic(df.write.partitionBy(*keys)).option("encoding", "UTF-8").json(root)
+    balanced = df.hint("rebalance", *keys)
+    _dynamic(balanced.write.partitionBy(*keys)).option("encoding", "UTF-8").json(root)
     return True
 
 
