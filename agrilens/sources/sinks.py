@@ -18,18 +18,19 @@ def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def jsonl_landing(df: DataFrame, root: str, keys: Sequence[str]) -> bool:
+def jsonl_landing(df: DataFrame, root: str, keys: Sequence[str], balance: bool = True) -> bool:
     """Land rows as UTF-8 JSON Lines, one folder per value combination of ``keys``.
 
     Writing a folder again replaces that folder only.  Non-ASCII text is not
     escaped.  An empty input writes nothing; returns whether anything was
     written.  Rows are rebalanced on the folder keys first, so each folder
     gets few files, and adaptive execution splits a folder that holds a
-    large share of the rows over several tasks.
+    large share of the rows over several tasks.  Pass ``balance=False`` when
+    the caller has already partitioned the rows as it needs.
     """
     if df.isEmpty():
         return False
-    balanced = df.hint("rebalance", *keys)
+    balanced = df.hint("rebalance", *keys) if balance else df
     _dynamic(balanced.write.partitionBy(*keys)).option("encoding", "UTF-8").json(root)
     return True
 
