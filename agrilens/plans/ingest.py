@@ -196,10 +196,13 @@ def realtime_trade_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
     polls = read_table(spark, tables_dir, "real_time")
     landing = posixpath.join(work, "landing", "real_time")
     sinks.jsonl_landing(
-        polls.withColumn("poll", F.date_format("poll_time", "yyyyMMddHHmmss")), landing, ["poll"]
+        polls.withColumn("poll", F.date_format("poll_time", "yyyyMMddHHmmss")).repartition("poll"),
+        landing, ["poll"], balance=False,
     )
     landed = sinks.read_landing(spark, landing, TRADE_POLL_SCHEMA, ["poll"])
-    latest = landed.select(F.max("poll")).scalar()
+    # The latest poll comes from the (column-pruned) source, so the load
+    # reads only that poll's folder.
+    latest = polls.select(F.max(F.date_format("poll_time", "yyyyMMddHHmmss"))).scalar()
     raw = posixpath.join(work, "raw", "real_time")
     sinks.load_replace(landed.where(F.col("poll") == latest).drop("poll"), raw)
     return spark.read.schema(TRADE_POLL_SCHEMA).parquet(raw)
@@ -247,13 +250,10 @@ def warning_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None =
         rows.select(*WARNING_SCHEMA.fieldNames(), F.col("request_id").cast("string").alias("fetch")),
         landing, ["fetch"],
     )
-    status = api.api_response_status(api.dedupe_pages(pages))
-    fetches = status.groupBy("request_id").agg(
-        F.max("fetched_at").alias("fetched_at"),
-        F.count_if(F.col("status") != api.READY).alias("not_ready"),
-    )
+    fetched = pages.groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at"))
+    fetches = api.request_flags(api.dedupe_pages(pages)).join(fetched, "request_id")
     last = (
-        fetches.where(F.col("not_ready") == 0)
+        fetches.where((F.col("error_pages") == 0) & (F.col("waiting_pages") == 0))
         .select(F.max(F.struct("fetched_at", "request_id"))["request_id"].cast("string"))
         .scalar()
     )

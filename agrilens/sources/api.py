@@ -19,7 +19,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,9 +148,23 @@ def api_request_fanout(base: Mapping[str, str], variants: DataFrame, variant_col
 
 
 def dedupe_pages(pages: DataFrame) -> DataFrame:
-    """Keep one response per (request, page number): the smallest ``response_id``."""
-    w = Window.partitionBy("request_id", "page_no").orderBy("response_id")
-    return pages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Keep one response per (request, page number): the smallest ``response_id``.
+
+    The choice is made on the narrow (request, page, response) columns and
+    applied with a semi join, so response bodies are never shuffled by
+    request.
+    """
+    keep = pages.groupBy("request_id", "page_no").agg(F.min("response_id").alias("response_id"))
+    return pages.join(keep.select("response_id"), "response_id", "left_semi")
+
+
+def request_flags(pages: DataFrame) -> DataFrame:
+    """Per request: how many of its pages are errors and how many are not ready."""
+    status = response_status(F.col("body"))
+    return pages.groupBy("request_id").agg(
+        F.count_if(status == ERROR).alias("error_pages"),
+        F.count_if(status == NOT_READY).alias("waiting_pages"),
+    )
 
 
 def api_envelope_flatten(pages: DataFrame, item_schema: T.StructType = SALE_SCHEMA):
@@ -160,23 +174,15 @@ def api_envelope_flatten(pages: DataFrame, item_schema: T.StructType = SALE_SCHE
     (listed in ``rejected`` with its error count) instead of failing the job;
     a request with any not-ready page yields no rows; otherwise every item of
     its distinct pages becomes a row with ``request_id``, ``response_id``
-    and ``page_no``.
-    Items keep their fields as text exactly as sent.
+    and ``page_no``.  Items keep their fields as text exactly as sent.  The
+    per-request decision is a small aggregate joined back to the pages.
     """
-    pages = api_response_status(dedupe_pages(pages))
-    per_request = Window.partitionBy("request_id")
-    flagged = pages.select(
-        "request_id", "response_id", "page_no", "body", "status",
-        F.max((F.col("status") == ERROR).cast("int")).over(per_request).alias("_err"),
-        F.max((F.col("status") == NOT_READY).cast("int")).over(per_request).alias("_wait"),
-    )
-    rejected = (
-        flagged.where(F.col("_err") == 1)
-        .groupBy("request_id")
-        .agg(F.count_if(F.col("status") == ERROR).alias("error_pages"))
-    )
+    pages = dedupe_pages(pages)
+    flags = request_flags(pages)
+    rejected = flags.where(F.col("error_pages") > 0).select("request_id", "error_pages")
+    ready = flags.where((F.col("error_pages") == 0) & (F.col("waiting_pages") == 0)).select("request_id")
     items = F.from_json(F.col("body"), paged_items_schema(item_schema))["response"]["body"]["items"]["item"]
-    rows = flagged.where((F.col("_err") == 0) & (F.col("_wait") == 0)).select(
+    rows = pages.join(ready, "request_id", "left_semi").select(
         "request_id", "response_id", "page_no", F.inline(items)
     )
     return rows, rejected
