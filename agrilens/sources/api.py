@@ -17,7 +17,7 @@ Paged envelope::
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -266,7 +266,9 @@ def http_fetcher(base_url: str, api_key: str | None = None, key_param: str = "se
 
 def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo",
                    request_cols=("request_id", "feed", "req_market", "req_date"),
-                   materialize: bool = True) -> DataFrame:
+                   materialize: bool = True,
+                   plan: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
+                   check: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Fetch page 1 of every request, then every further page its body implies.
 
     ``requests`` has ``request_cols`` and a ``params`` map; further pages
@@ -275,7 +277,16 @@ def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo"
     result: with ``materialize`` the first pages are checkpointed to the
     shared checkpoint folder, so the service is not called twice for them and
     a lost executor does not lose them.
+
+    Hooks: ``plan(first_pages, request_cols)`` returns further page requests
+    (``request_cols`` plus ``page_no``; default ``api_page_plan``; a feed
+    without paging passes ``no_further_pages``); ``check(pages)`` may filter
+    or annotate the
+    fetched pages (for example with ``api_response_status``).  Turning
+    pages into rows is left to ``api_envelope_flatten`` or
+    ``grid_rows_flatten``.
     """
+    plan = plan or api_page_plan
     first_req = requests.withColumn(
         "params", F.map_concat(F.map_filter("params", lambda k, _: k != page_param),
                                F.create_map(F.lit(page_param), F.lit("1")))
@@ -283,11 +294,17 @@ def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo"
     first = fetch(first_req)
     if materialize:
         first = first.checkpoint(eager=True)
-    plan = api_page_plan(first, request_cols)
-    more_req = plan.join(requests.select("request_id", "params"), "request_id", "inner").withColumn(
+    further = plan(first, request_cols)
+    more_req = further.join(requests.select("request_id", "params"), "request_id", "inner").withColumn(
         "params",
         F.map_concat(F.map_filter("params", lambda k, _: k != page_param),
                      F.create_map(F.lit(page_param), F.col("page_no").cast("string"))),
     )
     rest = fetch(more_req.select(*first_req.columns))
-    return first.unionByName(rest)
+    pages = first.unionByName(rest)
+    return check(pages) if check is not None else pages
+
+
+def no_further_pages(first_pages: DataFrame, request_cols: Sequence[str]) -> DataFrame:
+    """Page plan of a feed that is read from its first page only."""
+    return first_pages.select(*request_cols, F.col("page_no")).where(F.lit(False))

@@ -103,3 +103,17 @@ def test_grid_rows(spark):
     rows, errors = api.grid_rows_flatten(df, "Grid_AUC_ROWS", row_schema, {"SBIDTIME": "yyyy-MM-dd HH:mm:ss"})
     assert [(r.response_id, r.SBIDTIME) for r in rows.collect()] == [(1, dt.datetime(2025, 1, 1, 9))]
     assert sorted(r.response_id for r in errors.collect()) == [3, 4]
+
+
+def test_scan_hooks(spark):
+    recorded = pages_df(spark)
+    requests = recorded.where(F.col("page_no") == 1).select(
+        "request_id", "feed", "req_market", "req_date",
+        F.create_map(F.lit("pageNo"), F.lit("1")).alias("params"),
+    )
+    only_first = api.api_paged_scan(requests, api.recorded_fetcher(recorded), materialize=False,
+                                    plan=api.no_further_pages, check=api.api_response_status)
+    assert set(r.page_no for r in only_first.collect()) == {1}
+    assert "status" in only_first.columns
+    checkpointed = api.api_paged_scan(requests, api.recorded_fetcher(recorded), materialize=True)
+    assert checkpointed.count() == recorded.count()

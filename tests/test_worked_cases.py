@@ -215,3 +215,14 @@ def test_warning_titles_and_messages(spark):
 def test_drop_envelope_fields_ignores_absent(spark):
     df = spark.createDataFrame([Row(a=1, ROW_NUM=2)])
     assert staging.drop_envelope_fields(df, ["ROW_NUM", "SALEDATE"]).columns == ["a"]
+
+
+def test_ordered_reports(spark):
+    s = sales_case(spark)
+    a1 = [(r.item, r.variety, str(r.date_time)) for r in prices.variety_price_trend(s, ordered=True).collect()]
+    assert a1 == sorted(a1, key=lambda t: (t[0], t[1] is not None, t[1] or "", t[2]))
+    a3 = [r.avg_ppk for r in prices.origin_latest_price(s, ordered=True).collect()]
+    assert a3 == [None, 300, 1001]
+    nodes = flows.flow_nodes(flows.flow_edges(s), ordered=True).collect()
+    keys = [(r.item, str(r.date_time)) for r in nodes]
+    assert keys == sorted(keys)
