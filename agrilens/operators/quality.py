@@ -26,6 +26,13 @@ def required_field_check(tables: Mapping[str, DataFrame], required: Mapping[str,
     return reduce(DataFrame.unionByName, parts)
 
 
+def failing_tables(counts: DataFrame) -> DataFrame:
+    """Tables whose load fails: those with a NULL in any required field."""
+    return counts.where("null_rows > 0").groupBy("table_name").agg(
+        F.collect_list(F.struct("field", "null_rows")).alias("violations")
+    )
+
+
 def assert_required(df: DataFrame, table_name: str, fields: Sequence[str]) -> None:
     """Fail the load of ``table_name`` when any required field holds a NULL."""
     bad = [r for r in null_counts(df, table_name, fields).collect() if r["null_rows"] > 0]

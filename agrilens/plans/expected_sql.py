@@ -1,4 +1,4 @@
-"""Independent SQL statements of what the report jobs compute.
+"""Independent SQL statements of what the jobs return.
 
 They are written for DuckDB over the raw tables registered as views under
 their own names, and serve as cross-checks of the Spark jobs in the test

@@ -296,9 +296,20 @@ def warnings_jsonl_load(spark: SparkSession, landing_glob: str) -> DataFrame:
 
 
 def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NULL counts of every required field of the settlement, forecast, warning and auction feeds."""
+    """NULL counts of every required field of the settlement, forecast, warning and auction feeds.
+
+    One aggregation pass per table; each table that has a violation is
+    reported as a failed load.  ``quality.assert_required`` is the check a
+    load calls to stop.
+    """
     tables = {name: read_table(spark, tables_dir, name) for name in REQUIRED_FIELDS}
-    return quality.required_field_check(tables, REQUIRED_FIELDS)
+    path = new_work_dir(spark, "required-fields")
+    quality.required_field_check(tables, REQUIRED_FIELDS).write.mode("overwrite").parquet(path)
+    counts = spark.read.parquet(path)
+    for row in quality.failing_tables(counts).collect():
+        detail = ", ".join(f"{v.field}={v.null_rows}" for v in row.violations)
+        log.error("load of %s fails: NULL in required fields (%s)", row.table_name, detail)
+    return counts
 
 
 # --- raw-table loads and stored results ----------------------------------------------

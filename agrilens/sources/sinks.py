@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agrilens.operators.incremental import keyed_upsert
+from agrilens.sources.tables import path_exists
+
 
 def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -31,14 +34,49 @@ def jsonl_landing(df: DataFrame, root: str, keys: Sequence[str], balance: bool =
     if df.isEmpty():
         return False
     balanced = df.hint("rebalance", *keys) if balance else df
-    _dynamic(balanced.write.partitionBy(*keys)).option("encoding", "UTF-8").json(root)
+    writer = _dynamic(balanced.write.partitionBy(*keys)).option("encoding", "UTF-8")
+    _json_times(writer).json(root)
     return True
 
 
+# Times are written and read with microseconds and an explicit offset, so a
+# landed row reads back equal to the row that was landed.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _json_times(io):
+    return io.option("timestampFormat", TIMESTAMP_FORMAT).option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+
+
 def read_landing(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Read a landing written by ``jsonl_landing``; folder values come back as text."""
     full = T.StructType(schema.fields + [T.StructField(k, T.StringType()) for k in keys])
-    return spark.read.schema(full).option("mode", "FAILFAST").json(root)
+    return _json_times(spark.read.schema(full).option("mode", "FAILFAST")).json(root)
+
+
+def upsert_partitions(spark: SparkSession, df_batch: DataFrame, path: str, keys: Sequence[str],
+                      partition_col: str, scratch: str) -> None:
+    """Merge a batch into a table partitioned by ``partition_col``, touching only its partitions.
+
+    Target rows of the batch's partitions whose key equals a batch row's key
+    are replaced; every batch row is inserted; other partitions are neither
+    read nor rewritten (the partition filter is a semi join on the batch's
+    partition values, which Spark turns into partition pruning).  The merged
+    partitions are written to ``scratch`` first, because Spark cannot
+    overwrite a path it is reading in the same job, and then swapped in with
+    dynamic partition overwrite.  Assumes a single writer.
+    """
+    touched = df_batch.select(partition_col).distinct()
+    if path_exists(spark, path):
+        current = spark.read.schema(df_batch.schema).parquet(path).select(*df_batch.columns)
+        current = current.join(touched, partition_col, "left_semi")
+        merged = keyed_upsert(current, df_batch, keys)
+    else:
+        merged = df_batch
+    _dynamic(merged.write.partitionBy(partition_col)).parquet(scratch)
+    _dynamic(spark.read.schema(df_batch.schema).parquet(scratch).select(*df_batch.columns)
+             .write.partitionBy(partition_col)).parquet(path)
 
 
 def load_replace(df: DataFrame, path: str) -> None:

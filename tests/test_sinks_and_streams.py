@@ -146,3 +146,26 @@ def test_warning_stream_publishes_each_row_once(spark, work):
         warning_streams.stream_warning_alerts(spark, landing, stations, box, ckpt).awaitTermination(600)
     expected = weather.warning_messages(weather.warning_alerts(staging.stage_warnings(wrn), stations))
     assert bag(warning_streams.published(spark, box).collect()) == bag(expected.collect())
+
+
+def test_upsert_touches_only_batch_partitions(spark, work):
+    schema = "k string, d date, v long"
+    target = posixpath.join(work, "t")
+    first = spark.createDataFrame(
+        [("a", dt.date(2025, 1, 1), 1), ("b", dt.date(2025, 1, 1), 2), ("a", dt.date(2025, 1, 2), 3)], schema)
+    sinks.upsert_partitions(spark, first, target, ["k", "d"], "d", posixpath.join(work, "s1"))
+    untouched = sorted(os.listdir(posixpath.join(target, "d=2025-01-01")))
+    batch = spark.createDataFrame([("a", dt.date(2025, 1, 2), 30), ("c", dt.date(2025, 1, 2), 40)], schema)
+    sinks.upsert_partitions(spark, batch, target, ["k", "d"], "d", posixpath.join(work, "s2"))
+    got = sorted((r.k, str(r.d), r.v) for r in spark.read.parquet(target).collect())
+    assert got == [("a", "2025-01-01", 1), ("a", "2025-01-02", 30), ("b", "2025-01-01", 2), ("c", "2025-01-02", 40)]
+    assert sorted(os.listdir(posixpath.join(target, "d=2025-01-01"))) == untouched
+
+
+def test_landing_keeps_microseconds(spark, work):
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 1, 2, 3, 456789), "x")], "t timestamp, k string")
+    root = posixpath.join(work, "l")
+    sinks.jsonl_landing(df, root, ["k"])
+    from pyspark.sql import types as T
+    back = sinks.read_landing(spark, root, T.StructType([T.StructField("t", T.TimestampType())]), ["k"])
+    assert back.first().t == dt.datetime(2025, 1, 1, 1, 2, 3, 456789)
