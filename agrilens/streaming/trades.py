@@ -35,31 +35,44 @@ def read_poll_stream(spark: SparkSession, landing_root: str, max_files: int | No
     return reader.json(landing_root)
 
 
-def staged_so_far(spark: SparkSession, target: str, before_batch: int) -> DataFrame | None:
-    """Staged trades written by micro-batches before ``before_batch`` (None if none yet)."""
-    if not path_exists(spark, target):
+def _log_path(target: str, name: str) -> str:
+    return target.rstrip("/") + f"__{name}"
+
+
+def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write ``df`` as the partition of ``batch_id``; a retry replaces it."""
+    (
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    if not path_exists(spark, path):
         return None
-    return spark.read.parquet(target).where(F.col(BATCH_COLUMN) < before_batch)
+    return spark.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> DataFrame:
     """Apply the high-water rule to every poll of a micro-batch, in poll order.
 
-    The threshold starts at the greatest time staged by earlier micro-batches
-    (a scalar subquery over the stored table); a retry rewrites only this
-    micro-batch's partition.
+    The threshold starts at the greatest time staged by earlier micro-batches,
+    read from a one-row-per-batch log beside the target (so a micro-batch
+    never rescans the staged history).  A retry rewrites only this
+    micro-batch's partitions.  Returns the rows staged by this micro-batch.
     """
-    prior = staged_so_far(spark, target, batch_id)
-    start = prior.select(F.max("date_time")).scalar() if prior is not None else None
+    log_path = _log_path(target, "high_water")
+    prior = _earlier(spark, log_path, batch_id)
+    start = prior.select(F.max("high_water")).scalar() if prior is not None else None
     staged = staging.stage_trades(batch, keep=["poll_time"])
     new = incremental.per_poll_high_water(staged, "poll_time", "date_time", start)
-    out = new.select(*staging.STAGED_TRADE_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(target)
-    )
+    _write_batch(new.select(*staging.STAGED_TRADE_COLUMNS), batch_id, target)
+    written = spark.read.parquet(target).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+    _write_batch(written.agg(F.max("date_time").alias("high_water")), batch_id, log_path)
+    return written
 
 
 def stream_trade_staging(spark: SparkSession, landing_root: str, target: str, checkpoint: str,
@@ -91,15 +104,23 @@ def stream_price_alerts(spark: SparkSession, landing_root: str, conditions_path:
                         publisher: sinks.Publisher | None = None, max_files: int | None = None):
     """Stage each micro-batch of polls, then publish all current price alerts.
 
-    The conditions are reread every micro-batch.  The messages of a
-    micro-batch are recorded in the outbox under its batch id (a retry
-    overwrites them) and then published.
+    Alerts depend on the trades only through their distinct prices per
+    (variety, market) with the earliest time, so each micro-batch stores the
+    summary of the rows it staged and the alerts are computed from the merged
+    summaries, not from the whole staged history.  The conditions are reread
+    every micro-batch.  The messages of a micro-batch are recorded in the
+    outbox under its batch id (a retry overwrites them) and then published.
     """
+    summary_path = _log_path(target, "prices")
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        stage_batch(spark, batch, batch_id, target)
-        trades = read_staged(spark, target)
+        new = stage_batch(spark, batch, batch_id, target)
+        _write_batch(alerts.price_summary(new), batch_id, summary_path)
+        prices = alerts.merge_price_summaries(
+            spark.read.parquet(summary_path).where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
+        )
         conditions = spark.read.parquet(conditions_path)
-        messages = alerts.price_alert_messages(alerts.price_alerts(conditions, trades))
+        messages = alerts.price_alert_messages(alerts.price_alerts_from_summary(conditions, prices))
         sinks.message_publish(messages, topic, outbox, batch_id, publisher)
 
     return (

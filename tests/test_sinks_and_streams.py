@@ -169,3 +169,26 @@ def test_landing_keeps_microseconds(spark, work):
     from pyspark.sql import types as T
     back = sinks.read_landing(spark, root, T.StructType([T.StructField("t", T.TimestampType())]), ["k"])
     assert back.first().t == dt.datetime(2025, 1, 1, 1, 2, 3, 456789)
+
+
+def test_price_alert_stream_over_many_batches_equals_batch(spark, work):
+    from agrilens.operators import alerts
+
+    polls = poll_rows(spark)
+    conditions = spark.createDataFrame(
+        # made-up member rules for the test
+        [(1, "m1", 125, "U", "가락", True, "부사"), (2, "m2", 145, "D", "가락", True, "부사")],
+        "notification_condition_id long, member_id string, target_price long, price_direction string, "
+        "region string, active boolean, variety string",
+    )
+    cond_path = posixpath.join(work, "conditions")
+    conditions.write.parquet(cond_path)
+    landing, target, box, ckpt = (posixpath.join(work, n) for n in ("landing", "staged", "box", "ckpt"))
+    for (pt,) in sorted(polls.select("poll_time").distinct().collect()):
+        trade_streams.land_polls(polls.where(F.col("poll_time") == pt), landing)
+    q = trade_streams.stream_price_alerts(spark, landing, cond_path, target, box, ckpt, max_files=1)
+    q.awaitTermination(600)
+    assert spark.read.parquet(box).select("batch_id").distinct().count() == 5
+    expected = alerts.price_alert_messages(alerts.price_alerts(conditions, refresh.staged_trades_from_polls(polls)))
+    assert bag(trade_streams.last_batch_messages(spark, box).collect()) == bag(expected.collect())
+    assert bag(trade_streams.read_staged(spark, target).collect()) == bag(refresh.staged_trades_from_polls(polls).collect())
