@@ -220,21 +220,32 @@ def recorded_fetcher(recorded: DataFrame) -> Fetch:
     return fetch
 
 
+def urllib_get(url: str, timeout: float) -> str:
+    """GET ``url`` and return the body as text (raises ``OSError`` on failure)."""
+    import urllib.request
+
+    with urllib.request.urlopen(url, timeout=timeout) as r:
+        return r.read().decode("utf-8")
+
+
 def http_fetcher(base_url: str, api_key: str | None = None, key_param: str = "serviceKey",
-                 timeout: float = 30.0, retries: int = 2, retry_wait: float = 60.0) -> Fetch:
+                 timeout: float = 30.0, retries: int = 2, retry_wait: float = 60.0,
+                 get: Callable[[str, float], str] = urllib_get) -> Fetch:
     """A fetcher that GETs ``base_url`` with each request's ``params`` map.
 
     Runs on executors through ``mapInPandas``; the key is added to the query
-    string inside the task and never becomes a column or a log line.
-    Repartition the requests first: the partition count bounds how many
-    calls run at once.
+    string inside the task and never becomes a column or a log line.  A call
+    that keeps failing after ``retries`` further attempts yields an empty
+    body, which the status check classifies as an error.  Repartition the
+    requests first: the partition count bounds how many calls run at once.
+    ``get`` performs one call and is replaceable (for example to add
+    headers).
     """
     import pandas as pd
 
     def call(batches):
         import time
         import urllib.parse
-        import urllib.request
 
         for pdf in batches:
             bodies = []
@@ -242,17 +253,14 @@ def http_fetcher(base_url: str, api_key: str | None = None, key_param: str = "se
                 q = dict(params or {})
                 if api_key:
                     q[key_param] = api_key
-                url = f"{base_url}?{urllib.parse.urlencode(q)}"
-                body = None
+                url = f"{base_url}?{urllib.parse.urlencode(sorted(q.items()))}"
+                body = ""
                 for attempt in range(retries + 1):
                     try:
-                        with urllib.request.urlopen(url, timeout=timeout) as r:
-                            body = r.read().decode("utf-8")
+                        body = get(url, timeout)
                         break
                     except OSError:
-                        if attempt == retries:
-                            body = ""
-                        else:
+                        if attempt < retries:
                             time.sleep(retry_wait)
                 bodies.append(body)
             yield pdf.assign(body=pd.Series(bodies, dtype="object"))

@@ -117,3 +117,35 @@ def test_scan_hooks(spark):
     assert "status" in only_first.columns
     checkpointed = api.api_paged_scan(requests, api.recorded_fetcher(recorded), materialize=True)
     assert checkpointed.count() == recorded.count()
+
+
+def test_http_fetcher_path_with_a_stand_in_service(spark):
+    """The executor-side fetch loop, retries and paging, against an in-memory stand-in service."""
+
+    # Made-up responses for the test: 5 items over pages of 2; the first call of page 2 fails.
+    # Everything it uses is local, so it is shipped to the Python workers by value.
+    def stand_in_get(url, timeout):
+        import json as js
+        import urllib.parse as up
+
+        q = dict(up.parse_qsl(up.urlsplit(url).query))
+        assert q["serviceKey"] == "k"
+        n = int(q["pageNo"])
+        if n == 2 and not getattr(stand_in_get, "failed", False):
+            stand_in_get.failed = True
+            raise OSError("temporary failure")
+        items = [{"stnId": str(i), "title": "t", "tmFc": "202501010000", "tmSeq": "1"}
+                 for i in range(2 * n - 1, min(2 * n, 5) + 1)]
+        body = {"totalCount": 5, "pageNo": n, "numOfRows": 2, "items": {"item": items}}
+        return js.dumps({"response": {"header": {"resultCode": "0", "resultMsg": "OK"}, "body": body}})
+
+    requests = spark.createDataFrame(
+        [(1, "warning", None, None, {"pageNo": "1", "numOfRows": "2"})],
+        "request_id long, feed string, req_market string, req_date string, params map<string,string>",
+    ).repartition(1)
+    fetch = api.http_fetcher("https://example.invalid/list", api_key="k", retry_wait=0, get=stand_in_get)
+    pages = api.api_paged_scan(requests, fetch, materialize=True)
+    assert "body" in pages.columns and "serviceKey" not in str(pages.collect())
+    rows, rejected = api.api_envelope_flatten(pages.withColumn("response_id", F.col("page_no")), WARNING_SCHEMA)
+    assert sorted(r.stnId for r in rows.collect()) == ["1", "2", "3", "4", "5"]
+    assert rejected.count() == 0
