@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agrilens.operators import alerts, flows, prices, staging, weather
 from agrilens.sources import files
-from agrilens.sources.tables import read_table
+from agrilens.sources.tables import read_table, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,14 @@ def flow_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flow_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges = flow_edges(spark, tables_dir)
+    """Edges as node ids.
+
+    The edge table is checkpointed (to the shared checkpoint folder) before
+    it feeds both the node numbering and the two id lookups, so the sales are
+    read once rather than once per branch.
+    """
+    shared_dir(spark)
+    edges = flow_edges(spark, tables_dir).checkpoint(eager=True)
     return flows.flow_links(edges, flows.flow_nodes(edges))
 
 
@@ -119,8 +126,15 @@ def price_condition_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert per member, variety, market and direction."""
-    return alerts.price_alerts(_conditions(spark, tables_dir), staged_trades(spark, tables_dir))
+    """One alert per member, variety, market and direction.
+
+    The trades' price summary (distinct prices per variety and market) is
+    checkpointed once and feeds both the "down" and the "up" rules, so the
+    trades are read once.
+    """
+    shared_dir(spark)
+    prices_ = alerts.price_summary(staged_trades(spark, tables_dir)).checkpoint(eager=True)
+    return alerts.price_alerts_from_summary(_conditions(spark, tables_dir), prices_)
 
 
 def price_alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Reruns of partitioned writes replace only the partitions they write.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpointed intermediates (edge tables, price summaries) are removed
+    # once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Arrow batches for the few Python steps (fetching, publishing).
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
