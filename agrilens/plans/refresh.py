@@ -11,7 +11,6 @@ read back, which both cuts lineage and keeps the consumers consistent.
 
 from __future__ import annotations
 
-import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,6 @@ from agrilens.plans import ingest
 from agrilens.sources import sinks
 from agrilens.sources.tables import new_work_dir, read_table
 
-log = logging.getLogger(__name__)
-
 PRICE_ALERT_TOPIC = "price-alerts"
 WARNING_TOPIC = "weather-warnings"
 

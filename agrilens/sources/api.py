@@ -16,7 +16,6 @@ Paged envelope::
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +24,6 @@ from pyspark.sql import types as T
 
 from agrilens.schemas import SALE_SCHEMA
 
-log = logging.getLogger(__name__)
-
 Fetch = Callable[[DataFrame], DataFrame]
 
 READY, NOT_READY, ERROR = "ready", "not_ready", "error"
