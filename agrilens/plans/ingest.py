@@ -25,7 +25,7 @@ from agrilens.schemas import (
     TRADE_POLL_SCHEMA,
     WARNING_SCHEMA,
 )
-from agrilens.sources import api, files, sinks
+from agrilens.sources import api, feeds, files, sinks
 from agrilens.sources.tables import new_work_dir, read_table
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,6 @@ AUCTION_GRID_ROW = T.StructType(
         T.StructField("SBIDTIME", T.StringType()),
     ]
 )
-SALE_BASE_REQUEST = {"pageNo": "1", "numOfRows": "1000"}
 
 
 def _pages(spark: SparkSession, tables_dir: str, *feeds: str) -> DataFrame:
@@ -98,19 +97,29 @@ def sale_request_fanout(spark: SparkSession, tables_dir: str, run_date: dt.date
         read_table(spark, tables_dir, "kat_sale")
         .select("whsl_mrkt_cd").where(F.col("whsl_mrkt_cd").isNotNull()).distinct()
     )
-    day = F.date_format(F.date_sub(F.lit(run_date.isoformat()).cast("date"), 1), "yyyy-MM-dd")
-    req = api.api_request_fanout(
-        SALE_BASE_REQUEST, markets, {"whsl_mrkt_cd": F.col("whsl_mrkt_cd"), "trd_clcln_ymd": day}
-    )
     p = F.col("params")
-    return req.select(
-        p["whsl_mrkt_cd"].alias("whsl_mrkt_cd"),
-        p["trd_clcln_ymd"].alias("trd_clcln_ymd"),
+    return feeds.sale_requests(markets, run_date).select(
+        p[feeds.SALE_MARKET].alias("whsl_mrkt_cd"),
+        p[feeds.SALE_DAY].alias("trd_clcln_ymd"),
         p["pageNo"].cast("long").alias("pageNo"),
         p["numOfRows"].cast("long").alias("numOfRows"),
     )
 
 
+def live_sale_rows(fetch: api.Fetch):
+    """A ``fetch_rows`` for ``sales_backfill`` that calls the settlement service.
+
+    Pages are fetched with ``fetch`` (for example ``api.http_fetcher``),
+    rejected requests are dropped, and items become settlement rows.
+    """
+    def fetch_rows(requests: DataFrame) -> DataFrame:
+        pages = feeds.fetch_feed(feeds.SALES, requests, fetch)
+        rows, _ = api.api_envelope_flatten(pages, SALE_SCHEMA)
+        return rows.select(*SALE_COLUMNS)
+
+    return fetch_rows
+
+
 def replayed_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every page of every recorded request by replaying the recorded responses.
 
@@ -156,21 +165,15 @@ def sales_backfill(spark: SparkSession, markets: DataFrame, start: dt.date, end:
                    fetch_rows, work_dir: str | None = None) -> DataFrame:
     """Run the daily settlement load for every run date in ``[start, end]``.
 
-    Each run date fetches the previous day for every market.  Requests are
-    generated per market with ``explode(sequence(...))`` (no cross join);
-    ``fetch_rows`` turns request rows (``whsl_mrkt_cd``, ``trd_clcln_ymd``)
-    into settlement rows.  Everything is landed per date and market and
-    appended to the raw table, which is returned.
+    Each run date fetches the previous day for every market: the requests
+    are generated per market with ``explode(sequence(...))`` (no cross join),
+    and ``fetch_rows`` turns request rows (``req_market``, ``req_date``,
+    ``params``) into settlement rows (``live_sale_rows`` calls the service).
+    Everything is landed per date and market and appended to the raw table,
+    which is returned.
     """
     work = work_dir or new_work_dir(spark, "sales-backfill")
-    run_dates = F.sequence(F.lit(start.isoformat()).cast("date"), F.lit(end.isoformat()).cast("date"))
-    requests = markets.select(
-        "whsl_mrkt_cd", F.explode(run_dates).alias("run_date")
-    ).select(
-        "whsl_mrkt_cd",
-        F.date_format(F.date_sub("run_date", 1), "yyyy-MM-dd").alias("trd_clcln_ymd"),
-    )
-    rows = fetch_rows(requests)
+    rows = fetch_rows(feeds.sale_backfill_requests(markets, start, end))
     landing = posixpath.join(work, "landing", "sale")
     keyed = rows.select(
         *SALE_COLUMNS,

@@ -137,9 +137,10 @@ def api_request_fanout(base: Mapping[str, str], variants: DataFrame, variant_col
     parameters without a variant of the same name stay.  The result has one
     ``params`` map column (text values), the shape a fetcher consumes.
     """
-    base_map = F.create_map(*[x for k, v in base.items() for x in (F.lit(k), F.lit(str(v)))])
-    var_map = F.create_map(*[x for k, c in variant_cols.items() for x in (F.lit(k), c.cast("string"))])
-    names = F.array(*[F.lit(k) for k in variant_cols])
+    text_map = "map<string,string>"
+    base_map = F.create_map(*[x for k, v in base.items() for x in (F.lit(k), F.lit(str(v)))]).cast(text_map)
+    var_map = F.create_map(*[x for k, c in variant_cols.items() for x in (F.lit(k), c.cast("string"))]).cast(text_map)
+    names = F.array(*[F.lit(k) for k in variant_cols]).cast("array<string>")
     kept_base = F.map_filter(base_map, lambda k, _: ~F.array_contains(names, k))
     return variants.select("*", F.map_concat(kept_base, var_map).alias("params"))
 
@@ -225,13 +226,15 @@ def urllib_get(url: str, timeout: float) -> str:
         return r.read().decode("utf-8")
 
 
-def http_fetcher(base_url: str, api_key: str | None = None, key_param: str = "serviceKey",
+def http_fetcher(base_url: str, api_key: str | None = None, key_param: str | None = "serviceKey",
                  timeout: float = 30.0, retries: int = 2, retry_wait: float = 60.0,
                  get: Callable[[str, float], str] = urllib_get) -> Fetch:
-    """A fetcher that GETs ``base_url`` with each request's ``params`` map.
+    """A fetcher that GETs each request from the service at ``base_url``.
 
-    Runs on executors through ``mapInPandas``; the key is added to the query
-    string inside the task and never becomes a column or a log line.  A call
+    A request row carries a ``params`` map and, optionally, a ``path`` below
+    ``base_url``.  The key is added inside the task, as the ``key_param``
+    query parameter or in place of ``{key}`` in the path, and never becomes a
+    column or a log line.  Runs on executors through ``mapInPandas``.  A call
     that keeps failing after ``retries`` further attempts yields an empty
     body, which the status check classifies as an error.  Repartition the
     requests first: the partition count bounds how many calls run at once.
@@ -240,17 +243,26 @@ def http_fetcher(base_url: str, api_key: str | None = None, key_param: str = "se
     """
     import pandas as pd
 
+    def url_for(path, params):
+        import urllib.parse
+
+        q = dict(params or {})
+        path = path or ""
+        if api_key and "{key}" in path:
+            path = path.replace("{key}", urllib.parse.quote(api_key, safe=""))
+        elif api_key and key_param:
+            q[key_param] = api_key
+        url = base_url.rstrip("/") + ("/" + path.lstrip("/") if path else "")
+        return f"{url}?{urllib.parse.urlencode(sorted(q.items()))}" if q else url
+
     def call(batches):
         import time
-        import urllib.parse
 
         for pdf in batches:
+            paths = pdf["path"] if "path" in pdf.columns else [None] * len(pdf)
             bodies = []
-            for params in pdf["params"]:
-                q = dict(params or {})
-                if api_key:
-                    q[key_param] = api_key
-                url = f"{base_url}?{urllib.parse.urlencode(sorted(q.items()))}"
+            for path, params in zip(paths, pdf["params"]):
+                url = url_for(path, params)
                 body = ""
                 for attempt in range(retries + 1):
                     try:
@@ -300,7 +312,8 @@ def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo"
     if materialize:
         first = first.checkpoint(eager=True)
     further = plan(first, request_cols)
-    more_req = further.join(requests.select("request_id", "params"), "request_id", "inner").withColumn(
+    extra = [c for c in requests.columns if c not in request_cols]
+    more_req = further.join(requests.select("request_id", *extra), "request_id", "inner").withColumn(
         "params",
         F.map_concat(F.map_filter("params", lambda k, _: k != page_param),
                      F.create_map(F.lit(page_param), F.col("page_no").cast("string"))),

@@ -149,3 +149,36 @@ def test_http_fetcher_path_with_a_stand_in_service(spark):
     rows, rejected = api.api_envelope_flatten(pages.withColumn("response_id", F.col("page_no")), WARNING_SCHEMA)
     assert sorted(r.stnId for r in rows.collect()) == ["1", "2", "3", "4", "5"]
     assert rejected.count() == 0
+
+
+def test_feed_requests_and_urls(spark):
+    import datetime as dt2
+
+    from agrilens.sources import feeds
+
+    markets = spark.createDataFrame([("110001",), ("210001",)], "whsl_mrkt_cd string")
+    sale = feeds.sale_requests(markets, dt2.date(2025, 1, 4)).collect()
+    assert sorted(r.req_market for r in sale) == ["110001", "210001"]
+    assert all(r.params[feeds.SALE_DAY] == "2025-01-03" and r.params["numOfRows"] == "1000" for r in sale)
+    again = feeds.sale_requests(markets, dt2.date(2025, 1, 4)).collect()
+    assert sorted(r.request_id for r in sale) == sorted(r.request_id for r in again)
+    back = feeds.sale_backfill_requests(markets, "2024-10-06", "2024-10-08")
+    assert back.count() == 6 and back.select("request_id").distinct().count() == 6
+    cells = spark.createDataFrame([("60", "127")], "nx string, ny string")
+    (fc,) = feeds.forecast_requests(cells, "2025-03-07").collect()
+    assert fc.params["base_date"] == "20250307" and fc.params["nx"] == "60" and fc.params["base_time"] == "0200"
+    houses = spark.createDataFrame([("110001", "11000104")], "WHSALCD string, CMPCD string")
+    grid = feeds.auction_grid_requests(houses, "2025-02-17")
+
+    # Made-up service for the test: echoes the URL it was asked for (no network).
+    def echo(url, timeout):
+        import json as js
+        return js.dumps({"url": url})
+
+    fetch = api.http_fetcher("https://example.invalid/openapi", api_key="secret", get=echo)
+    (page1,) = feeds.fetch_feed(feeds.AUCTION_GRID, grid, fetch, materialize=False).collect()
+    url = json.loads(page1.body)["url"]
+    assert url.startswith("https://example.invalid/openapi/secret/json/Grid_") and "SALEDATE=20250217" in url
+    assert "secret" not in str(grid.collect())
+    (w,) = feeds.fetch_feed(feeds.WARNINGS, feeds.single_request(spark, feeds.WARNINGS), fetch, materialize=False).collect()
+    assert "serviceKey=secret" in json.loads(w.body)["url"]
