@@ -138,14 +138,11 @@ def replayed_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- feed ingestion ------------------------------------------------------------------
 
-def daily_sales_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fetched settlement pages -> status check -> JSON Lines per date and market -> raw append.
+def land_and_append_sales(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
+    """Land settlement rows as JSON Lines per date and market, then append them to the raw table.
 
-    Returns the rows appended to the raw settlement table.
+    Returns the raw table (under ``work``) as appended by this run.
     """
-    work = work_dir or new_work_dir(spark, "daily-sales-ingest")
-    rows, rejected = api.api_envelope_flatten(_pages(spark, tables_dir, "sale"), SALE_SCHEMA)
-    _report(spark, rejected, "sale-rejected-requests", "rejected requests")
     landing = posixpath.join(work, "landing", "sale")
     keyed = rows.select(
         *SALE_COLUMNS,
@@ -161,6 +158,23 @@ def daily_sales_ingest(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return spark.read.schema(SALE_SCHEMA).parquet(raw)
 
 
+def ingest_sale_pages(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame:
+    """Fetched settlement pages -> status check -> landing -> raw append; rejected requests reported."""
+    rows, rejected = api.api_envelope_flatten(pages, SALE_SCHEMA)
+    _report(spark, rejected, "sale-rejected-requests", "rejected requests")
+    return land_and_append_sales(spark, rows.select(*SALE_COLUMNS), work)
+
+
+def daily_sales_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fetched settlement pages -> status check -> JSON Lines per date and market -> raw append.
+
+    The stored ``api_pages`` rows of the sale feed are the fetched responses.
+    Returns the rows appended to the raw settlement table.
+    """
+    work = work_dir or new_work_dir(spark, "daily-sales-ingest")
+    return ingest_sale_pages(spark, _pages(spark, tables_dir, "sale"), work)
+
+
 def sales_backfill(spark: SparkSession, markets: DataFrame, start: dt.date, end: dt.date,
                    fetch_rows, work_dir: str | None = None) -> DataFrame:
     """Run the daily settlement load for every run date in ``[start, end]``.
@@ -174,19 +188,7 @@ def sales_backfill(spark: SparkSession, markets: DataFrame, start: dt.date, end:
     """
     work = work_dir or new_work_dir(spark, "sales-backfill")
     rows = fetch_rows(feeds.sale_backfill_requests(markets, start, end))
-    landing = posixpath.join(work, "landing", "sale")
-    keyed = rows.select(
-        *SALE_COLUMNS,
-        F.regexp_replace("trd_clcln_ymd", "-", "").alias("land_date"),
-        F.col("whsl_mrkt_cd").alias("market"),
-    )
-    raw = posixpath.join(work, "raw", "kat_sale")
-    if sinks.jsonl_landing(keyed, landing, ["land_date", "market"]):
-        landed = sinks.read_landing(spark, landing, SALE_SCHEMA, ["land_date", "market"])
-    else:
-        landed = spark.createDataFrame([], SALE_SCHEMA)
-    sinks.load_append(landed.select(*SALE_COLUMNS), raw)
-    return spark.read.schema(SALE_SCHEMA).parquet(raw)
+    return land_and_append_sales(spark, rows.select(*SALE_COLUMNS), work)
 
 
 def realtime_trade_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -100,8 +100,13 @@ def auction_grid_requests(houses: DataFrame, sale_date: dt.date | str) -> DataFr
 
 
 def fetch_feed(feed: Feed, requests: DataFrame, fetch: api.Fetch, materialize: bool = True) -> DataFrame:
-    """Every page of every request of ``feed`` (only the first page for unpaged feeds)."""
-    return api.api_paged_scan(
+    """Every page of every request of ``feed`` (only the first page for unpaged feeds).
+
+    Each page gets a ``response_id`` derived from its request and page
+    number, the identity the flattening steps expect.
+    """
+    pages = api.api_paged_scan(
         requests, fetch, materialize=materialize,
         plan=None if feed.paged else api.no_further_pages,
     )
+    return pages.withColumn("response_id", F.xxhash64("request_id", "page_no"))
