@@ -83,22 +83,27 @@ def yearly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- flows -------------------------------------------------------------------
 
 def variety_origin_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade value from each variety to each origin, per date and item."""
     return flows.flow_variety_origin(staged_sales(spark, tables_dir))
 
 
 def origin_market_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade value from each origin to each market, per date and item."""
     return flows.flow_origin_market(staged_sales(spark, tables_dir))
 
 
 def flow_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both layers of the daily flow graphs' edges."""
     return flows.flow_edges(staged_sales(spark, tables_dir))
 
 
 def flow_node_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct labels of each daily flow graph."""
     return flows.flow_node_set(flow_edges(spark, tables_dir))
 
 
 def flow_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of each daily flow graph numbered from 0 in label order."""
     return flows.flow_nodes(flow_edges(spark, tables_dir))
 
 
@@ -160,8 +165,10 @@ def warning_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warning_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning messages in the two-field payload members receive."""
     return weather.warning_messages(warning_alerts(spark, tables_dir))
 
 
 def warning_messages_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning messages with station id, name, cleaned title and issue time."""
     return weather.warning_messages_full(warning_alerts(spark, tables_dir))
