@@ -29,11 +29,18 @@ def staged_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage_trades(read_table(spark, tables_dir, "real_time"))
 
 
-def staged_forecast(spark: SparkSession, tables_dir: str, report: bool = True) -> DataFrame:
-    """Typed forecast values; logs how many values were text rather than numbers."""
+def staged_forecast(spark: SparkSession, tables_dir: str, report: bool = True,
+                    strict: bool = False) -> DataFrame:
+    """Typed forecast values; logs how many values were text rather than numbers.
+
+    Text values ('강수없음', "no rain"; '1mm 미만', "under 1 mm") are staged
+    as NULL.  With ``strict`` any such value fails the job instead.
+    """
     raw = read_table(spark, tables_dir, "fcst_short")
-    if report:
+    if report or strict:
         bad = staging.count_non_numeric_forecasts(raw).first()["non_numeric"]
+        if strict and bad:
+            raise ValueError(f"{bad} forecast values are not numbers")
         log.warning("forecast values that are not numbers (staged as NULL): %d", bad)
     return staging.stage_forecast(raw)
 

@@ -226,3 +226,11 @@ def test_ordered_reports(spark):
     nodes = flows.flow_nodes(flows.flow_edges(s), ordered=True).collect()
     keys = [(r.item, str(r.date_time)) for r in nodes]
     assert keys == sorted(keys)
+
+
+def test_strict_forecast_staging_fails_on_text_values(spark):
+    from agrilens.plans import reports
+    from conftest import data_dir
+
+    with pytest.raises(ValueError):
+        reports.staged_forecast(spark, data_dir("sf0.001"), strict=True)
