@@ -28,8 +28,9 @@ UNICODE_SPACE_CLASS = (
 # A warning title may end in the marker '(*)', preceded by ASCII white space.
 TRAILING_MARKER_PATTERN = r"[ \t\n\x{0B}\f\r]*\(\*\)\z"
 
-# The issue time written inside a warning title, e.g. '2024.12.21.13:40'.
-TITLE_TIME_PATTERN = r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}:[0-9]{2}"
+# The issue time written inside a warning title, e.g. '2024.12.21.13:40'
+# (year, month, day, hour and minute as groups).
+TITLE_TIME_PATTERN = r"([0-9]{4})\.([0-9]{2})\.([0-9]{2})\.([0-9]{2}):([0-9]{2})"
 
 
 def parse_number(c: Column | str) -> Column:
@@ -81,7 +82,11 @@ def clean_warning_title(c: Column | str) -> Column:
 
 
 def title_time(c: Column | str) -> Column:
-    """First 'yyyy.MM.dd.HH:mm' inside a title, as a timestamp without zone; NULL if absent."""
+    """First 'yyyy.MM.dd.HH:mm' inside a title, as a timestamp without zone.
+
+    NULL when the title holds none, or when the digits found are not a real
+    time (month 13, minute 61, ...).
+    """
     c = F.col(c) if isinstance(c, str) else c
-    found = F.regexp_extract(c, TITLE_TIME_PATTERN, 0)
-    return F.when(found != "", F.to_timestamp_ntz(found, F.lit("yyyy.MM.dd.HH:mm")))
+    part = [F.regexp_extract(c, TITLE_TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
+    return F.try_make_timestamp_ntz(*part, F.lit(0))

@@ -295,9 +295,9 @@ WHERE nx IS NULL OR ny IS NULL OR fcst_date_time IS NULL OR category IS NULL
 WARNINGS_SINCE = r"""
 WITH w AS (
   SELECT *, regexp_extract(title, '[0-9]{4}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}:[0-9]{2}') AS found FROM wrn)
-SELECT stnId, title, tmFc, tmSeq, strptime(found, '%Y.%m.%d.%H:%M') AS title_time
+SELECT stnId, title, tmFc, tmSeq, try_strptime(found, '%Y.%m.%d.%H:%M') AS title_time
 FROM w
-WHERE found <> '' AND strptime(found, '%Y.%m.%d.%H:%M') > TIMESTAMP '2025-01-01 00:00:00'
+WHERE found <> '' AND try_strptime(found, '%Y.%m.%d.%H:%M') > TIMESTAMP '2025-01-01 00:00:00'
 """
 
 AUCTIONS_SINCE = """
