@@ -182,3 +182,29 @@ def test_feed_requests_and_urls(spark):
     assert "secret" not in str(grid.collect())
     (w,) = feeds.fetch_feed(feeds.WARNINGS, feeds.single_request(spark, feeds.WARNINGS), fetch, materialize=False).collect()
     assert "serviceKey=secret" in json.loads(w.body)["url"]
+
+
+def test_page_size_does_not_change_fetched_rows(spark):
+    # Made-up service for the test: 7 warnings served in pages of whatever size is asked for.
+    def service(url, timeout):
+        import json as js
+        import urllib.parse as up
+
+        q = dict(up.parse_qsl(up.urlsplit(url).query))
+        n, size = int(q["pageNo"]), int(q["numOfRows"])
+        items = [{"stnId": str(i), "title": f"t{i}", "tmFc": "202501010000", "tmSeq": None}
+                 for i in range((n - 1) * size + 1, min(n * size, 7) + 1)]
+        body = {"totalCount": 7, "pageNo": n, "numOfRows": size, "items": {"item": items}}
+        return js.dumps({"response": {"header": {"resultCode": "0"}, "body": body}})
+
+    fetch = api.http_fetcher("https://example.invalid", get=service)
+    got = {}
+    for size in (1, 2, 3, 7, 100):
+        requests = spark.createDataFrame(
+            [(1, "warning", None, None, {"pageNo": "1", "numOfRows": str(size)})],
+            "request_id long, feed string, req_market string, req_date string, params map<string,string>",
+        )
+        pages = api.api_paged_scan(requests, fetch, materialize=False)
+        rows, _ = api.api_envelope_flatten(pages.withColumn("response_id", F.col("page_no")), WARNING_SCHEMA)
+        got[size] = sorted(r.stnId for r in rows.collect())
+    assert all(v == [str(i) for i in range(1, 8)] for v in got.values())
