@@ -21,7 +21,8 @@ def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def jsonl_landing(df: DataFrame, root: str, keys: Sequence[str], balance: bool = True) -> bool:
+def jsonl_landing(df: DataFrame, root: str, keys: Sequence[str], balance: bool = True,
+                  one_file_per_task: bool = False) -> bool:
     """Land rows as UTF-8 JSON Lines, one folder per value combination of ``keys``.
 
     Writing a folder again replaces that folder only.  Non-ASCII text is not
@@ -29,12 +30,16 @@ def jsonl_landing(df: DataFrame, root: str, keys: Sequence[str], balance: bool =
     written.  Rows are rebalanced on the folder keys first, so each folder
     gets few files, and adaptive execution splits a folder that holds a
     large share of the rows over several tasks.  Pass ``balance=False`` when
-    the caller has already partitioned the rows as it needs.
+    the caller has already partitioned the rows as it needs, and
+    ``one_file_per_task`` to keep each task's rows of a folder in a single
+    file whatever ``spark.sql.files.maxRecordsPerFile`` says.
     """
     if df.isEmpty():
         return False
     balanced = df.hint("rebalance", *keys) if balance else df
     writer = _dynamic(balanced.write.partitionBy(*keys)).option("encoding", "UTF-8")
+    if one_file_per_task:
+        writer = writer.option("maxRecordsPerFile", 0)
     _json_times(writer).json(root)
     return True
 

@@ -24,7 +24,9 @@ def land_polls(polls: DataFrame, landing_root: str) -> bool:
     poll order (as the hourly loader does) so that streams see them in order.
     """
     keyed = polls.withColumn(POLL_COLUMN, F.date_format("poll_time", "yyyyMMddHHmmss"))
-    return sinks.jsonl_landing(keyed.repartition(POLL_COLUMN), landing_root, [POLL_COLUMN], balance=False)
+    return sinks.jsonl_landing(
+        keyed.repartition(POLL_COLUMN), landing_root, [POLL_COLUMN], balance=False, one_file_per_task=True
+    )
 
 
 def read_poll_stream(spark: SparkSession, landing_root: str, max_files: int | None = None) -> DataFrame:
