@@ -143,6 +143,7 @@ def test_http_fetcher_path_with_a_stand_in_service(spark):
         [(1, "warning", None, None, {"pageNo": "1", "numOfRows": "2"})],
         "request_id long, feed string, req_market string, req_date string, params map<string,string>",
     ).repartition(1)
+    # The service address and key are made up for the test.
     fetch = api.http_fetcher("https://example.invalid/list", api_key="k", retry_wait=0, get=stand_in_get)
     pages = api.api_paged_scan(requests, fetch, materialize=True)
     assert "body" in pages.columns and "serviceKey" not in str(pages.collect())
@@ -175,6 +176,7 @@ def test_feed_requests_and_urls(spark):
         import json as js
         return js.dumps({"url": url})
 
+    # The service address and key are made up for the test.
     fetch = api.http_fetcher("https://example.invalid/openapi", api_key="secret", get=echo)
     (page1,) = feeds.fetch_feed(feeds.AUCTION_GRID, grid, fetch, materialize=False).collect()
     url = json.loads(page1.body)["url"]

@@ -29,6 +29,7 @@ def sale_service():
 
 def test_sales_day(spark, work):
     markets = spark.createDataFrame([("1",), ("2",), ("3",)], "whsl_mrkt_cd string")
+    # The service address and key are made up for the test.
     fetch = api.http_fetcher("https://example.invalid", api_key="k", retry_wait=0, get=sale_service())
     raw = live.ingest_sales_day(spark, fetch, markets, dt.date(2025, 1, 4), work)
     got = sorted((r.whsl_mrkt_cd, r.trd_clcln_ymd, r.avgprc, r.plor_nm) for r in raw.collect())
@@ -47,6 +48,7 @@ def test_forecasts_fail_on_missing_required_field(spark, work):
         body = {"totalCount": 1, "pageNo": 1, "numOfRows": 290, "items": {"item": items}}
         return js.dumps({"response": {"header": {"resultCode": "0"}, "body": body}})
 
+    # The service address and key are made up for the test.
     fetch = api.http_fetcher("https://example.invalid", api_key="k", get=get)
     ok_cells = spark.createDataFrame([("60", "127"), ("61", "128")], "nx string, ny string")
     raw = live.ingest_forecasts(spark, fetch, ok_cells, dt.date(2025, 3, 7), work + "/a")
@@ -72,6 +74,7 @@ def test_trade_poll_and_warnings(spark, work):
         body = {"totalCount": 1, "pageNo": 1, "numOfRows": 10, "items": {"item": items}}
         return js.dumps({"response": {"header": {"resultCode": "0"}, "body": body}}, ensure_ascii=False)
 
+    # The service address and key are made up for the test.
     fetch = api.http_fetcher("https://example.invalid", api_key="k", get=get)
     raw = live.ingest_trade_poll(spark, fetch, dt.datetime(2025, 1, 1, 10, 5), work + "/landing", work + "/raw")
     (r,) = raw.collect()
