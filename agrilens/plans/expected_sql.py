@@ -319,12 +319,15 @@ SELECT response_id, {_STATUS} AS status FROM api_pages WHERE feed IN ('sale', 'w
 """
 
 API_PAGE_PLAN = f"""
-WITH f AS (
-  SELECT request_id, feed, req_market, req_date,
-         TRY_CAST(json_extract(body, '$.response.body.totalCount') AS BIGINT) AS total,
-         TRY_CAST(json_extract(body, '$.response.body.numOfRows') AS BIGINT) AS size
+WITH r AS (
+  SELECT request_id, feed, req_market, req_date, body
   FROM api_pages
   WHERE page_no = 1 AND feed IN ('sale', 'warning') AND ({_STATUS}) = 'ready'),
+f AS (
+  SELECT request_id, feed, req_market, req_date,
+         TRY_CAST(json_extract(CASE WHEN json_valid(body) THEN body END, '$.response.body.totalCount') AS BIGINT) AS total,
+         TRY_CAST(json_extract(CASE WHEN json_valid(body) THEN body END, '$.response.body.numOfRows') AS BIGINT) AS size
+  FROM r),
 g AS (
   SELECT request_id, feed, req_market, req_date,
          unnest(range(2, CAST(ceil(total / size) AS BIGINT) + 1)) AS page_no
