@@ -192,3 +192,19 @@ def test_price_alert_stream_over_many_batches_equals_batch(spark, work):
     expected = alerts.price_alert_messages(alerts.price_alerts(conditions, refresh.staged_trades_from_polls(polls)))
     assert bag(trade_streams.last_batch_messages(spark, box).collect()) == bag(expected.collect())
     assert bag(trade_streams.read_staged(spark, target).collect()) == bag(refresh.staged_trades_from_polls(polls).collect())
+
+
+def test_csv_snapshot_keeps_spaces_empty_text_and_nulls(spark, work):
+    from agrilens.schemas import CONDITION_SCHEMA
+    from agrilens.sources import files
+
+    rows = [
+        (1, "m1", 100, "과일", "사과", " 가락| 구리 ", "부사 ", "U", True, dt.datetime(2024, 1, 1, 1, 2, 3, 456789), None),
+        (2, 'm"2', None, None, None, "", None, None, None, None, None),
+        (3, "m3,x", 5, "a", "b", "가,나|다", "c", "D", False, None, dt.datetime(2024, 1, 2)),
+    ]
+    df = spark.createDataFrame(rows, CONDITION_SCHEMA)
+    path = posixpath.join(work, "snap")
+    files.write_csv_snapshot(df, path)
+    back = files.csv_snapshot_load(spark, path, CONDITION_SCHEMA)
+    assert bag(back.collect()) == bag(df.collect())
