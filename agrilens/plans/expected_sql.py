@@ -242,7 +242,7 @@ WITH tgt AS ({_staged_trades(_EARLIER_POLLS)}), b AS ({_staged_trades(_LATEST_PO
 SELECT * FROM tgt
 UNION ALL
 SELECT * FROM b
-WHERE (SELECT max(date_time) FROM tgt) IS NULL OR date_time > (SELECT max(date_time) FROM tgt)
+WHERE NOT EXISTS (SELECT 1 FROM tgt) OR date_time > (SELECT max(date_time) FROM tgt)
 """
 
 TRADES_KEYED_UPSERT = f"""
@@ -277,7 +277,7 @@ FORECAST_INCREMENTAL_PIVOT = f"""
 WITH tgt AS ({_pivot(_staged_forecast("(SELECT * FROM fcst_short WHERE baseDate < (SELECT max(baseDate) FROM fcst_short))"))}),
 b AS ({_staged_forecast("(SELECT * FROM fcst_short WHERE baseDate = (SELECT max(baseDate) FROM fcst_short))")}),
 hw AS (SELECT max({_T}) AS m FROM tgt),
-nb AS (SELECT * FROM b WHERE (SELECT m FROM hw) IS NULL OR {_T} > (SELECT m FROM hw))
+nb AS (SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM tgt) OR {_T} > (SELECT m FROM hw))
 SELECT * FROM tgt
 UNION ALL
 {_pivot("SELECT * FROM nb")}
@@ -435,10 +435,13 @@ WITH st AS ({_staged_trades(keep=", poll_time")}),
 pm AS (SELECT poll_time, max(date_time) AS m FROM st GROUP BY poll_time),
 th AS (
   SELECT poll_time,
-         max(m) OVER (ORDER BY poll_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS thr
+         max(m) OVER (ORDER BY poll_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS thr,
+         count(*) OVER (ORDER BY poll_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
+         first_value(m) OVER (ORDER BY poll_time ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+           AS first_max
   FROM pm)
 SELECT st.* EXCLUDE (poll_time) FROM st JOIN th USING (poll_time)
-WHERE thr IS NULL OR date_time > thr
+WHERE earlier = 0 OR (first_max IS NOT NULL AND date_time > thr)
 """
 
 
@@ -471,8 +474,11 @@ WITH st AS ({_STAGED_FORECAST_T}),
 bm AS (SELECT base_date, max(t) AS m FROM st GROUP BY base_date),
 th AS (
   SELECT base_date,
-         max(m) OVER (ORDER BY base_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS thr
+         max(m) OVER (ORDER BY base_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS thr,
+         count(*) OVER (ORDER BY base_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
+         first_value(m) OVER (ORDER BY base_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+           AS first_max
   FROM bm)
 SELECT st.* EXCLUDE (t) FROM st JOIN th ON st.base_date IS NOT DISTINCT FROM th.base_date
-WHERE thr IS NULL OR t > thr
+WHERE earlier = 0 OR (first_max IS NOT NULL AND t > thr)
 """)

@@ -74,14 +74,11 @@ def sales_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = N
 
 # --- trades and price alerts ------------------------------------------------------------
 
-def staged_trades_from_polls(polls: DataFrame, start=None) -> DataFrame:
-    """Staged trades after applying every poll in ``poll_time`` order with the high-water rule.
-
-    ``start`` is the greatest time already staged before the first poll
-    (None when nothing is).
-    """
+def staged_trades_from_polls(polls: DataFrame) -> DataFrame:
+    """Staged trades after applying every poll in ``poll_time`` order with the high-water rule,
+    starting from an empty staged table."""
     staged = staging.stage_trades(polls, keep=["poll_time"])
-    return incremental.per_poll_high_water(staged, "poll_time", "date_time", start).select(
+    return incremental.per_poll_high_water(staged, "poll_time", "date_time").select(
         *staging.STAGED_TRADE_COLUMNS
     )
 

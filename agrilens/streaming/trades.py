@@ -68,12 +68,16 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: st
     """
     log_path = _log_path(target, "high_water")
     prior = _earlier(spark, log_path, batch_id)
-    start = prior.select(F.max("high_water")).scalar() if prior is not None else None
+    start = start_staged = None
+    if prior is not None:
+        start = prior.select(F.max("high_water")).scalar()
+        start_staged = prior.select(F.sum("staged") > 0).scalar()
     staged = staging.stage_trades(batch, keep=["poll_time"])
-    new = incremental.per_poll_high_water(staged, "poll_time", "date_time", start)
+    new = incremental.per_poll_high_water(staged, "poll_time", "date_time", start, start_staged)
     _write_batch(new.select(*staging.STAGED_TRADE_COLUMNS), batch_id, target)
     written = spark.read.parquet(target).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-    _write_batch(written.agg(F.max("date_time").alias("high_water")), batch_id, log_path)
+    log_row = written.agg(F.max("date_time").alias("high_water"), F.count(F.lit(1)).alias("staged"))
+    _write_batch(log_row, batch_id, log_path)
     return written
 
 

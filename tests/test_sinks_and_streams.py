@@ -208,3 +208,16 @@ def test_csv_snapshot_keeps_spaces_empty_text_and_nulls(spark, work):
     files.write_csv_snapshot(df, path)
     back = files.csv_snapshot_load(spark, path, CONDITION_SCHEMA)
     assert bag(back.collect()) == bag(df.collect())
+
+
+def test_trade_stream_when_first_poll_has_no_times(spark, work):
+    polls = poll_rows(spark)
+    first = polls.select(F.min("poll_time")).first()[0]
+    blank = polls.withColumn("scsbd_dt", F.when(F.col("poll_time") == first, None).otherwise(F.col("scsbd_dt")))
+    expected = refresh.staged_trades_from_polls(blank)
+    assert sorted(r.scsbd_prc for r in expected.collect()) == [100, 110]
+    landing, target, ckpt = (posixpath.join(work, n) for n in ("landing", "staged", "ckpt"))
+    for (pt,) in sorted(blank.select("poll_time").distinct().collect()):
+        trade_streams.land_polls(blank.where(F.col("poll_time") == pt), landing)
+    trade_streams.stream_trade_staging(spark, landing, target, ckpt, max_files=1).awaitTermination(600)
+    assert bag(trade_streams.read_staged(spark, target).collect()) == bag(expected.collect())
