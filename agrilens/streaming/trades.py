@@ -12,6 +12,14 @@ from agrilens.sources import sinks
 from agrilens.sources.tables import path_exists
 
 POLL_COLUMN = "poll"
+STAGED_TRADE_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.TimestampNTZType() if c == "date_time"
+                      else T.LongType() if c in ("rt_price", "scsbd_prc", "qty", "unit_qty")
+                      else T.StringType())
+        for c in staging.STAGED_TRADE_COLUMNS
+    ]
+)
 BATCH_COLUMN = "batch_id"
 LANDED_POLL_SCHEMA = T.StructType(TRADE_POLL_SCHEMA.fields + [T.StructField(POLL_COLUMN, T.StringType())])
 
@@ -52,10 +60,25 @@ def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by ``_write_batch`` (empty if nothing was written yet)."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+HIGH_WATER_SCHEMA = T.StructType(
+    [T.StructField("high_water", T.TimestampNTZType()), T.StructField("staged", T.LongType())]
+)
+PRICE_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("variety", T.StringType()),
+        T.StructField("whsl_mrkt_nm", T.StringType()),
+        T.StructField("rt_price", T.LongType()),
+        T.StructField("date_time", T.TimestampNTZType()),
+    ]
+)
 
 
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> DataFrame:
@@ -67,15 +90,16 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: st
     micro-batch's partitions.  Returns the rows staged by this micro-batch.
     """
     log_path = _log_path(target, "high_water")
-    prior = _earlier(spark, log_path, batch_id)
-    start = start_staged = None
-    if prior is not None:
-        start = prior.select(F.max("high_water")).scalar()
-        start_staged = prior.select(F.sum("staged") > 0).scalar()
+    prior = _read_batches(spark, log_path, HIGH_WATER_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
+    start = prior.select(F.max("high_water")).scalar()
+    start_staged = prior.select(F.coalesce(F.sum("staged"), F.lit(0)) > 0).scalar()
     staged = staging.stage_trades(batch, keep=["poll_time"])
     new = incremental.per_poll_high_water(staged, "poll_time", "date_time", start, start_staged)
-    _write_batch(new.select(*staging.STAGED_TRADE_COLUMNS), batch_id, target)
-    written = spark.read.parquet(target).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+    out = new.select(*staging.STAGED_TRADE_COLUMNS)
+    _write_batch(out, batch_id, target)
+    written = (
+        _read_batches(spark, target, out.schema).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+    )
     log_row = written.agg(F.max("date_time").alias("high_water"), F.count(F.lit(1)).alias("staged"))
     _write_batch(log_row, batch_id, log_path)
     return written
@@ -102,7 +126,9 @@ def stream_trade_staging(spark: SparkSession, landing_root: str, target: str, ch
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
     """The staged-trade table written by the stream."""
-    return spark.read.parquet(target).select(*staging.STAGED_TRADE_COLUMNS)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], STAGED_TRADE_SCHEMA)
+    return spark.read.schema(STAGED_TRADE_SCHEMA).parquet(target).select(*staging.STAGED_TRADE_COLUMNS)
 
 
 def stream_price_alerts(spark: SparkSession, landing_root: str, conditions_path: str, target: str,
@@ -123,7 +149,8 @@ def stream_price_alerts(spark: SparkSession, landing_root: str, conditions_path:
         new = stage_batch(spark, batch, batch_id, target)
         _write_batch(alerts.price_summary(new), batch_id, summary_path)
         prices = alerts.merge_price_summaries(
-            spark.read.parquet(summary_path).where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
+            _read_batches(spark, summary_path, PRICE_SUMMARY_SCHEMA)
+            .where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
         )
         conditions = spark.read.parquet(conditions_path)
         messages = alerts.price_alert_messages(alerts.price_alerts_from_summary(conditions, prices))

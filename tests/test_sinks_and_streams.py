@@ -221,3 +221,12 @@ def test_trade_stream_when_first_poll_has_no_times(spark, work):
         trade_streams.land_polls(blank.where(F.col("poll_time") == pt), landing)
     trade_streams.stream_trade_staging(spark, landing, target, ckpt, max_files=1).awaitTermination(600)
     assert bag(trade_streams.read_staged(spark, target).collect()) == bag(expected.collect())
+
+
+def test_trade_stream_over_an_empty_landing(spark, work):
+    empty = poll_rows(spark).where(F.lit(False))
+    landing, target, ckpt = (posixpath.join(work, n) for n in ("landing", "staged", "ckpt"))
+    os.makedirs(landing)
+    trade_streams.land_polls(empty, landing)
+    trade_streams.stream_trade_staging(spark, landing, target, ckpt).awaitTermination(600)
+    assert trade_streams.read_staged(spark, target).count() == 0
