@@ -230,3 +230,14 @@ def test_trade_stream_over_an_empty_landing(spark, work):
     trade_streams.land_polls(empty, landing)
     trade_streams.stream_trade_staging(spark, landing, target, ckpt).awaitTermination(600)
     assert trade_streams.read_staged(spark, target).count() == 0
+
+
+def test_station_list_keeps_text_ids(spark, work):
+    from agrilens.sources import files
+
+    path = posixpath.join(work, "stations.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # a made-up station list in the published CSV layout
+        f.write("stn_id,stn_nm,wrn_region\n0108,서울,서울.경기\n109,서울,서울\n")
+    got = [tuple(r) for r in files.station_dimension(spark, path).collect()]
+    assert got == [("0108", "서울", "서울.경기"), ("109", "서울", "서울")]
