@@ -241,3 +241,17 @@ def test_station_list_keeps_text_ids(spark, work):
         f.write("stn_id,stn_nm,wrn_region\n0108,서울,서울.경기\n109,서울,서울\n")
     got = [tuple(r) for r in files.station_dimension(spark, path).collect()]
     assert got == [("0108", "서울", "서울.경기"), ("109", "서울", "서울")]
+
+
+def test_warning_stream_can_publish_repeats_once(spark, work):
+    tables = data_dir("odd")
+    wrn = spark.read.parquet(posixpath.join(tables, "wrn.parquet"))
+    stations = spark.read.parquet(posixpath.join(tables, "weather_stations.parquet"))
+    landing, box, ckpt = (posixpath.join(work, n) for n in ("landing", "box", "ckpt"))
+    warning_streams.land_warnings(wrn, landing)
+    warning_streams.stream_warning_alerts(
+        spark, landing, stations, box, ckpt, deduplicate_within="6 hours"
+    ).awaitTermination(600)
+    distinct = staging.stage_warnings(wrn).select("stn_id", "title", "fcst_date_time").distinct().count()
+    published = warning_streams.published(spark, box)
+    assert published.count() == distinct < wrn.count()
