@@ -16,10 +16,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.operators import alerts, flows, incremental, prices, staging, weather
+from agrilens.operators import alerts, flows, prices, staging, weather
+from agrilens.operators.incremental import newer_than_target, per_poll_high_water
 from agrilens.plans import ingest
 from agrilens.sources import sinks
-from agrilens.sources.tables import new_work_dir, read_table
+from agrilens.sources.tables import new_work_dir, path_exists, read_table
 
 PRICE_ALERT_TOPIC = "price-alerts"
 WARNING_TOPIC = "weather-warnings"
@@ -52,14 +53,24 @@ def sankey_graph(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     return flows.label_links(links, nodes)
 
 
-def sales_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage all settlements (partitioned by date) and rebuild every price and flow table.
+def sales_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                  incremental: bool = False) -> DataFrame:
+    """Stage the settlements (partitioned by date) and rebuild every price and flow table.
 
-    Returns the stored staged-sales table.
+    A first run (or ``incremental=False``) stages the whole raw table.  With
+    ``incremental`` and an existing staged table under ``work_dir``, only raw
+    rows dated strictly after the staged maximum are staged and written,
+    touching only their date partitions; as with any high-water rule, rows
+    of dates already staged are not revisited (rerun those dates with
+    ``sinks.partitioned_write`` to replace them).  The reports are then
+    rebuilt from the whole staged table.  Returns the stored staged table.
     """
     work = work_dir or new_work_dir(spark, "sales-refresh")
     staged_path = posixpath.join(work, "stg_sales")
     staged_df = staging.stage_sales(read_table(spark, tables_dir, "kat_sale"))
+    if incremental and path_exists(spark, staged_path):
+        current = sinks.read_partitioned(spark, staged_path, staged_df.schema)
+        staged_df = newer_than_target(current, staged_df, "date_time")
     sinks.partitioned_write(staged_df, staged_path, "date_time")
     staged = sinks.read_partitioned(spark, staged_path, staged_df.schema)
     for name, table in (
@@ -78,7 +89,7 @@ def staged_trades_from_polls(polls: DataFrame) -> DataFrame:
     """Staged trades after applying every poll in ``poll_time`` order with the high-water rule,
     starting from an empty staged table."""
     staged = staging.stage_trades(polls, keep=["poll_time"])
-    return incremental.per_poll_high_water(staged, "poll_time", "date_time").select(
+    return per_poll_high_water(staged, "poll_time", "date_time").select(
         *staging.STAGED_TRADE_COLUMNS
     )
 
@@ -154,7 +165,7 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None
     staged = staging.stage_forecast(read_table(spark, tables_dir, "fcst_short")).withColumn(
         "_t", F.to_timestamp_ntz("fcst_date_time", F.lit("yyyy-MM-dd HH:mm:ss"))
     )
-    new = incremental.per_poll_high_water(staged, "base_date", "_t").drop("_t")
+    new = per_poll_high_water(staged, "base_date", "_t").drop("_t")
     staged_path = posixpath.join(work, "stg_forecast")
     sinks.partitioned_write(new, staged_path, "fcst_date")
     stored = sinks.read_partitioned(spark, staged_path, new.schema)

@@ -255,3 +255,21 @@ def test_warning_stream_can_publish_repeats_once(spark, work):
     distinct = staging.stage_warnings(wrn).select("stn_id", "title", "fcst_date_time").distinct().count()
     published = warning_streams.published(spark, box)
     assert published.count() == distinct < wrn.count()
+
+
+def test_incremental_sales_refresh_adds_only_newer_dates(spark, work, tmp_path):
+    sales_all = spark.read.parquet(posixpath.join(data_dir("sf0.001"), "kat_sale.parquet"))
+    cut = "2024-12-01"
+    early = str(tmp_path / "early")
+    os.makedirs(early)
+    sales_all.where(F.col("trd_clcln_ymd") < cut).write.parquet(posixpath.join(early, "kat_sale.parquet"))
+    box = posixpath.join(work, "refresh")
+    refresh.sales_refresh(spark, early, box)
+    staged = refresh.sales_refresh(spark, data_dir("sf0.001"), box, incremental=True)
+    everything = staging.stage_sales(sales_all)
+    early_max = everything.where(F.col("trd_clcln_ymd") < cut).select(F.max("date_time")).first()[0]
+    expected = everything.where((F.col("trd_clcln_ymd") < cut) | (F.col("date_time") > F.lit(early_max)))
+    assert bag(staged.collect()) == bag(expected.select(*staged.columns).collect())
+    trend = spark.read.parquet(posixpath.join(box, "variety_price_trend"))
+    from agrilens.operators import prices as price_ops
+    assert bag(trend.collect()) == bag(price_ops.variety_price_trend(staged).collect())
