@@ -273,3 +273,25 @@ def test_incremental_sales_refresh_adds_only_newer_dates(spark, work, tmp_path):
     trend = spark.read.parquet(posixpath.join(box, "variety_price_trend"))
     from agrilens.operators import prices as price_ops
     assert bag(trend.collect()) == bag(price_ops.variety_price_trend(staged).collect())
+
+
+def test_jsonl_load_keeps_text_and_fails_on_a_bad_line(spark, work):
+    import pytest
+
+    from agrilens.schemas import WARNING_SCHEMA
+    from agrilens.sources import files
+
+    good = posixpath.join(work, "good")
+    os.makedirs(good)
+    with open(posixpath.join(good, "a.json"), "w", encoding="utf-8") as f:
+        # made-up warnings for the test
+        f.write('{"stnId":"108","title":" 강풍\\t(*)\\n","tmFc":"202501010900"}\n')
+        f.write('{"stnId":"109","title":"호우\\u00a0(*)","tmFc":"202501010900","tmSeq":"2"}\n')
+    rows = files.jsonl_typed_load(spark, posixpath.join(good, "*.json"), WARNING_SCHEMA).collect()
+    assert [(r.stnId, r.title, r.tmSeq) for r in rows] == [("108", " 강풍\t(*)\n", None), ("109", "호우 (*)", "2")]
+    bad = posixpath.join(work, "bad")
+    os.makedirs(bad)
+    with open(posixpath.join(bad, "a.json"), "w", encoding="utf-8") as f:
+        f.write('{"stnId":"108","title":"x","tmFc":"202501010900"}\n{"stnId": broken\n')
+    with pytest.raises(Exception):
+        files.jsonl_typed_load(spark, posixpath.join(bad, "*.json"), WARNING_SCHEMA).collect()
