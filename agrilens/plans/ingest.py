@@ -201,7 +201,7 @@ def realtime_trade_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
     polls = read_table(spark, tables_dir, "real_time")
     landing = posixpath.join(work, "landing", "real_time")
     sinks.jsonl_landing(
-        polls.withColumn("poll", F.date_format("poll_time", "yyyyMMddHHmmss")).repartition("poll"),
+        sinks.one_task_per_folder(polls.withColumn("poll", F.date_format("poll_time", "yyyyMMddHHmmss")), ["poll"]),
         landing, ["poll"], balance=False,
     )
     landed = sinks.read_landing(spark, landing, TRADE_POLL_SCHEMA, ["poll"])

@@ -44,6 +44,17 @@ def jsonl_landing(df: DataFrame, root: str, keys: Sequence[str], balance: bool =
     return True
 
 
+def one_task_per_folder(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition rows on the folder keys, so every folder is written by one task.
+
+    Writing many small folders is bound by file-system latency rather than
+    CPU, so the partition count is a few times the cluster's cores to keep
+    several writes in flight per core.
+    """
+    n = 4 * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *keys)
+
+
 # Times are written and read with microseconds and an explicit offset, so a
 # landed row reads back equal to the row that was landed.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

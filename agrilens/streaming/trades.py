@@ -33,7 +33,8 @@ def land_polls(polls: DataFrame, landing_root: str) -> bool:
     """
     keyed = polls.withColumn(POLL_COLUMN, F.date_format("poll_time", "yyyyMMddHHmmss"))
     return sinks.jsonl_landing(
-        keyed.repartition(POLL_COLUMN), landing_root, [POLL_COLUMN], balance=False, one_file_per_task=True
+        sinks.one_task_per_folder(keyed, [POLL_COLUMN]), landing_root, [POLL_COLUMN], balance=False,
+        one_file_per_task=True,
     )
 
 
@@ -93,10 +94,14 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: st
     prior = _read_batches(spark, log_path, HIGH_WATER_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
     start = prior.select(F.max("high_water")).scalar()
     start_staged = prior.select(F.coalesce(F.sum("staged"), F.lit(0)) > 0).scalar()
-    staged = staging.stage_trades(batch, keep=["poll_time"])
+    # The micro-batch feeds both the per-poll summary and the filtered rows;
+    # keep it for this batch so its files are read once (recomputed from the
+    # files if an executor is lost).
+    staged = staging.stage_trades(batch, keep=["poll_time"]).persist()
     new = incremental.per_poll_high_water(staged, "poll_time", "date_time", start, start_staged)
     out = new.select(*staging.STAGED_TRADE_COLUMNS)
     _write_batch(out, batch_id, target)
+    staged.unpersist()
     written = (
         _read_batches(spark, target, out.schema).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
     )
