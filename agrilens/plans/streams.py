@@ -22,9 +22,13 @@ DRAIN_TIMEOUT_S = 3600
 
 
 def _drain(query) -> None:
-    query.awaitTermination(DRAIN_TIMEOUT_S)
+    """Wait for an ``availableNow`` query to finish what has landed; fail if it does not."""
+    finished = query.awaitTermination(DRAIN_TIMEOUT_S)
     if query.exception() is not None:
         raise query.exception()
+    if not finished:
+        query.stop()
+        raise TimeoutError(f"stream did not drain within {DRAIN_TIMEOUT_S} s")
 
 
 def _split_polls(polls: DataFrame):
