@@ -52,15 +52,18 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(shared_dir(spark), "agrilens", f"{job}-{uuid.uuid4().hex}")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, otherwise_shuffle: bool = False) -> DataFrame:
     """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
 
     Beyond the bound the frame is returned unchanged and Spark picks a shuffle
     join (or AQE converts it at run time if it turns out small after all).
+    With ``otherwise_shuffle`` it is marked for a sort-merge join instead, so
+    that a size estimate that cannot see through an ``explode`` never
+    broadcasts it.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
-    return df
+    return df.hint("merge") if otherwise_shuffle else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

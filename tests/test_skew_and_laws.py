@@ -75,7 +75,7 @@ def test_joins_under_forced_skew_handling(spark):
     try:
         for k, v in keys.items():
             spark.conf.set(k, v)
-        skewed = bag(alerts.price_condition_match(conds, trades).collect())
+        skewed = bag(alerts.price_condition_match(conds, trades, check_size=False).collect())
         fast = bag(alerts.price_alerts(conds, trades).collect())
     finally:
         for k, v in old.items():
