@@ -37,3 +37,15 @@ def test_price_trend_reads_only_needed_columns_and_combines_map_side(spark):
 def test_windows_are_partitioned(spark):
     plan = plan_of(reports.flow_nodes(spark, data_dir("sf0.001")))
     assert "Window" in plan and "SinglePartition" not in plan
+
+
+def test_conditions_are_broadcast_only_under_the_bound(spark, monkeypatch):
+    from agrilens.operators import alerts
+
+    trades = reports.staged_trades(spark, data_dir("sf0.001"))
+    conds = spark.read.parquet(data_dir("sf0.001") + "/price_conditions.parquet")
+    small = plan_of(alerts.price_condition_match(conds, trades))
+    assert "BroadcastHashJoin" in small
+    monkeypatch.setattr(alerts, "CONDITION_BROADCAST_ROWS", 1)
+    large = plan_of(alerts.price_condition_match(conds, trades))
+    assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
