@@ -26,7 +26,8 @@ from agrilens.llm.words import slices
 # at most one space in front, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 400_000
+# How many encoded pieces, and pairs of tokens, a worker remembers.
+CACHED = 1_000_000
 
 
 class Vocabulary:
@@ -43,22 +44,29 @@ class Vocabulary:
 
     def merged(self, data: bytes) -> list[int]:
         """Encode by its definition: join the neighbours of least rank until none can be joined."""
+        rank, none = self.ranks.get, len(self.ranks)
         parts = [data[i:i + 1] for i in range(len(data))]
-        while True:
-            ranked = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
-            if not ranked:
-                return [self.ranks[p] for p in parts]
-            i = min(ranked)[1]
+        joined = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joined and (least := min(joined)) < none:
+            i = joined.index(least)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            if i:
+                joined[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(joined):
+                joined[i] = rank(parts[i] + parts[i + 1], none)
+        return [self.ranks[p] for p in parts]
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens can stand next to each other in an encoding."""
-        pair = left, right
-        if pair not in self._fits:
-            if len(self._fits) >= 4 * CACHED_PIECES:
+        fits = self._fits.get((left, right))
+        if fits is None:
+            joined = self.tokens[left] + self.tokens[right]
+            fits = not (joined in self.ranks and self.whole(self.ranks[joined])) and self.merged(joined) == [left, right]
+            if len(self._fits) >= CACHED:
                 self._fits.clear()
-            self._fits[pair] = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-        return self._fits[pair]
+            self._fits[left, right] = fits
+        return fits
 
     def whole(self, token: int) -> bool:
         """Whether joining the bytes of a token gives the token itself."""
@@ -75,7 +83,7 @@ class Vocabulary:
                 data = piece.encode()
                 ids = [self.ranks[data]] if data in self.ranks else Prefixes(self, data).tokens()
                 ids = struct.pack(f"<{len(ids)}I", *ids)
-                if len(pieces) >= CACHED_PIECES:
+                if len(pieces) >= CACHED:
                     pieces.clear()
                 if len(piece) <= 64:
                     pieces[piece] = ids
@@ -99,10 +107,17 @@ class Prefixes:
         """Lengthen the piece; what is known of its prefixes stays."""
         v, last, done = self.vocabulary, self.last, len(self.data)
         self.data = data = self.data + more
+        rank, known = v.ranks.get, v._fits.get
         for end in range(done + 1, len(data) + 1):
-            for start in range(max(0, end - v.longest), end):
-                token = v.ranks.get(data[start:end])
-                if token is not None and v.whole(token) and (not start or v.fits(last[start - 1], token)):
+            for start in range(end - 1, max(0, end - v.longest) - 1, -1):
+                token = rank(data[start:end])
+                if token is None:
+                    continue
+                if not start:
+                    fits = v.whole(token)
+                elif (fits := known((last[start - 1], token))) is None:
+                    fits = v.fits(last[start - 1], token)
+                if fits:
                     last.append(token)
                     break
 

@@ -1,0 +1,7 @@
+import pytest
+
+
+@pytest.fixture(scope="session")
+def none(spark):
+    """An empty table of documents."""
+    return spark.createDataFrame([], "doc_id long, text string")
