@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,13 @@ def _report(spark: SparkSession, df: DataFrame, job: str, what: str) -> str:
     return path
 
 
+def stop_if_rejected(rejected: DataFrame, what: str) -> None:
+    """Fail a load that replaces its table when a request failed, so that no table shrinks unnoticed."""
+    failed = rejected.count()
+    if failed:
+        raise RuntimeError(f"{failed} requests for {what} failed; the raw table stays as it is")
+
+
 # --- API pages -------------------------------------------------------------------
 
 def api_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,11 +118,12 @@ def live_sale_rows(fetch: api.Fetch):
     """A ``fetch_rows`` for ``sales_backfill`` that calls the settlement service.
 
     Pages are fetched with ``fetch`` (for example ``api.http_fetcher``),
-    rejected requests are dropped, and items become settlement rows.
+    rejected requests are reported, and items become settlement rows.
     """
     def fetch_rows(requests: DataFrame) -> DataFrame:
         pages = feeds.fetch_feed(feeds.SALES, requests, fetch)
-        rows, _ = api.api_envelope_flatten(pages, SALE_SCHEMA)
+        rows, rejected = api.api_envelope_flatten(pages, SALE_SCHEMA)
+        _report(requests.sparkSession, rejected, "sale-rejected-requests", "rejected requests")
         return rows.select(*SALE_COLUMNS)
 
     return fetch_rows
@@ -141,9 +150,10 @@ def replayed_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_and_append_sales(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
     """Land settlement rows as JSON Lines per date and market, then append them to the raw table.
 
-    Returns the raw table (under ``work``) as appended by this run.
+    Every run lands in a folder of its own, so a later run appends only its own rows.
+    Returns the raw table (under ``work``).
     """
-    landing = posixpath.join(work, "landing", "sale")
+    landing = posixpath.join(work, "landing", "sale", uuid.uuid4().hex)
     keyed = rows.select(
         *SALE_COLUMNS,
         F.regexp_replace("trd_clcln_ymd", "-", "").alias("land_date"),

@@ -32,11 +32,12 @@ def ingest_sales_day(spark: SparkSession, fetch: api.Fetch, markets: DataFrame,
 def ingest_warnings(spark: SparkSession, fetch: api.Fetch, work_dir: str | None = None) -> DataFrame:
     """Fetch the warning list, land it, and replace the raw warning table with it.
 
-    A fetch that is not ready (or has an error page) leaves the table as it is.
+    A fetch that is not ready leaves the table as it is; one with a failed page stops the run.
     """
     work = work_dir or new_work_dir(spark, "warnings")
     pages = feeds.fetch_feed(feeds.WARNINGS, feeds.single_request(spark, feeds.WARNINGS), fetch)
-    rows, rejected = api.api_envelope_flatten(pages, WARNING_SCHEMA)
+    rows, rejected = api.api_envelope_flatten(pages, WARNING_SCHEMA, feeds.WARNINGS.accepted_codes)
+    ingest.stop_if_rejected(rejected, "warnings")
     landing = posixpath.join(work, "landing", "wrn")
     raw = posixpath.join(work, "raw", "wrn")
     if sinks.jsonl_landing(rows.select(*WARNING_SCHEMA.fieldNames(), F.lit("1").alias("fetch")), landing, ["fetch"]):
@@ -48,18 +49,20 @@ def ingest_forecasts(spark: SparkSession, fetch: api.Fetch, cells: DataFrame, ru
                      work_dir: str | None = None) -> DataFrame:
     """Fetch ``run_date``'s forecasts per grid cell, land them per cell, check, replace the raw table.
 
-    A NULL in a required field fails the run before the raw table is touched.
+    A failed request, or a NULL in a required field, stops the run before the raw table is touched.
     """
     work = work_dir or new_work_dir(spark, "forecasts")
     pages = feeds.fetch_feed(feeds.FORECAST, feeds.forecast_requests(cells, run_date), fetch)
-    rows, _ = api.api_envelope_flatten(pages, FORECAST_SCHEMA)
+    rows, rejected = api.api_envelope_flatten(pages, FORECAST_SCHEMA, feeds.FORECAST.accepted_codes)
+    ingest.stop_if_rejected(rejected, "forecasts")
     keyed = rows.select(*FORECAST_SCHEMA.fieldNames(), F.col("baseDate").alias("land_date"),
                         F.col("nx").alias("cell_nx"), F.col("ny").alias("cell_ny"))
     landing = posixpath.join(work, "landing", "fcst_short")
     keys = ["land_date", "cell_nx", "cell_ny"]
     raw = posixpath.join(work, "raw", "fcst_short")
     if sinks.jsonl_landing(keyed, landing, keys):
-        landed = sinks.read_landing(spark, landing, FORECAST_SCHEMA, keys).select(*FORECAST_SCHEMA.fieldNames())
+        landed = sinks.read_landing(spark, landing, FORECAST_SCHEMA, keys)
+        landed = landed.where(F.col("land_date") == run_date.strftime("%Y%m%d")).select(*FORECAST_SCHEMA.fieldNames())
         quality.assert_required(landed, "fcst_short", REQUIRED_FIELDS["fcst_short"])
         sinks.load_replace(landed, raw)
     return spark.read.schema(FORECAST_SCHEMA).parquet(raw) if _has(spark, raw) else spark.createDataFrame([], FORECAST_SCHEMA)
@@ -69,7 +72,8 @@ def ingest_trade_poll(spark: SparkSession, fetch: api.Fetch, poll_time: dt.datet
                       landing_root: str, raw_path: str) -> DataFrame:
     """Fetch the live trades once, land them under this poll's folder, replace the raw table."""
     pages = feeds.fetch_feed(feeds.TRADES, feeds.single_request(spark, feeds.TRADES), fetch)
-    rows, _ = api.api_envelope_flatten(pages, TRADE_SCHEMA)
+    rows, rejected = api.api_envelope_flatten(pages, TRADE_SCHEMA)
+    ingest.stop_if_rejected(rejected, "trades")
     stamp = F.lit(poll_time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     poll = rows.select(*TRADE_SCHEMA.fieldNames(), stamp.alias("poll_time"),
                        F.lit(poll_time.strftime("%Y%m%d%H%M%S")).alias("poll"))

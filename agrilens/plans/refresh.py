@@ -12,6 +12,7 @@ read back, which both cuts lineage and keeps the consumers consistent.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,30 +86,37 @@ def sales_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = N
 
 # --- trades and price alerts ------------------------------------------------------------
 
-def staged_trades_from_polls(polls: DataFrame) -> DataFrame:
-    """Staged trades after applying every poll in ``poll_time`` order with the high-water rule,
-    starting from an empty staged table."""
+def staged_trades_from_polls(polls: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The trades that every poll adds in ``poll_time`` order under the high-water rule,
+    starting from the staged trades ``stored`` so far, if any."""
     staged = staging.stage_trades(polls, keep=["poll_time"])
-    return per_poll_high_water(staged, "poll_time", "date_time").select(
+    start = {} if stored is None else {"start": stored.select(F.max("date_time")).scalar(), "start_staged": stored.exists()}
+    return per_poll_high_water(staged, "poll_time", "date_time", **start).select(
         *staging.STAGED_TRADE_COLUMNS
     )
 
 
 def price_alert_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage the trade polls, snapshot the conditions, publish one message per alert.
+    """Stage new trades, snapshot the conditions, publish one message per alert over all staged trades.
 
-    Returns the published messages (also recorded in the outbox).
+    A later run on the same ``work_dir`` adds only trades newer than those staged
+    and records its messages as a batch of its own.  Returns the messages of this run.
     """
     work = work_dir or new_work_dir(spark, "price-alert-refresh")
     trades_path = posixpath.join(work, "stg_trades")
-    staged_trades_from_polls(read_table(spark, tables_dir, "real_time")).write.mode("overwrite").parquet(trades_path)
-    trades = spark.read.parquet(trades_path)
+    polls = read_table(spark, tables_dir, "real_time")
+    schema = staged_trades_from_polls(polls).withColumn("bid_date", F.to_date("date_time")).schema
+    stored = spark.read.schema(schema).parquet(trades_path) if path_exists(spark, trades_path) else None
+    new = staged_trades_from_polls(polls, stored).withColumn("bid_date", F.to_date("date_time"))
+    sinks.append_by_date(new, trades_path, "bid_date")
+    trades = spark.read.schema(schema).parquet(trades_path)
     conditions = ingest.price_condition_snapshot(spark, tables_dir, posixpath.join(work, "conditions"))
     messages = alerts.price_alert_messages(alerts.price_alerts(conditions, trades))
     outbox = posixpath.join(work, "outbox")
-    if not sinks.message_publish(messages, PRICE_ALERT_TOPIC, outbox, batch_id=0):
+    batch = uuid.uuid4().hex
+    if not sinks.message_publish(messages, PRICE_ALERT_TOPIC, outbox, batch):
         return spark.createDataFrame([], "value string")
-    return sinks.read_outbox(spark, outbox).select("value")
+    return sinks.read_outbox(spark, outbox, batch).select("value")
 
 
 def published_price_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -157,20 +165,27 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None
 
     Base date k stages its values after the greatest time staged by earlier
     base dates, which is the running maximum of the earlier base dates'
-    greatest times; each run then pivots exactly those new values.  The
-    staged rows are written partitioned by forecast date and the wide table
-    is appended.  Returns the wide table.
+    greatest times; each run then pivots exactly those new values.  A later
+    run on the same ``work_dir`` starts from the greatest time staged so far.
+    New rows are appended to the staged table, partitioned by forecast date,
+    and to the wide table.  Returns the wide table.
     """
     work = work_dir or new_work_dir(spark, "forecast-refresh")
     staged = staging.stage_forecast(read_table(spark, tables_dir, "fcst_short")).withColumn(
         "_t", F.to_timestamp_ntz("fcst_date_time", F.lit("yyyy-MM-dd HH:mm:ss"))
     )
-    new = per_poll_high_water(staged, "base_date", "_t").drop("_t")
     staged_path = posixpath.join(work, "stg_forecast")
-    sinks.partitioned_write(new, staged_path, "fcst_date")
-    stored = sinks.read_partitioned(spark, staged_path, new.schema)
+    start = {}
+    if path_exists(spark, staged_path):
+        before = spark.read.schema(staged.drop("_t").schema).parquet(staged_path)
+        latest = F.max(F.to_timestamp_ntz("fcst_date_time", F.lit("yyyy-MM-dd HH:mm:ss")))
+        start = {"start": before.select(latest).scalar(), "start_staged": before.exists()}
+    new_path = posixpath.join(work, "new", uuid.uuid4().hex)
+    per_poll_high_water(staged, "base_date", "_t", **start).drop("_t").write.parquet(new_path)
+    new = spark.read.parquet(new_path)
+    sinks.append_by_date(new, staged_path, "fcst_date")
     wide_path = posixpath.join(work, "forecast_wide")
-    sinks.load_append(weather.forecast_pivot(stored), wide_path)
+    sinks.load_append(weather.forecast_pivot(new), wide_path)
     return spark.read.parquet(wide_path)
 
 

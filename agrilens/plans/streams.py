@@ -18,22 +18,19 @@ from agrilens.sources.tables import new_work_dir, read_table
 from agrilens.streaming import trades as trade_streams
 from agrilens.streaming import warnings as warning_streams
 
-DRAIN_TIMEOUT_S = 3600
+def _drain(query) -> None:
+    """Wait until an ``availableNow`` query has taken all that has landed; its failure is raised here."""
+    query.awaitTermination()
 
 
-def _drain(query) -> None:
-    """Wait for an ``availableNow`` query to finish what has landed; fail if it does not."""
-    finished = query.awaitTermination(DRAIN_TIMEOUT_S)
-    if query.exception() is not None:
-        raise query.exception()
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not drain within {DRAIN_TIMEOUT_S} s")
+def _with_rows(*parts: DataFrame) -> list[DataFrame]:
+    """The parts that hold rows: a stream cannot start on a folder in which nothing has landed."""
+    return [part for part in parts if not part.isEmpty()]
 
 
-def _split_polls(polls: DataFrame):
+def _split_polls(polls: DataFrame) -> list[DataFrame]:
     cut = polls.select(F.max("poll_time")).scalar()
-    return polls.where(F.col("poll_time") < cut), polls.where(F.col("poll_time") >= cut)
+    return _with_rows(polls.where(F.col("poll_time") < cut), polls.where(F.col("poll_time") >= cut))
 
 
 def stream_trade_staging(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -42,8 +39,7 @@ def stream_trade_staging(spark: SparkSession, tables_dir: str, work_dir: str | N
     landing = posixpath.join(work, "landing", "real_time")
     target = posixpath.join(work, "stg_trades")
     checkpoint = posixpath.join(work, "checkpoint")
-    first, rest = _split_polls(read_table(spark, tables_dir, "real_time"))
-    for part in (first, rest):
+    for part in _split_polls(read_table(spark, tables_dir, "real_time")):
         trade_streams.land_polls(part, landing)
         _drain(trade_streams.stream_trade_staging(spark, landing, target, checkpoint))
     return trade_streams.read_staged(spark, target)
@@ -62,8 +58,7 @@ def stream_price_alerts(spark: SparkSession, tables_dir: str, work_dir: str | No
     snapshot = posixpath.join(work, "conditions")
     ingest.price_condition_snapshot(spark, tables_dir, snapshot)
     conditions_path = posixpath.join(snapshot, "raw", "price_conditions")
-    first, rest = _split_polls(read_table(spark, tables_dir, "real_time"))
-    for part in (first, rest):
+    for part in _split_polls(read_table(spark, tables_dir, "real_time")):
         trade_streams.land_polls(part, landing)
         _drain(trade_streams.stream_price_alerts(spark, landing, conditions_path, target, outbox, checkpoint))
     return trade_streams.last_batch_messages(spark, outbox)
@@ -79,7 +74,7 @@ def stream_warning_alerts(spark: SparkSession, tables_dir: str, work_dir: str |
     stations = read_table(spark, tables_dir, "weather_stations")
     last_day = wrn.select(F.max(F.substring("tmFc", 1, 8))).scalar()
     day = F.substring("tmFc", 1, 8)
-    for part in (wrn.where(day < last_day), wrn.where(~(day < last_day) | day.isNull())):
+    for part in _with_rows(wrn.where(day < last_day), wrn.where(~(day < last_day) | day.isNull())):
         warning_streams.land_warnings(part, landing)
         _drain(warning_streams.stream_warning_alerts(spark, landing, stations, outbox, checkpoint))
     return warning_streams.published(spark, outbox)

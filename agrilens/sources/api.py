@@ -47,9 +47,9 @@ _HEAD_SCHEMA = T.StructType(
                         "body",
                         T.StructType(
                             [
-                                T.StructField("totalCount", T.LongType()),
-                                T.StructField("pageNo", T.LongType()),
-                                T.StructField("numOfRows", T.LongType()),
+                                T.StructField("totalCount", T.StringType()),
+                                T.StructField("pageNo", T.StringType()),
+                                T.StructField("numOfRows", T.StringType()),
                             ]
                         ),
                     ),
@@ -92,16 +92,20 @@ def response_status(body: Column, accepted_codes=("0",)) -> Column:
     """'error', 'not_ready' or 'ready' for a response body.
 
     Error: not one JSON object, no ``response.header``, or a result code
-    outside ``accepted_codes``.  Not ready: ``totalCount`` is 0 or absent.
+    outside ``accepted_codes`` (None accepts any code).  Not ready:
+    ``totalCount`` is 0 or absent; it may be a number or text.
     """
     head = F.from_json(body, _HEAD_SCHEMA)
-    is_object = F.json_object_keys(body).isNotNull()
+    # As the only element of an array, a body with anything after its object is not valid JSON.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    is_object = F.json_object_keys(body).isNotNull() & alone
     header = head["response"]["header"]
     code = header["resultCode"]
-    total = head["response"]["body"]["totalCount"]
+    total = head["response"]["body"]["totalCount"].try_cast("long")
+    accepted = F.lit(True) if accepted_codes is None else F.coalesce(code.isin(*accepted_codes), F.lit(False))
     return (
         F.when(~F.coalesce(is_object, F.lit(False)) | header.isNull(), F.lit(ERROR))
-        .when(~F.coalesce(code.isin(*accepted_codes), F.lit(False)), F.lit(ERROR))
+        .when(~accepted, F.lit(ERROR))
         .when(F.coalesce(total, F.lit(0)) == 0, F.lit(NOT_READY))
         .otherwise(F.lit(READY))
     )
@@ -112,7 +116,8 @@ def api_response_status(pages: DataFrame, accepted_codes=("0",)) -> DataFrame:
     return pages.withColumn("status", response_status(F.col("body"), accepted_codes))
 
 
-def api_page_plan(first_pages: DataFrame, request_cols=("request_id", "feed", "req_market", "req_date")) -> DataFrame:
+def api_page_plan(first_pages: DataFrame, request_cols=("request_id", "feed", "req_market", "req_date"),
+                  accepted_codes=("0",)) -> DataFrame:
     """Further page requests implied by ready first pages.
 
     There is a page ``n`` for every ``n >= 2`` with ``(n - 1) * numOfRows <
@@ -120,11 +125,11 @@ def api_page_plan(first_pages: DataFrame, request_cols=("request_id", "feed", "r
     yields its plan once.
     """
     head = F.from_json(F.col("body"), _HEAD_SCHEMA)["response"]["body"]
-    ready = api_response_status(first_pages).where(F.col("status") == READY)
+    ready = api_response_status(first_pages, accepted_codes).where(F.col("status") == READY)
     sized = ready.select(
         *request_cols,
-        head["totalCount"].alias("total"),
-        head["numOfRows"].alias("size"),
+        head["totalCount"].try_cast("long").alias("total"),
+        head["numOfRows"].try_cast("long").alias("size"),
     ).where((F.col("size") > 0) & (F.col("total") > F.col("size")))
     pages = F.sequence(F.lit(2).cast("long"), F.ceil(F.col("total") / F.col("size")).cast("long"))
     return sized.select(*request_cols, F.explode(pages).alias("page_no")).distinct()
@@ -156,16 +161,16 @@ def dedupe_pages(pages: DataFrame) -> DataFrame:
     return pages.join(keep.select("response_id"), "response_id", "left_semi")
 
 
-def request_flags(pages: DataFrame) -> DataFrame:
+def request_flags(pages: DataFrame, accepted_codes=("0",)) -> DataFrame:
     """Per request: how many of its pages are errors and how many are not ready."""
-    status = response_status(F.col("body"))
+    status = response_status(F.col("body"), accepted_codes)
     return pages.groupBy("request_id").agg(
         F.count_if(status == ERROR).alias("error_pages"),
         F.count_if(status == NOT_READY).alias("waiting_pages"),
     )
 
 
-def api_envelope_flatten(pages: DataFrame, item_schema: T.StructType = SALE_SCHEMA):
+def api_envelope_flatten(pages: DataFrame, item_schema: T.StructType = SALE_SCHEMA, accepted_codes=("0",)):
     """Flatten paged responses into item rows, request by request.
 
     Returns ``(rows, rejected)``.  A request with any error page is rejected
@@ -176,7 +181,7 @@ def api_envelope_flatten(pages: DataFrame, item_schema: T.StructType = SALE_SCHE
     per-request decision is a small aggregate joined back to the pages.
     """
     pages = dedupe_pages(pages)
-    flags = request_flags(pages)
+    flags = request_flags(pages, accepted_codes)
     rejected = flags.where(F.col("error_pages") > 0).select("request_id", "error_pages")
     ready = flags.where((F.col("error_pages") == 0) & (F.col("waiting_pages") == 0)).select("request_id")
     items = F.from_json(F.col("body"), paged_items_schema(item_schema))["response"]["body"]["items"]["item"]
@@ -283,7 +288,7 @@ def http_fetcher(base_url: str, api_key: str | None = None, key_param: str | Non
 
 def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo",
                    request_cols=("request_id", "feed", "req_market", "req_date"),
-                   materialize: bool = True,
+                   materialize: bool = True, parallel_calls: int = 32,
                    plan: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
                    check: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Fetch page 1 of every request, then every further page its body implies.
@@ -295,6 +300,10 @@ def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo"
     shared checkpoint folder, so the service is not called twice for them and
     a lost executor does not lose them.
 
+    Requests are spread over ``parallel_calls`` tasks, which bounds how many
+    calls run at once; further pages are checkpointed like the first ones, so
+    each page is fetched once.
+
     Hooks: ``plan(first_pages, request_cols)`` returns further page requests
     (``request_cols`` plus ``page_no``; default ``api_page_plan``; a feed
     without paging passes ``no_further_pages``); ``check(pages)`` may filter
@@ -308,7 +317,7 @@ def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo"
         "params", F.map_concat(F.map_filter("params", lambda k, _: k != page_param),
                                F.create_map(F.lit(page_param), F.lit("1")))
     ).withColumn("page_no", F.lit(1).cast("long"))
-    first = fetch(first_req)
+    first = fetch(first_req.repartition(parallel_calls) if materialize else first_req)
     if materialize:
         first = first.checkpoint(eager=True)
     further = plan(first, request_cols)
@@ -318,7 +327,8 @@ def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo"
         F.map_concat(F.map_filter("params", lambda k, _: k != page_param),
                      F.create_map(F.lit(page_param), F.col("page_no").cast("string"))),
     )
-    rest = fetch(more_req.select(*first_req.columns))
+    more_req = more_req.select(*first_req.columns)
+    rest = fetch(more_req.repartition(parallel_calls)).checkpoint(eager=True) if materialize else fetch(more_req)
     pages = first.unionByName(rest)
     return check(pages) if check is not None else pages
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ class Feed:
     path: str
     base: Mapping[str, str] = field(default_factory=dict)
     paged: bool = True
+    # Result codes of a good answer; None takes every answer that has rows.
+    accepted_codes: tuple[str, ...] | None = ("0",)
 
 
 # Operation paths and base parameters of the feeds.  "{key}" marks a feed
@@ -33,9 +36,10 @@ TRADES = Feed("trades", "B552845/katRealTime/trades", {"pageNo": "1", "numOfRows
 SALES = Feed("sale", "B552845/katSale/trades", {"pageNo": "1", "numOfRows": "1000"})
 FORECAST = Feed(
     "forecast", "1360000/VilageFcstInfoService_2.0/getVilageFcst",
-    {"pageNo": "1", "numOfRows": "290", "base_time": "0200", "dataType": "json"}, paged=False,
+    {"pageNo": "1", "numOfRows": "290", "base_time": "0200", "dataType": "json"}, accepted_codes=None,
 )
-WARNINGS = Feed("warning", "1360000/WthrWrnInfoService/getWthrWrnList", {"pageNo": "1", "numOfRows": "100", "dataType": "json"})
+WARNINGS = Feed("warning", "1360000/WthrWrnInfoService/getWthrWrnList", {"pageNo": "1", "numOfRows": "100", "dataType": "json"},
+                accepted_codes=None)
 AUCTION_GRID = Feed("auction_grid", "{key}/json/Grid_20240625000000000654_1/1/1000", {}, paged=False)
 
 # Query parameters of the settlement feed that filter by day and by market.
@@ -107,6 +111,6 @@ def fetch_feed(feed: Feed, requests: DataFrame, fetch: api.Fetch, materialize: b
     """
     pages = api.api_paged_scan(
         requests, fetch, materialize=materialize,
-        plan=None if feed.paged else api.no_further_pages,
+        plan=partial(api.api_page_plan, accepted_codes=feed.accepted_codes) if feed.paged else api.no_further_pages,
     )
     return pages.withColumn("response_id", F.xxhash64("request_id", "page_no"))

@@ -7,6 +7,8 @@ partitions they touch.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agrilens.operators.incremental import keyed_upsert
-from agrilens.sources.tables import path_exists
+from agrilens.sources.tables import path_exists, shared_dir
 
 
 def _dynamic(writer):
@@ -66,8 +68,13 @@ def _json_times(io):
 
 
 def read_landing(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Read a landing written by ``jsonl_landing``; folder values come back as text."""
+    """Read a landing written by ``jsonl_landing``; folder values come back as text.
+
+    A landing that nothing was written to is empty.
+    """
     full = T.StructType(schema.fields + [T.StructField(k, T.StringType()) for k in keys])
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], full)
     return _json_times(spark.read.schema(full).option("mode", "FAILFAST")).json(root)
 
 
@@ -81,18 +88,20 @@ def upsert_partitions(spark: SparkSession, df_batch: DataFrame, path: str, keys:
     partition values, which Spark turns into partition pruning).  The merged
     partitions are written to ``scratch`` first, because Spark cannot
     overwrite a path it is reading in the same job, and then swapped in with
-    dynamic partition overwrite.  Assumes a single writer.
+    dynamic partition overwrite.  Each call uses a new folder below
+    ``scratch``.  Assumes a single writer.
     """
-    touched = df_batch.select(partition_col).distinct()
+    scratch = posixpath.join(scratch, uuid.uuid4().hex)
+    touched = df_batch.select(F.col(partition_col).alias("_touched")).distinct()
     if path_exists(spark, path):
         current = spark.read.schema(df_batch.schema).parquet(path).select(*df_batch.columns)
-        current = current.join(touched, partition_col, "left_semi")
+        current = current.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
         merged = keyed_upsert(current, df_batch, keys)
     else:
         merged = df_batch
-    _dynamic(merged.write.partitionBy(partition_col)).parquet(scratch)
+    merged.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(scratch)
     _dynamic(spark.read.schema(df_batch.schema).parquet(scratch).select(*df_batch.columns)
-             .write.partitionBy(partition_col)).parquet(path)
+             .hint("rebalance", partition_col).write.partitionBy(partition_col)).parquet(path)
 
 
 def load_replace(df: DataFrame, path: str) -> None:
@@ -118,11 +127,12 @@ def table_materialize(df: DataFrame, name: str, path: str) -> DataFrame:
 def partitioned_write(df: DataFrame, path: str, date_col: str = "date_time") -> None:
     """Store ``df`` partitioned by the date column; rewritten dates replace only themselves.
 
-    Partition by a date, never by a raw timestamp: one folder per day.
+    Partition by a date, never by a raw timestamp: one folder per day.  Rows are
+    rebalanced on the date first, so a day gets few files.
     """
     if dict(df.dtypes)[date_col] != "date":
         raise TypeError(f"{date_col} must be a DATE column to partition by")
-    _dynamic(df.write.partitionBy(date_col)).parquet(path)
+    _dynamic(df.hint("rebalance", date_col).write.partitionBy(date_col)).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -164,18 +174,23 @@ def message_publish(
     """Record every message in the outbox under ``batch_id``, then publish it.
 
     The outbox partition of the batch is overwritten, so a retried batch
-    never records a message twice.  Publishing reads the recorded partition
+    never records a message twice, and one that turns out empty records none.  Publishing reads the recorded partition
     and sends from the executors (``foreachPartition``); delivery to the
     topic is at least once.  Empty input records and sends nothing; returns
     whether anything was sent.
     """
-    if messages.isEmpty():
-        return False
     spark = messages.sparkSession
-    rows = messages.select(F.lit(topic).alias("topic"), "value", F.lit(str(batch_id)).alias("batch_id"))
-    _dynamic(rows.write.partitionBy("batch_id")).parquet(outbox)
+    own = posixpath.join(outbox, f"batch_id={batch_id}")
+    shared_dir(spark)
+    # Computed once, whatever is asked of it below.
+    rows = messages.select(F.lit(topic).alias("topic"), "value").checkpoint()
+    empty = rows.isEmpty()
+    if not empty or path_exists(spark, own):
+        rows.write.mode("overwrite").parquet(own)
+    if empty:
+        return False
     pub = publisher or OutboxOnly()
-    recorded = spark.read.parquet(outbox).where(F.col("batch_id") == str(batch_id))
+    recorded = spark.read.schema(rows.schema).parquet(own)
 
     def send_partition(it, pub=pub):
         conn = pub.open()
@@ -190,12 +205,20 @@ def message_publish(
     return True
 
 
-def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
-    """Every message recorded in the outbox, with its topic."""
+def append_by_date(df: DataFrame, path: str, date_col: str) -> None:
+    """Append ``df`` to the table at ``path``, which is partitioned by the date column."""
+    df.hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
+
+
+def read_outbox(spark: SparkSession, outbox: str, batch_id: int | str | None = None) -> DataFrame:
+    """Every message recorded in the outbox (or by one batch), with its topic."""
     schema = T.StructType(
         [T.StructField("topic", T.StringType()), T.StructField("value", T.StringType()),
          T.StructField("batch_id", T.StringType())]
     )
-    return spark.read.schema(schema).parquet(outbox).select("topic", "value")
+    recorded = spark.read.schema(schema).parquet(outbox)
+    if batch_id is not None:
+        recorded = recorded.where(F.col("batch_id") == str(batch_id))
+    return recorded.select("topic", "value")
 
 
