@@ -27,7 +27,7 @@ from agrilens.llm.words import slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # How many encoded pieces, and pairs of tokens, a worker remembers.
-CACHED = 1_000_000
+CACHED = 500_000
 
 
 class Vocabulary:

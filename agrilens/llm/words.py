@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Bytes that belong to words. Bytes from 0x80 are parts of characters beyond ASCII.
 NOT_SPACE = np.ones(256, bool)
