@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -28,3 +30,9 @@ def frame(spark, texts, **more):
 # Null, empty, without words, short, tied and very long texts, and characters beyond ASCII.
 ODD = [None, "", " \n\t ", "one", "Über Straße çà et là   x", numbered(30), numbered(30), "a " * 500, "x" * 5000,
        numbered(12) + " " + numbered(30, 100), numbered(20, 110) + "\n\n" + numbered(3), numbered(3000, 5000), "!!! ??? ..."]
+
+
+@pytest.fixture(scope="session")
+def none(spark):
+    """An empty table of documents."""
+    return spark.createDataFrame([], "doc_id long, text string")

@@ -4,7 +4,7 @@ import pytest
 
 from agrilens.llm import near_copies, repeats
 from agrilens.llm.shared import components
-from helpers_llm import LOWER, ODD, frame, numbered, spaced
+from helpers_llm import LOWER, ODD, frame, none, numbered, spaced
 
 
 def edited(words, n, rng):

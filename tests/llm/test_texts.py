@@ -5,7 +5,7 @@ import pytest
 import tiktoken
 
 from agrilens.llm import bpe, contamination, language, lengths, licences, quality, sharding, toxicity
-from helpers_llm import ODD, alphanumeric, frame, numbered, spaced
+from helpers_llm import ODD, alphanumeric, frame, none, numbered, spaced
 
 
 def test_benchmark_passages_are_found_in_any_number_of_blocks(spark, none):
