@@ -48,17 +48,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, block_windows: int =
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """All documents, in their own columns, with the words of benchmark passages cut out of ``text``."""
-    found = _searched(documents, benchmark, block_windows)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = batch["__found"].field("spans").to_pylist()
-            at = batch.schema.get_field_index("text")
-            texts = [_cut(t, s) for t, s in zip(batch["text"].to_pylist(), spans)]
-            new = pa.array(texts, batch.schema.field(at).type)
-            yield batch.set_column(at, batch.schema.field(at), new).drop_columns([_FOUND.name])
+    def cut(part: pa.RecordBatch) -> pa.RecordBatch:
+        spans = part[_FOUND.name].field("spans").to_pylist()
+        at = part.schema.get_field_index("text")
+        texts = [_cut(t, s) for t, s in zip(part["text"].to_pylist(), spans)]
+        new = pa.array(texts, part.schema.field(at).type)
+        return part.set_column(at, part.schema.field(at), new).drop_columns([_FOUND.name])
 
-    return found.mapInArrow(cut, documents.schema)
+    return _searched(documents, benchmark, block_windows, cut, documents.schema)
 
 
 def _cut(text: str | None, spans: list[int]) -> str | None:
@@ -72,8 +70,13 @@ def _cut(text: str | None, spans: list[int]) -> str | None:
     return b"".join([*kept, whole[at:]]).decode()
 
 
-def _searched(documents: DataFrame, benchmark: DataFrame, block_windows: int) -> DataFrame:
-    """``documents`` with a column that holds what all blocks of the benchmark have in common with them."""
+def _searched(
+    documents: DataFrame, benchmark: DataFrame, block_windows: int, finish: Callable | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """``documents`` with a column that holds what all blocks of the benchmark have in common with them.
+
+    ``finish`` turns each slice into rows of ``schema`` in the same pass as the last block.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     windows = settle(items.mapInArrow(w.by_slice(_item_windows), "size int, hash long, item string, words binary").distinct())
     blocks = -(-windows.count() // block_windows) or 1
@@ -83,6 +86,8 @@ def _searched(documents: DataFrame, benchmark: DataFrame, block_windows: int) ->
             found = settle(found)
         chosen = windows.where(F.pmod("hash", F.lit(blocks)) == block)
         sent = documents.sparkSession.sparkContext.broadcast(chosen.select("size", "hash", "item", "words").toArrow())
+        if finish and block == blocks - 1:
+            return found.mapInArrow(_search(sent, finish), schema)
         found = found.mapInArrow(_search(sent), found.schema)
     return found
 
@@ -106,7 +111,7 @@ def _words(found: w.Words, at: int, size: int) -> bytes:
     return b" ".join(found.data[found.start[at]:found.end[at + size - 1]].tobytes().translate(w.TO_ALPHANUMERIC).split())
 
 
-def _search(sent: Broadcast) -> Callable:
+def _search(sent: Broadcast, finish: Callable = lambda part: part) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = sent.value
         items: dict[bytes, set] = defaultdict(set)
@@ -116,7 +121,7 @@ def _search(sent: Broadcast) -> Callable:
         known = {int(s): np.unique(hashes[size == s]) for s in np.unique(size)}
         for batch in batches:
             for part in w.slices(batch):
-                yield _with_hits(part, known, items)
+                yield finish(_with_hits(part, known, items))
 
     return run
 
