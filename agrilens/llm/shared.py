@@ -11,14 +11,14 @@ BROADCAST_VALUES = 8_000_000
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it from there.
+    """Write ``df`` as a table below the shared checkpoint folder and read it from there.
 
-    Later steps then neither compute it again nor depend on the executors that made it.
+    Later steps then neither compute it again nor depend on the executors that made it, and
+    Spark reads a table of many small files with few tasks.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(tables.shared_dir(df.sparkSession))
-    return df.checkpoint()
+    path = tables.new_work_dir(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def join_small(df: DataFrame, other: DataFrame, on: str, how: str, values: str | None = None) -> DataFrame:
