@@ -1,16 +1,24 @@
-"""Command-line runner: ``python -m agrilens <job> --tables DIR [--out PATH | --show N]``.
+"""Command-line runner: ``python -m agrilens <job> --tables DIR [--work DIR] [--out PATH | --show N]``.
 
 ``python -m agrilens --list`` prints the jobs.  A job reads the raw tables
 under ``--tables`` (one ``<table>.parquet`` each); its result is written as
-Parquet to ``--out`` (replacing it) or its first rows are printed.
+Parquet to ``--out`` (replacing it) or its first rows are printed.  Jobs that
+store tables keep them under ``--work``, where the next run goes on from them.
+
+The ``fetch-`` jobs read the data service at ``--service`` instead, with the key
+in the environment variable ``AGRILENS_SERVICE_KEY``.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
+import os
 import sys
 
-from agrilens.plans import ingest, maintenance, refresh, reports, streams
+from agrilens.plans import ingest, live, maintenance, refresh, reports, streams
+from agrilens.sources import api
 
 JOBS = {
     "staged-sales": reports.staged_sales,
@@ -50,29 +58,55 @@ JOBS = {
     "stream-warning-alerts": streams.stream_warning_alerts,
 }
 
+# Jobs that ask the service once, and jobs that ask it for a day and each row of ``--requests``.
+FETCH_ALL = {"fetch-trades": live.ingest_trades, "fetch-warnings": live.ingest_warnings}
+FETCH_EACH = {
+    "fetch-sales": live.ingest_sales_day,
+    "fetch-forecasts": live.ingest_forecasts,
+    "fetch-auctions": live.ingest_auctions,
+}
+
 
 def main(argv=None) -> int:
+    jobs = JOBS | FETCH_ALL | FETCH_EACH
     parser = argparse.ArgumentParser(prog="agrilens", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS), metavar="job")
+    parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="job")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--tables", help="folder holding one <table>.parquet per raw table")
+    parser.add_argument("--work", help="folder in which the job keeps its tables between runs")
+    parser.add_argument("--service", help="address of the data service, for fetch- jobs")
+    parser.add_argument("--requests", help="CSV of the markets, grid cells or auction houses to ask for")
+    parser.add_argument("--date", type=dt.date.fromisoformat, default=dt.date.today(), help="day to fetch for, by default today")
     parser.add_argument("--out", help="write the result as Parquet here (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        for name, fn in sorted(JOBS.items()):
+        for name, fn in sorted(jobs.items()):
             summary = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:26s} {summary[0] if summary else ''}")
         return 0
-    if not args.tables:
+    if args.job in JOBS and not args.tables:
         parser.error("--tables is required")
+    if args.job not in JOBS and not args.service:
+        parser.error("--service is required")
+    if args.job in FETCH_EACH and not args.requests:
+        parser.error("--requests is required")
+    job = jobs[args.job]
+    if args.work and "work_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no tables, so it takes no --work")
 
     from pyspark.sql import SparkSession
 
     from agrilens import session
 
     spark = session.configure(SparkSession.builder.appName(f"agrilens {args.job}")).getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    if args.job in JOBS:
+        inputs = [args.tables]
+    else:
+        inputs = [api.http_fetcher(args.service, os.environ.get("AGRILENS_SERVICE_KEY"))]
+    if args.job in FETCH_EACH:
+        inputs += [spark.read.csv(args.requests, header=True), args.date]
+    result = job(spark, *inputs, **({"work_dir": args.work} if args.work else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

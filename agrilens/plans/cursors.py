@@ -24,12 +24,16 @@ _TIME = "yyyy-MM-dd HH:mm:ss"
 
 def grid_auction_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add each market's bids after its cursor to the raw auction table, and return the table."""
-    work = work_dir or new_work_dir(spark, "grid-auction-ingest")
+    return add_grid_polls(spark, read_table(spark, tables_dir, "grid_polls"), work_dir or new_work_dir(spark, "grid-auction-ingest"))
+
+
+def add_grid_polls(spark: SparkSession, polls: DataFrame, work: str, grid_id: str = ingest.AUCTION_GRID_ID) -> DataFrame:
+    """Add what ``polls`` (pages with ``market``, ``run_time`` and ``body``) hold after each market's cursor."""
     sent = T.StructType([T.StructField(f.name, T.StringType() if f.name == "SBIDTIME" else f.dataType) for f in AUCTION_SCHEMA])
-    grid = T.StructType([T.StructField(ingest.AUCTION_GRID_ID, T.StructType([T.StructField("row", T.ArrayType(sent))]))])
-    items = F.from_json("body", grid)[ingest.AUCTION_GRID_ID]["row"]
+    grid = T.StructType([T.StructField(grid_id, T.StructType([T.StructField("row", T.ArrayType(sent))]))])
+    items = F.from_json("body", grid)[grid_id]["row"]
     return _after_cursor(
-        spark, read_table(spark, tables_dir, "grid_polls"), work, "auction", "market", items, AUCTION_SCHEMA,
+        spark, polls, work, "auction", "market", items, AUCTION_SCHEMA,
         lambda row: F.to_timestamp_ntz(row["SBIDTIME"], F.lit(_TIME)), {"SBIDTIME"},
     )
 

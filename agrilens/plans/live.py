@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilens.operators import quality
-from agrilens.plans import ingest
+from agrilens.plans import cursors, ingest
 from agrilens.schemas import FORECAST_SCHEMA, REQUIRED_FIELDS, TRADE_SCHEMA, TRADE_POLL_SCHEMA, WARNING_SCHEMA
 from agrilens.sources import api, feeds, files, sinks
 from agrilens.sources.tables import new_work_dir, path_exists
@@ -68,6 +68,24 @@ def ingest_forecasts(spark: SparkSession, fetch: api.Fetch, cells: DataFrame, ru
     return spark.read.schema(FORECAST_SCHEMA).parquet(raw) if _has(spark, raw) else spark.createDataFrame([], FORECAST_SCHEMA)
 
 
+def ingest_auctions(spark: SparkSession, fetch: api.Fetch, houses: DataFrame, sale_date: dt.date,
+                    work_dir: str | None = None) -> DataFrame:
+    """Fetch ``sale_date``'s bids of every auction house and add those after each market's cursor.
+
+    A market with a failed page is reported and keeps its cursor, so the next run takes its bids.
+    """
+    pages = feeds.fetch_feed(feeds.AUCTION_GRID, feeds.auction_grid_requests(houses, sale_date), fetch)
+    polls = pages.withColumns({"market": F.col("req_market"), "run_time": F.lit(dt.datetime.now())})
+    return cursors.add_grid_polls(spark, polls, work_dir or new_work_dir(spark, "auctions"), feeds.AUCTION_GRID_ID)
+
+
+def ingest_trades(spark: SparkSession, fetch: api.Fetch, work_dir: str | None = None) -> DataFrame:
+    """Fetch the live trades of this moment, land them, and replace the raw trade table with them."""
+    work = work_dir or new_work_dir(spark, "trades")
+    landing, raw = (posixpath.join(work, part, "real_time") for part in ("landing", "raw"))
+    return ingest_trade_poll(spark, fetch, dt.datetime.now().replace(microsecond=0), landing, raw)
+
+
 def ingest_trade_poll(spark: SparkSession, fetch: api.Fetch, poll_time: dt.datetime,
                       landing_root: str, raw_path: str) -> DataFrame:
     """Fetch the live trades once, land them under this poll's folder, replace the raw table."""

@@ -333,6 +333,19 @@ def api_paged_scan(requests: DataFrame, fetch: Fetch, page_param: str = "pageNo"
     return check(pages) if check is not None else pages
 
 
+def grid_page_plan(first_pages: DataFrame, request_cols: Sequence[str], page_rows: int) -> DataFrame:
+    """Further page requests of a grid feed, whose first pages tell the number of rows as ``totalCnt``.
+
+    A full first page without that number stops the run, as rows may be missing.
+    """
+    grids = F.from_json("body", "map<string, struct<totalCnt: string, row: array<string>>>")
+    grid = F.get(F.map_values(grids), F.lit(0))
+    uncounted = F.when(F.size(grid["row"]) >= page_rows, F.raise_error(F.lit("a full grid page has no totalCnt")).cast("long"))
+    sized = first_pages.select(*request_cols, F.coalesce(grid["totalCnt"].try_cast("long"), uncounted).alias("total"))
+    pages = F.sequence(F.lit(2).cast("long"), F.ceil(F.col("total") / page_rows).cast("long"))
+    return sized.where(F.col("total") > page_rows).select(*request_cols, F.explode(pages).alias("page_no")).distinct()
+
+
 def no_further_pages(first_pages: DataFrame, request_cols: Sequence[str]) -> DataFrame:
     """Page plan of a feed that is read from its first page only."""
     return first_pages.select(*request_cols, F.col("page_no")).where(F.lit(False))

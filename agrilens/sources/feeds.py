@@ -25,7 +25,8 @@ class Feed:
     name: str
     path: str
     base: Mapping[str, str] = field(default_factory=dict)
-    paged: bool = True
+    # Rows of a page, for a feed whose path names the {first} and {last} row wanted.
+    page_rows: int | None = None
     # Result codes of a good answer; None takes every answer that has rows.
     accepted_codes: tuple[str, ...] | None = ("0",)
 
@@ -40,7 +41,8 @@ FORECAST = Feed(
 )
 WARNINGS = Feed("warning", "1360000/WthrWrnInfoService/getWthrWrnList", {"pageNo": "1", "numOfRows": "100", "dataType": "json"},
                 accepted_codes=None)
-AUCTION_GRID = Feed("auction_grid", "{key}/json/Grid_20240625000000000654_1/1/1000", {}, paged=False)
+AUCTION_GRID_ID = "Grid_20240625000000000654_1"
+AUCTION_GRID = Feed("auction_grid", f"{{key}}/json/{AUCTION_GRID_ID}/{{first}}/{{last}}", page_rows=1000)
 
 # Query parameters of the settlement feed that filter by day and by market.
 SALE_DAY = "cond[trd_clcln_ymd::EQ]"
@@ -104,13 +106,19 @@ def auction_grid_requests(houses: DataFrame, sale_date: dt.date | str) -> DataFr
 
 
 def fetch_feed(feed: Feed, requests: DataFrame, fetch: api.Fetch, materialize: bool = True) -> DataFrame:
-    """Every page of every request of ``feed`` (only the first page for unpaged feeds).
+    """Every page of every request of ``feed``.
 
     Each page gets a ``response_id`` derived from its request and page
     number, the identity the flattening steps expect.
     """
-    pages = api.api_paged_scan(
-        requests, fetch, materialize=materialize,
-        plan=partial(api.api_page_plan, accepted_codes=feed.accepted_codes) if feed.paged else api.no_further_pages,
-    )
+    def fetch_rows(pages: DataFrame) -> DataFrame:
+        last = F.col("page_no") * feed.page_rows
+        path = F.replace("path", F.lit("{first}"), (last - feed.page_rows + 1).cast("string"))
+        return fetch(pages.withColumn("path", F.replace(path, F.lit("{last}"), last.cast("string"))))
+
+    if feed.page_rows:
+        fetch_pages, plan = fetch_rows, partial(api.grid_page_plan, page_rows=feed.page_rows)
+    else:
+        fetch_pages, plan = fetch, partial(api.api_page_plan, accepted_codes=feed.accepted_codes)
+    pages = api.api_paged_scan(requests, fetch_pages, materialize=materialize, plan=plan)
     return pages.withColumn("response_id", F.xxhash64("request_id", "page_no"))

@@ -81,3 +81,27 @@ def test_trade_poll_and_warnings(spark, work):
     assert (r.auctn_seq, r.scsbd_prc) == ("1", "1000") and r.poll_time is not None
     (w,) = live.ingest_warnings(spark, fetch, work + "/w").collect()
     assert w.title == "강풍 (*)"
+
+
+def test_auctions_are_read_to_the_last_row_and_follow_the_cursor(spark, work):
+    # Made-up grid service for the test: market 1 has 2,500 bids in a day; market 2 fails on its second page.
+    def get(url, timeout):
+        import json as js
+        import urllib.parse as up
+
+        parts = up.urlsplit(url)
+        grid, first, last = parts.path.split("/")[-3:]
+        market = dict(up.parse_qsl(parts.query))["WHSALCD"]
+        if market == "2" and first != "1":
+            raise OSError("down")
+        rows = [{"SBIDTIME": f"2025-02-17 09:{i // 60:02d}:{i % 60:02d}", "WHSALCD": market, "COST": i}
+                for i in range(int(first), min(int(last), 2500) + 1)]
+        return js.dumps({grid: {"totalCnt": 2500, "row": rows}})
+
+    houses = spark.createDataFrame([("1", "11"), ("2", "21")], "WHSALCD string, CMPCD string")
+    # The service address and key are made up for the test.
+    fetch = api.http_fetcher("https://example.invalid", api_key="k", retries=0, get=get)
+    for _ in range(2):
+        raw = live.ingest_auctions(spark, fetch, houses, dt.date(2025, 2, 17), work)
+        assert raw.groupBy("WHSALCD").count().collect() == [("1", 2500)]
+        assert raw.select("COST").distinct().count() == 2500
