@@ -46,11 +46,13 @@ def near_copies(documents: DataFrame) -> DataFrame:
     Words are separated by ASCII white space and compared with A-Z in lower case.  A
     text of fewer words than a shingle is one shingle; a text without words, or a null
     text, has none and is linked with nothing.  Every input row gives a row; rows that
-    repeat a text are linked like any others.
+    repeat a text are linked like any others, and so are different texts under one
+    ``doc_id``.  A row without a ``doc_id`` gets the component of its text if another row has
+    the same set and an id, else null.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sets = settle(texts.mapInArrow(w.by_slice(_sets), "doc_id long, set long, n_shingles long, bits binary"))
-    firsts = settle(sets.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("doc_id", "n_shingles", "bits")).alias("first")).select("set", "first.*"))
+    firsts = settle(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set").agg(F.min(F.struct("doc_id", "n_shingles", "bits")).alias("first")).select("set", "first.*"))
     cells = texts.mapInArrow(w.by_slice(_cells), _CELLS)
     # Sets known to share a crowded cell need no partner there, so they are dealt out evenly.
     dealt = F.when(F.col("centre").isin(_PLAIN, _MANY), F.col("key")).otherwise(F.col("set"))
@@ -321,9 +323,10 @@ def _verified(texts: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFram
 
 def _whole_sets(part: pa.RecordBatch) -> pa.RecordBatch:
     shingles, first = _shingles(part["text"])
-    return pa.record_batch(
-        [part["set"], pa.array([shingles[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["set", "shingles"]
-    )
+    whole = pa.array([shingles[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())
+    # Another text under the same id has another set.
+    own = pa.array(_names(shingles, first) == part["set"].to_numpy())
+    return pa.record_batch([part["set"], whole], ["set", "shingles"]).filter(own)
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,8 +43,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     A word is cut if a window over it has the same words as a window of a document with
     a smaller ``doc_id``.  Documents of fewer words than a window, and null texts,
-    neither give nor take part.  Rows that repeat a ``doc_id`` count as one document,
-    and rows without one are ignored.
+    neither give nor take part.  Rows that repeat a ``doc_id`` count as one document whose
+    ranges hold for each of them, and rows without one are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     anchors = _matching(texts.mapInArrow(w.by_slice(_anchors), _PLACES), _in_two_documents)
@@ -83,6 +83,8 @@ def cut_words(text: str | None, cuts: list[int] | None) -> str | None:
     found = w.find_words(pa.array([text]))
     whole, kept, at = text.encode(), [], 0
     for start, end in zip(cuts[::2], cuts[1::2]):
+        if start >= len(found.start):
+            break
         kept.append(whole[at:found.start[start]])
         at = found.start[end] if end < len(found.start) else len(whole)
     return b"".join([*kept, whole[at:]]).decode()

@@ -60,6 +60,17 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r for _, r in least_linked(texts).values()})
 
 
+def test_rows_with_no_id_or_a_repeated_one(spark):
+    base, other = numbered(60), numbered(50, 900)
+    rows = [(None, base), (7, base), (5, base), (9, base + " end"), (9, other), (None, numbered(9, 2000))]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, 5), (7, 5), (5, 5), (9, 5), (9, 9), (None, None)]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.component_id)) for r in found)
+    rows = [(1, base), (2, f"{other} {base}"), (2, "short text"), (None, base)]
+    kept = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(len(spaced(r.text)) for r in kept) == [2, 50, 60, 60]
+
+
 def test_repeats_match_every_window(spark, texts):
     first, want = {}, {}
     for i, t in enumerate(texts):
