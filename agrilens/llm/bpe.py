@@ -26,8 +26,31 @@ from agrilens.llm.words import slices
 # at most one space in front, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# How many encoded pieces, and pairs of tokens, a worker remembers.
-CACHED = 500_000
+# How many encoded pieces and pairs of tokens a worker remembers, at about 150 bytes each: the latest
+# ones, and as many before them.
+PIECES, PAIRS = 60_000, 150_000
+
+
+class Recent(dict):
+    """A dictionary of bounded size that forgets what has not been asked for in a while."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most = most
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        """Called for what is not among the latest entries: an older one moves up, an unknown one is None."""
+        value = self.older.get(key)
+        if value is not None:
+            self.keep(key, value)
+        return value
+
+    def keep(self, key, value) -> None:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
 
 
 class Vocabulary:
@@ -38,9 +61,9 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self._split = regex.compile(SPLIT)
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits = Recent(PAIRS)
         self._whole: dict[int, bool] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = Recent(PIECES)
 
     def merged(self, data: bytes) -> list[int]:
         """Encode by its definition: join the neighbours of least rank until none can be joined."""
@@ -59,13 +82,11 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens can stand next to each other in an encoding."""
-        fits = self._fits.get((left, right))
+        fits = self._fits[left, right]
         if fits is None:
             joined = self.tokens[left] + self.tokens[right]
             fits = not (joined in self.ranks and self.whole(self.ranks[joined])) and self.merged(joined) == [left, right]
-            if len(self._fits) >= CACHED:
-                self._fits.clear()
-            self._fits[left, right] = fits
+            self._fits.keep((left, right), fits)
         return fits
 
     def whole(self, token: int) -> bool:
@@ -78,15 +99,13 @@ class Vocabulary:
         """The tokens of a whole text as little-endian 32-bit numbers."""
         pieces, found = self._pieces, []
         for piece in self._split.findall(text):
-            ids = pieces.get(piece)
+            ids = pieces[piece]
             if ids is None:
                 data = piece.encode()
                 ids = [self.ranks[data]] if data in self.ranks else Prefixes(self, data).tokens()
                 ids = struct.pack(f"<{len(ids)}I", *ids)
-                if len(pieces) >= CACHED:
-                    pieces.clear()
                 if len(piece) <= 64:
-                    pieces[piece] = ids
+                    pieces.keep(piece, ids)
             found.append(ids)
         return b"".join(found)
 

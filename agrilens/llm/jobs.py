@@ -74,8 +74,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_weights(documents: DataFrame, labels: DataFrame) -> toxicity.Weights:
     """Weights trained on the labelled documents that are not held out."""
-    known = labels.select("doc_id", "toxic").where(~held_out())
-    return toxicity.train(documents.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.train(documents, labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,10 +189,11 @@ def _identify(texts: pa.Array, models: Models) -> dict[str, pa.Array]:
     grams, first = _grams(texts)
     size = np.diff(first)
     bits = np.zeros((len(texts), max(1, len(models.languages))))
-    if len(grams) and models.languages:
-        total = np.add.reduceat(models.costs(grams), np.minimum(first[:-1], len(grams) - 1), axis=0, dtype=np.float64)
-        bits = total / np.maximum(size, 1)[:, None]
-    known = (size > 0) & bool(models.languages)
+    lettered = size > 0
+    if lettered.any() and models.languages:
+        total = np.add.reduceat(models.costs(grams), first[:-1][lettered], axis=0, dtype=np.float64)
+        bits[lettered] = total / size[lettered, None]
+    known = lettered & bool(models.languages)
     best = bits.argmin(axis=1)
     least = bits.min(axis=1)
     # The winner's share if every character beyond it halves a language's chance, for ten characters.

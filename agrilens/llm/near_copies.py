@@ -36,6 +36,9 @@ FEW = 8
 BLOCK = 500
 MET = 8
 
+# A text has several times its own size in cells, so fewer texts are sketched at once.
+SKETCHED_BYTES = 1 << 20
+
 _CELLS = "key long, set long, size long, filled long, centre long"
 _PLAIN, _MANY = 0, 1
 
@@ -53,7 +56,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sets = settle(texts.mapInArrow(w.by_slice(_sets), "doc_id long, set long, n_shingles long, bits binary"))
     firsts = settle(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set").agg(F.min(F.struct("doc_id", "n_shingles", "bits")).alias("first")).select("set", "first.*"))
-    cells = texts.mapInArrow(w.by_slice(_cells), _CELLS)
+    cells = texts.mapInArrow(w.by_slice(_cells, SKETCHED_BYTES), _CELLS)
     # Sets known to share a crowded cell need no partner there, so they are dealt out evenly.
     dealt = F.when(F.col("centre").isin(_PLAIN, _MANY), F.col("key")).otherwise(F.col("set"))
     found = settle(

@@ -26,9 +26,13 @@ THRESHOLD = 0.3
 EPOCHS = 3
 RATE = 0.3
 SMOOTHING = 1.0
-SPARSITY = 2.5
+# One text pulls by less than 1 in each epoch, so a place has no weight on the word of a single text.
+SPARSITY = float(EPOCHS)
 SHRINKAGE = 0.1
 
+# What share of documents is taken to be toxic before any label is seen.
+PRIOR = 0.1
+
 
 @dataclass
 class Weights:
@@ -44,13 +48,15 @@ class Weights:
         return table
 
 
-def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Weights:
-    """Fit the weights on about ``sample_documents`` whole texts of ``labelled`` (doc_id, text, toxic).
+def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Weights:
+    """Fit the weights on about ``sample_documents`` whole texts of ``documents`` that ``labels`` (doc_id, toxic) mark.
 
-    Rows without a label are not used.  Without any row, every score is one half.
+    The sample is drawn from the ids alone, so no other text leaves its place.  Rows without a
+    label are not used.  Without any row, every score is ``PRIOR``.
     """
-    labels = bounded_sample(labelled.where("toxic IS NOT NULL").select("doc_id", "toxic"), sample_documents)
-    sample = join_small(labelled.select("doc_id", "text"), settle(labels), "doc_id", "inner")
+    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    known = settle(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    sample = join_small(documents.select("doc_id", "text"), settle(bounded_sample(known, sample_documents)), "doc_id", "inner")
     features = sample.mapInArrow(w.by_slice(_training_rows), "doc_id long, toxic double, places array<int>")
     # The sample is bounded, so one task can go through it in one order.
     fitted = features.repartition(1).sortWithinPartitions(F.xxhash64("doc_id")).mapInArrow(_fit, "place int, value double").toArrow()
@@ -84,11 +90,16 @@ def _scorer(documents: DataFrame, weights: Weights) -> Callable[[pa.Array], np.n
         table = sent.value.table()
         row, place = _features(texts, table != 0)
         total = np.bincount(row, table[place], minlength=len(texts)) + sent.value.bias
-        return 1 / (1 + np.exp(-total))
+        return _chance(total)
 
     return score
 
 
+def _chance(evidence: np.ndarray) -> np.ndarray:
+    """The chance of being toxic, given the sum of a text's weights."""
+    return 1 / (1 + np.exp(-evidence) * (1 - PRIOR) / PRIOR)
+
+
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, as (row, place); only ``wanted`` places if given."""
     found = w.find_words(texts, w.ALPHANUMERIC, lower=True)
@@ -131,7 +142,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, places in rows:
             at = np.append(places, always)
             own = weight(at)
-            slope = 1 / (1 + np.exp(-own.sum())) - toxic
+            slope = _chance(own.sum()) - toxic
             pull[at] += slope - (np.sqrt(seen[at] + slope**2) - np.sqrt(seen[at])) / RATE * own
             seen[at] += slope**2
     value = weight(np.arange(always + 1))

@@ -136,12 +136,12 @@ def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES)
         at = to
 
 
-def by_slice(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
-    """A function for ``mapInArrow`` that applies ``work`` to each slice."""
+def by_slice(work: Callable[[pa.RecordBatch], pa.RecordBatch], most: int = SLICE_BYTES) -> Callable:
+    """A function for ``mapInArrow`` that applies ``work`` to each slice of ``most`` text bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=most):
                 yield work(part)
 
     return run

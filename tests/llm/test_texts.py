@@ -116,6 +116,10 @@ def test_languages_of_texts_not_trained_on(spark, none):
     assert [named[len(ODD) + i].lang_pred for i in (0, 1)] == ["aa", "bb"]
     assert {i for i, r in named.items() if r.lang_pred == "und"} == {0, 1, 2, len(ODD) - 1}
     assert all(0 <= r.score <= 1 for r in found)
+    alone = language.identified(frame(spark, ["ka"]), models).first()
+    among = frame(spark, ["", "ka", None, "12", "ti mo", "ka", ""]).coalesce(1)
+    same = language.identified(among, models).where("doc_id IN (1, 5)").collect()
+    assert {r.bits for r in same} == {alone.bits}
     empty = language.train(labelled.limit(0))
     assert {r.lang_pred for r in language.identified(labelled, empty).collect()} == {"und"}
     assert language.identified(none, models).count() == 0
@@ -125,11 +129,13 @@ def test_toxicity_of_texts_not_trained_on(spark, none):
     # Made-up insults stand for what the labels mark.
     toxic = [int(i % 5 == 0) for i in range(300)]
     labelled = frame(spark, [numbered(20, i * 7 % 90) + (" You ZORK!" if t else "") for i, t in enumerate(toxic)], toxic=toxic)
-    weights = toxicity.train(labelled)
+    weights = toxicity.train(labelled, labelled)
     documents = frame(spark, [*ODD, "hello zork there", "hello there"])
     scores = {r.doc_id: r.score for r in toxicity.scored(documents, weights).collect()}
     assert scores[len(ODD)] >= toxicity.THRESHOLD > scores[len(ODD) + 1]
     assert scores[0] == scores[1] and len(weights.places) < 200
     assert toxicity.without_toxic(documents, weights).count() == len(ODD) + 1
-    assert {r.score for r in toxicity.scored(documents, toxicity.train(labelled.limit(0))).collect()} == {0.5}
+    for few in (labelled.limit(0), labelled.where("doc_id IN (1, 5)")):
+        # A model that has seen hardly any label rejects nothing.
+        assert toxicity.without_toxic(labelled, toxicity.train(labelled, few)).count() == labelled.count()
     assert toxicity.scored(none, weights).count() == 0
