@@ -1,4 +1,4 @@
-"""The operators as jobs over a folder of tables: ``documents``, ``benchmark`` and ``labels``."""
+"""The operators as jobs over a folder of tables: ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.llm import bpe, contamination, language, lengths, licences, near_copies, quality, repeats, sharding, toxicity
+from agrilens.llm import (
+    bpe, centroids, contamination, filter_audit, language, lengths, licences, main_text, near_copies, quality, repeats, sharding, toxicity,
+)
 from agrilens.llm import words as w
 from agrilens.sources.tables import read_table
 
@@ -128,3 +130,19 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each context limit means for the corpus: documents that fit, tokens kept and tokens cut."""
     return lengths.length_histogram(bpe.counted(read_table(spark, tables_dir, "documents")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, forms and comments."""
+    pages = read_table(spark, tables_dir, "pages")
+    return main_text.extracted(pages, main_text.train(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, and how tight the clusters are."""
+    return centroids.clustered(read_table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each filter removes from each source at every step of every order of the filters."""
+    return filter_audit.audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
