@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 from agrilens.plans import ingest
 from agrilens.schemas import AUCTION_SCHEMA, REQUIRED_FIELDS, WARNING_SCHEMA
 from agrilens.sources import api, sinks
-from agrilens.sources.tables import new_work_dir, path_exists, read_table
+from agrilens.sources.runs import Runs, checked_load
+from agrilens.sources.tables import new_work_dir, read_table
 
 FIRST_CURSOR = "2025-01-01 00:00:00"
-_TIME = "yyyy-MM-dd HH:mm:ss"
+_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
 
 
 def grid_auction_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def add_grid_polls(spark: SparkSession, polls: DataFrame, work: str, grid_id: st
     items = F.from_json("body", grid)[grid_id]["row"]
     return _after_cursor(
         spark, polls, work, "auction", "market", items, AUCTION_SCHEMA,
-        lambda row: F.to_timestamp_ntz(row["SBIDTIME"], F.lit(_TIME)), {"SBIDTIME"},
+        lambda row: F.when(row["SBIDTIME"].rlike(_TIME), row["SBIDTIME"].try_cast("timestamp_ntz")), {"SBIDTIME"},
     )
 
 
@@ -59,37 +60,38 @@ def _after_cursor(spark: SparkSession, pages: DataFrame, work: str, table: str,
                   schema: T.StructType, time, as_time: Sequence[str]) -> DataFrame:
     """Take the polls (``source``, ``run_time``) in order and append what follows the source's cursor.
 
-    A poll with a body without items, or with an item that lacks a required field, fails as a
-    whole.  What a good poll adds moves the cursor to the poll's greatest time, so the cursor
-    before each poll is the greatest time of the good polls before it, or the stored one.
+    A poll fails as a whole if a body is not one JSON object with items, or if an item lacks a
+    required field or has an unreadable time there.  What a good poll adds moves the cursor to the poll's
+    greatest time, so the cursor before each poll is the greatest time of the good polls before it, or
+    the stored one.  Rows and cursors of a run are shown together, so a run that broke off can be repeated.
     """
-    raw, log = (posixpath.join(work, part, table) for part in ("raw", "cursors"))
+    runs = Runs(spark, posixpath.join(work, table))
+    items = F.when(api.is_one_object(F.col("body")), items)
     parsed = api.dedupe_pages(pages).select(source, "run_time", items.alias("items"))
-    lacking = F.exists("items", lambda row: F.greatest(*(row[f].isNull() for f in REQUIRED_FIELDS[table])))
+    missing = lambda row: F.greatest(*((time(row) if f in as_time else row[f]).isNull() for f in REQUIRED_FIELDS[table]))
     polls = parsed.groupBy(source, "run_time").agg(
-        F.bool_or(F.col("items").isNull() | lacking).alias("failed"),
+        F.bool_or(F.col("items").isNull() | F.exists("items", missing)).alias("failed"),
         F.max(F.array_max(F.transform("items", time))).alias("latest"),
     )
-    cursors = spark.createDataFrame([], T.StructType([T.StructField(source, T.StringType()), T.StructField("cursor", T.TimestampNTZType())]))
-    if path_exists(spark, log):
-        cursors = spark.read.schema(cursors.schema).parquet(log)
-    stored = cursors.groupBy(source).agg(F.max("cursor").alias("stored"))
+    stored = runs.read("cursors", f"{source} string, stored timestamp_ntz", last=True)
     earlier = Window.partitionBy(source).orderBy("run_time").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce("stored", F.lit(FIRST_CURSOR).cast("timestamp_ntz"))
     good = F.when(~F.coalesce("failed", F.lit(True)), F.col("latest"))
     polls = polls.join(stored, source, "left").withColumn("cursor", F.greatest(start, F.max(good).over(earlier)))
-    polls_path = new_work_dir(spark, f"{table}-polls")
-    polls.write.parquet(polls_path)
-    polls = spark.read.parquet(polls_path)
+    run = runs.start()
+    polls = runs.write(run, "polls", polls)
     ingest._report(spark, polls.where("failed").select(source, "run_time"), f"{table}-failed-polls", "failed polls")
 
-    rows = parsed.join(polls.where("NOT failed AND latest > cursor"), [source, "run_time"])
+    adding = polls.where("NOT failed AND latest > cursor")
+    rows = parsed.join(adding, [source, "run_time"])
     rows = rows.select("cursor", "run_time", F.explode("items").alias("item")).where(time(F.col("item")) > F.col("cursor"))
     typed = [time(F.col("item")).alias(f) if f in as_time else F.col(f"item.{f}") for f in schema.fieldNames()]
     landing = posixpath.join(new_work_dir(spark, f"{table}-landing"), table)
     landed = rows.select(*typed, F.date_format("run_time", "yyyyMMddHHmmss").alias("poll"))
     if sinks.jsonl_landing(landed, landing, ["poll"]):
-        sinks.load_append(sinks.read_landing(spark, landing, schema, ["poll"]).select(*schema.fieldNames()), raw)
-        latest = polls.where("NOT failed AND latest > cursor").groupBy(source).agg(F.max("latest").alias("cursor"))
-        sinks.load_append(latest, log)
-    return spark.read.schema(schema).parquet(raw) if path_exists(spark, raw) else spark.createDataFrame([], schema)
+        new = sinks.read_landing(spark, landing, schema, ["poll"]).select(*schema.fieldNames())
+        checked_load(runs, run, new, table, REQUIRED_FIELDS[table])
+        moved = stored.union(adding.select(source, "latest")).groupBy(source).agg(F.max("stored").alias("stored"))
+        runs.write(run, "cursors", moved)
+        runs.finish(run)
+    return runs.read(table, schema)

@@ -21,6 +21,7 @@ from agrilens.operators import alerts, flows, prices, staging, weather
 from agrilens.operators.incremental import newer_than_target, per_poll_high_water
 from agrilens.plans import ingest
 from agrilens.sources import sinks
+from agrilens.sources.runs import Runs
 from agrilens.sources.tables import new_work_dir, path_exists, read_table
 
 PRICE_ALERT_TOPIC = "price-alerts"
@@ -120,42 +121,42 @@ def price_alert_refresh(spark: SparkSession, tables_dir: str, work_dir: str | No
 
 
 def published_price_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish every current price-alert message through the outbox; return the outbox."""
+    """Publish every current price-alert message through the outbox; return what this run recorded there."""
     work = work_dir or new_work_dir(spark, "price-alert-publish")
     trades = staging.stage_trades(read_table(spark, tables_dir, "real_time"))
     messages = alerts.price_alert_messages(
         alerts.price_alerts(read_table(spark, tables_dir, "price_conditions"), trades)
     )
-    outbox = posixpath.join(work, "outbox")
-    if not sinks.message_publish(messages, PRICE_ALERT_TOPIC, outbox, batch_id=0):
+    outbox, batch = posixpath.join(work, "outbox"), uuid.uuid4().hex
+    if not sinks.message_publish(messages, PRICE_ALERT_TOPIC, outbox, batch):
         return spark.createDataFrame([], "topic string, value string")
-    return sinks.read_outbox(spark, outbox)
+    return sinks.read_outbox(spark, outbox, batch)
 
 
-def price_alerts_only_new(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Messages of this run that no earlier run sent; they are appended to the outbox.
+def price_alerts_only_new(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                          publisher: sinks.Publisher | None = None) -> DataFrame:
+    """Publish and return the alert messages that no earlier run on this ``work_dir`` has sent.
 
-    The earlier run saw the polls before the latest one; this run sees all.
+    The first run takes the polls before the latest one to have been published by a run of their own.
+    Every run adds what it has sent to a ledger, which nothing overwrites.  The ledger shows a run only once
+    its messages are sent, so a run that breaks off may send some again but never leaves any out.
     """
     work = work_dir or new_work_dir(spark, "price-alerts-only-new")
     polls = read_table(spark, tables_dir, "real_time")
     conditions = read_table(spark, tables_dir, "price_conditions")
-    latest = polls.select(F.max("poll_time")).scalar()
+    ledger = Runs(spark, posixpath.join(work, "sent"))
 
-    def messages(rows: DataFrame) -> DataFrame:
-        return alerts.price_alert_messages(alerts.price_alerts(conditions, staging.stage_trades(rows)))
+    def publish(rows: DataFrame) -> DataFrame:
+        messages = alerts.price_alert_messages(alerts.price_alerts(conditions, staging.stage_trades(rows)))
+        run = ledger.start()
+        new = ledger.write(run, "messages", alerts.new_messages(messages, ledger.read("messages", "value string")))
+        sinks.message_publish(new, PRICE_ALERT_TOPIC, posixpath.join(work, "outbox"), run, publisher)
+        ledger.finish(run)
+        return new
 
-    outbox = posixpath.join(work, "outbox")
-    earlier = messages(polls.where(F.col("poll_time") < latest))
-    if sinks.message_publish(earlier, PRICE_ALERT_TOPIC, outbox, batch_id=0):
-        sent = sinks.read_outbox(spark, outbox)
-    else:
-        sent = spark.createDataFrame([], "topic string, value string")
-    fresh_path = posixpath.join(work, "fresh")
-    alerts.new_messages(messages(polls), sent).write.mode("overwrite").parquet(fresh_path)
-    fresh = spark.read.parquet(fresh_path)
-    sinks.message_publish(fresh, PRICE_ALERT_TOPIC, outbox, batch_id=1)
-    return fresh
+    if not ledger.names():
+        publish(polls.where(F.col("poll_time") < polls.select(F.max("poll_time")).scalar()))
+    return publish(polls)
 
 
 # --- weather ---------------------------------------------------------------------------------
@@ -198,7 +199,7 @@ def warning_alert_refresh(spark: SparkSession, tables_dir: str, work_dir: str |
     labelled_path = posixpath.join(work, "warning_alerts")
     weather.warning_alerts(spark.read.parquet(staged_path), stations).write.mode("overwrite").parquet(labelled_path)
     messages = weather.warning_messages(spark.read.parquet(labelled_path))
-    outbox = posixpath.join(work, "outbox")
-    if not sinks.message_publish(messages, WARNING_TOPIC, outbox, batch_id=0):
+    outbox, batch = posixpath.join(work, "outbox"), uuid.uuid4().hex
+    if not sinks.message_publish(messages, WARNING_TOPIC, outbox, batch):
         return spark.createDataFrame([], "value string")
-    return sinks.read_outbox(spark, outbox).select("value")
+    return sinks.read_outbox(spark, outbox, batch).select("value")

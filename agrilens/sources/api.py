@@ -88,6 +88,13 @@ def paged_items_schema(item_schema: T.StructType) -> T.StructType:
     )
 
 
+def is_one_object(body: Column) -> Column:
+    """Whether a body is one JSON object and nothing else."""
+    # As the only element of an array, a body with anything after its object is not valid JSON.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
+
+
 def response_status(body: Column, accepted_codes=("0",)) -> Column:
     """'error', 'not_ready' or 'ready' for a response body.
 
@@ -96,15 +103,12 @@ def response_status(body: Column, accepted_codes=("0",)) -> Column:
     ``totalCount`` is 0 or absent; it may be a number or text.
     """
     head = F.from_json(body, _HEAD_SCHEMA)
-    # As the only element of an array, a body with anything after its object is not valid JSON.
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    is_object = F.json_object_keys(body).isNotNull() & alone
     header = head["response"]["header"]
     code = header["resultCode"]
     total = head["response"]["body"]["totalCount"].try_cast("long")
     accepted = F.lit(True) if accepted_codes is None else F.coalesce(code.isin(*accepted_codes), F.lit(False))
     return (
-        F.when(~F.coalesce(is_object, F.lit(False)) | header.isNull(), F.lit(ERROR))
+        F.when(~is_one_object(body) | header.isNull(), F.lit(ERROR))
         .when(~accepted, F.lit(ERROR))
         .when(F.coalesce(total, F.lit(0)) == 0, F.lit(NOT_READY))
         .otherwise(F.lit(READY))
@@ -262,6 +266,7 @@ def http_fetcher(base_url: str, api_key: str | None = None, key_param: str | Non
 
     def call(batches):
         import time
+        from http.client import HTTPException
 
         for pdf in batches:
             paths = pdf["path"] if "path" in pdf.columns else [None] * len(pdf)
@@ -273,7 +278,7 @@ def http_fetcher(base_url: str, api_key: str | None = None, key_param: str | Non
                     try:
                         body = get(url, timeout)
                         break
-                    except OSError:
+                    except (OSError, HTTPException):
                         if attempt < retries:
                             time.sleep(retry_wait)
                 bodies.append(body)

@@ -66,8 +66,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, otherwise_shuffle
     return df.hint("merge") if otherwise_shuffle else df
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path`` (local, HDFS or object store), and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether ``path`` exists on its file system."""
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
