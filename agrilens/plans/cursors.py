@@ -40,11 +40,15 @@ def add_grid_polls(spark: SparkSession, polls: DataFrame, work: str, grid_id: st
 
 
 def warning_cursor_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add the warnings issued after the cursor to the raw warning table, and return the table.
+    """Add the warnings issued after the cursor to the raw warning table, and return the table."""
+    return add_warning_polls(spark, read_table(spark, tables_dir, "warning_polls"), work_dir or new_work_dir(spark, "warning-cursor-ingest"))
+
+
+def add_warning_polls(spark: SparkSession, polls: DataFrame, work: str) -> DataFrame:
+    """Add what ``polls`` (pages with ``run_time`` and ``body``) hold after the cursor.
 
     The time of issue is the first one in a warning's title; warnings without one are left out.
     """
-    work = work_dir or new_work_dir(spark, "warning-cursor-ingest")
     body = F.from_json("body", api.paged_items_schema(WARNING_SCHEMA))["response"]["body"]
     items = F.when(body.isNotNull(), F.coalesce(body["items"]["item"], F.array().cast(T.ArrayType(WARNING_SCHEMA))))
 
@@ -52,8 +56,7 @@ def warning_cursor_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
         text = F.regexp_extract(row["title"], r"(\d{4}\.\d{2}\.\d{2}\.\d{2}:\d{2})", 1)
         return F.try_to_timestamp(text, F.lit("yyyy.MM.dd.HH:mm")).cast("timestamp_ntz")
 
-    polls = read_table(spark, tables_dir, "warning_polls").withColumn("feed", F.lit("wrn"))
-    return _after_cursor(spark, polls, work, "wrn", "feed", items, WARNING_SCHEMA, issued, set())
+    return _after_cursor(spark, polls.withColumn("feed", F.lit("wrn")), work, "wrn", "feed", items, WARNING_SCHEMA, issued, set())
 
 
 def _after_cursor(spark: SparkSession, pages: DataFrame, work: str, table: str, source: str, items: Column,

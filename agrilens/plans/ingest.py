@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import posixpath
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from agrilens.schemas import (
     WARNING_SCHEMA,
 )
 from agrilens.sources import api, feeds, files, sinks
+from agrilens.sources.runs import Runs, checked_load
 from agrilens.sources.tables import new_work_dir, read_table
 
 log = logging.getLogger(__name__)
@@ -147,38 +148,55 @@ def replayed_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- feed ingestion ------------------------------------------------------------------
 
-def land_and_append_sales(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
+MARKET_DAY = "whsl_mrkt_cd string, trd_clcln_ymd string"
+
+
+def sales_runs(spark: SparkSession, work: str) -> Runs:
+    """The runs that make up the raw settlement table below ``work``."""
+    return Runs(spark, posixpath.join(work, "raw", "kat_sale"))
+
+
+def land_and_append_sales(spark: SparkSession, rows: DataFrame, work: str, required: Sequence[str] = ()) -> DataFrame:
     """Land settlement rows as JSON Lines per date and market, then append them to the raw table.
 
-    Every run lands in a folder of its own, so a later run appends only its own rows.
-    Returns the raw table (under ``work``).
+    Every run lands in a folder of its own, so a later run appends only its own rows, and remembers
+    the market-days that it brought.  A null in a ``required`` field stops the load: the table stays as it
+    was and the rows go to quarantine.  Returns the raw table.
     """
-    landing = posixpath.join(work, "landing", "sale", uuid.uuid4().hex)
+    runs = sales_runs(spark, work)
+    run = runs.start()
+    landing = posixpath.join(work, "landing", "sale", run)
     keyed = rows.select(
         *SALE_COLUMNS,
         F.regexp_replace("trd_clcln_ymd", "-", "").alias("land_date"),
         F.col("whsl_mrkt_cd").alias("market"),
     )
-    raw = posixpath.join(work, "raw", "kat_sale")
     if sinks.jsonl_landing(keyed, landing, ["land_date", "market"]):
         landed = sinks.read_landing(spark, landing, SALE_SCHEMA, ["land_date", "market"])
-    else:
-        landed = spark.createDataFrame([], SALE_SCHEMA)
-    sinks.load_append(landed.select(*SALE_COLUMNS), raw)
-    return spark.read.schema(SALE_SCHEMA).parquet(raw)
+        stored = checked_load(runs, run, landed.select(*SALE_COLUMNS), "kat_sale", required)
+        runs.write(run, "market_days", stored.select("whsl_mrkt_cd", "trd_clcln_ymd").distinct())
+        runs.finish(run)
+    return runs.read("kat_sale", SALE_SCHEMA)
 
 
-def ingest_sale_pages(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame:
+def not_yet_loaded(spark: SparkSession, requests: DataFrame, work: str) -> DataFrame:
+    """The settlement requests whose market-day no run below ``work`` has brought."""
+    known = sales_runs(spark, work).read("market_days", MARKET_DAY).toDF("req_market", "req_date")
+    return requests.join(known, ["req_market", "req_date"], "left_anti").select(*requests.columns)
+
+
+def ingest_sale_pages(spark: SparkSession, pages: DataFrame, work: str, required: Sequence[str] = ()) -> DataFrame:
     """Fetched settlement pages -> status check -> landing -> raw append; rejected requests reported."""
     rows, rejected = api.api_envelope_flatten(pages, SALE_SCHEMA)
     _report(spark, rejected, "sale-rejected-requests", "rejected requests")
-    return land_and_append_sales(spark, rows.select(*SALE_COLUMNS), work)
+    return land_and_append_sales(spark, rows.select(*SALE_COLUMNS), work, required)
 
 
 def daily_sales_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fetched settlement pages -> status check -> JSON Lines per date and market -> raw append.
 
-    The stored ``api_pages`` rows of the sale feed are the fetched responses.
+    The stored ``api_pages`` rows of the sale feed are the fetched responses.  They are taken as they were
+    sent; loads from the live service also stop at missing required fields.
     Returns the rows appended to the raw settlement table.
     """
     work = work_dir or new_work_dir(spark, "daily-sales-ingest")
@@ -186,7 +204,7 @@ def daily_sales_ingest(spark: SparkSession, tables_dir: str, work_dir: str | Non
 
 
 def sales_backfill(spark: SparkSession, markets: DataFrame, start: dt.date, end: dt.date,
-                   fetch_rows, work_dir: str | None = None) -> DataFrame:
+                   fetch_rows, work_dir: str | None = None, required: Sequence[str] = ()) -> DataFrame:
     """Run the daily settlement load for every run date in ``[start, end]``.
 
     Each run date fetches the previous day for every market: the requests
@@ -194,11 +212,45 @@ def sales_backfill(spark: SparkSession, markets: DataFrame, start: dt.date, end:
     and ``fetch_rows`` turns request rows (``req_market``, ``req_date``,
     ``params``) into settlement rows (``live_sale_rows`` calls the service).
     Everything is landed per date and market and appended to the raw table,
-    which is returned.
+    which is returned.  Market-days that an earlier run brought are not fetched again.
     """
     work = work_dir or new_work_dir(spark, "sales-backfill")
-    rows = fetch_rows(feeds.sale_backfill_requests(markets, start, end))
-    return land_and_append_sales(spark, rows.select(*SALE_COLUMNS), work)
+    rows = fetch_rows(not_yet_loaded(spark, feeds.sale_backfill_requests(markets, start, end), work))
+    return land_and_append_sales(spark, rows.select(*SALE_COLUMNS), work, required)
+
+
+def sales_gap_fill(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fetch again the market-days whose recorded fetch failed or came too early; return the rows this run added.
+
+    The stored settlements answer the requests, as the service would now.
+    """
+    sales = read_table(spark, tables_dir, "kat_sale")
+
+    def fetch_rows(requests: DataFrame) -> DataFrame:
+        days = requests.select(F.col("req_market").alias("whsl_mrkt_cd"), F.col("req_date").alias("trd_clcln_ymd"))
+        return sales.join(days, ["whsl_mrkt_cd", "trd_clcln_ymd"], "left_semi")
+
+    return fill_gaps(spark, _pages(spark, tables_dir, "sale"), fetch_rows, work_dir or new_work_dir(spark, "sales-gap-fill"))
+
+
+def fill_gaps(spark: SparkSession, pages: DataFrame, fetch_rows, work: str) -> DataFrame:
+    """Ask ``fetch_rows`` once for each market-day without a complete request in ``pages``, and append what comes.
+
+    Market-days that got rows are remembered, so the next run on ``work`` asks only for those still
+    open, which are reported.  Returns the rows that this run added.
+    """
+    day = ["req_market", "req_date"]
+    asked = pages.where("req_market IS NOT NULL AND req_date IS NOT NULL")
+    complete = api.complete_requests(asked, ["request_id", *day]).select(*day)
+    open_days = not_yet_loaded(spark, asked.select(*day).distinct().join(complete, day, "left_anti"), work)
+    path = _report(spark, open_days, "sales-gaps", "market-days to fetch again")
+    gaps = spark.read.schema(open_days.schema).parquet(path)
+    requests = feeds.sale_day_requests(gaps)
+    runs = sales_runs(spark, work)
+    before = runs.names()
+    land_and_append_sales(spark, fetch_rows(requests).select(*SALE_COLUMNS), work)
+    _report(spark, not_yet_loaded(spark, gaps, work), "sales-gaps-open", "market-days without rows")
+    return runs.read("kat_sale", SALE_SCHEMA, last=True) if runs.names() != before else spark.createDataFrame([], SALE_SCHEMA)
 
 
 def realtime_trade_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

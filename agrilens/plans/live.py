@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,31 +19,56 @@ from agrilens.operators import quality
 from agrilens.plans import cursors, ingest
 from agrilens.schemas import FORECAST_SCHEMA, REQUIRED_FIELDS, TRADE_SCHEMA, TRADE_POLL_SCHEMA, WARNING_SCHEMA
 from agrilens.sources import api, feeds, files, sinks
+from agrilens.sources.runs import Runs, checked_load
 from agrilens.sources.tables import new_work_dir, path_exists
 
 
 def ingest_sales_day(spark: SparkSession, fetch: api.Fetch, markets: DataFrame, run_date: dt.date,
-                     work_dir: str | None = None) -> DataFrame:
-    """Fetch the day before ``run_date`` for every market and append it to the raw table."""
-    work = work_dir or new_work_dir(spark, "sales-day")
-    pages = feeds.fetch_feed(feeds.SALES, feeds.sale_requests(markets, run_date), fetch)
-    return ingest.ingest_sale_pages(spark, pages, work)
+                     work_dir: str | None = None, required: Sequence[str] = REQUIRED_FIELDS["kat_sale"]) -> DataFrame:
+    """Fetch the day before ``run_date`` for every market and append it to the raw table.
+
+    A run that is repeated on ``work_dir`` asks only for what is still missing.
+    """
+    return backfill_sales(spark, fetch, markets, run_date, run_date, work_dir, required)
+
+
+def backfill_sales(spark: SparkSession, fetch: api.Fetch, markets: DataFrame, first: dt.date, last: dt.date,
+                   work_dir: str | None = None, required: Sequence[str] = REQUIRED_FIELDS["kat_sale"]) -> DataFrame:
+    """Fetch the day before every run date from ``first`` to ``last`` for every market, and append them.
+
+    Pages that were received are kept: after a failed call the next run makes that call alone.  A null in a
+    ``required`` field stops the load and leaves the table as it was.
+    """
+    work = work_dir or new_work_dir(spark, "sales-days")
+    kept = api.stored_fetcher(fetch, Runs(spark, posixpath.join(work, "pages", "sale")), feeds.SALES.accepted_codes)
+    return ingest.sales_backfill(spark, markets, first, last, ingest.live_sale_rows(kept), work, required)
 
 
 def ingest_warnings(spark: SparkSession, fetch: api.Fetch, work_dir: str | None = None) -> DataFrame:
     """Fetch the warning list, land it, and replace the raw warning table with it.
 
-    A fetch that is not ready leaves the table as it is; one with a failed page stops the run.
+    A fetch that is not ready leaves the table as it is; a failed page, or a null in a required field,
+    stops the run and does so too.
     """
     work = work_dir or new_work_dir(spark, "warnings")
     pages = feeds.fetch_feed(feeds.WARNINGS, feeds.single_request(spark, feeds.WARNINGS), fetch)
     rows, rejected = api.api_envelope_flatten(pages, WARNING_SCHEMA, feeds.WARNINGS.accepted_codes)
     ingest.stop_if_rejected(rejected, "warnings")
+    runs = Runs(spark, posixpath.join(work, "raw", "wrn"))
+    run = runs.start()
     landing = posixpath.join(work, "landing", "wrn")
-    raw = posixpath.join(work, "raw", "wrn")
-    if sinks.jsonl_landing(rows.select(*WARNING_SCHEMA.fieldNames(), F.lit("1").alias("fetch")), landing, ["fetch"]):
-        sinks.load_replace(sinks.read_landing(spark, landing, WARNING_SCHEMA, ["fetch"]).drop("fetch"), raw)
-    return spark.read.schema(WARNING_SCHEMA).parquet(raw) if _has(spark, raw) else spark.createDataFrame([], WARNING_SCHEMA)
+    if sinks.jsonl_landing(rows.select(*WARNING_SCHEMA.fieldNames(), F.lit(run).alias("fetch")), landing, ["fetch"]):
+        landed = sinks.read_landing(spark, landing, WARNING_SCHEMA, ["fetch"]).where(F.col("fetch") == run).drop("fetch")
+        checked_load(runs, run, landed, "wrn", REQUIRED_FIELDS["wrn"])
+        runs.finish(run)
+    return runs.read("wrn", WARNING_SCHEMA, last=True)
+
+
+def add_warnings(spark: SparkSession, fetch: api.Fetch, work_dir: str | None = None) -> DataFrame:
+    """Fetch the warning list and add the warnings issued after the stored cursor to the raw table."""
+    pages = feeds.fetch_feed(feeds.WARNINGS, feeds.single_request(spark, feeds.WARNINGS), fetch)
+    polls = pages.drop("feed").withColumn("run_time", F.lit(dt.datetime.now()))
+    return cursors.add_warning_polls(spark, polls, work_dir or new_work_dir(spark, "new-warnings"))
 
 
 def ingest_forecasts(spark: SparkSession, fetch: api.Fetch, cells: DataFrame, run_date: dt.date,

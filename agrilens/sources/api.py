@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agrilens.schemas import SALE_SCHEMA
+from agrilens.sources.runs import Runs
 
 Fetch = Callable[[DataFrame], DataFrame]
 
@@ -227,6 +228,44 @@ def recorded_fetcher(recorded: DataFrame) -> Fetch:
     return fetch
 
 
+def stored_fetcher(fetch: Fetch, store: Runs, accepted_codes=("0",), parallel_calls: int = 32) -> Fetch:
+    """A fetcher that asks ``fetch`` only for pages that no earlier run on ``store`` got.
+
+    A page is known by its path and parameters, so use a store for requests that name their day, not
+    for those that ask for whatever is new.  Pages that are errors, or not ready yet, are
+    returned but asked for again by the next run.
+    """
+    def fetch_missing(requests: DataFrame) -> DataFrame:
+        path = F.col("path") if "path" in requests.columns else F.lit(None).cast("string")
+        page = F.sha2(F.to_json(F.struct(path.alias("path"), F.array_sort(F.map_entries("params")).alias("params"))), 256)
+        asked = requests.withColumn("page_key", page)
+        kept = store.read("pages", "page_key string, body string, status string").where(F.col("status") == READY)
+        missing = asked.join(kept.select("page_key"), "page_key", "left_anti").dropDuplicates(["page_key"])
+        run = store.start()
+        fetched = fetch(missing.repartition(parallel_calls)).select("page_key", "body")
+        new = store.write(run, "pages", api_response_status(fetched, accepted_codes))
+        store.finish(run)
+        return asked.join(kept.union(new).select("page_key", "body"), "page_key").select(*requests.columns, "body")
+
+    return fetch_missing
+
+
+def complete_requests(pages: DataFrame, request_cols: Sequence[str], accepted_codes=("0",)) -> DataFrame:
+    """The requests of which every stored page is ready and no page that the first one calls for is missing."""
+    head = F.from_json("body", _HEAD_SCHEMA)["response"]["body"]
+    rows, size = head["totalCount"].try_cast("long"), head["numOfRows"].try_cast("long")
+    wanted = F.greatest(F.lit(1), F.when(size > 0, F.ceil(rows / size)))
+    narrow = dedupe_pages(pages).select(
+        *request_cols, "page_no", F.when(F.col("page_no") == 1, wanted).alias("wanted"),
+        (response_status(F.col("body"), accepted_codes) == READY).alias("ready"),
+    )
+    found = narrow.groupBy(*request_cols).agg(
+        F.every("ready").alias("ready"), F.max("wanted").alias("wanted"), F.collect_set("page_no").alias("stored")
+    )
+    missing = F.size(F.array_except(F.sequence(F.lit(1).cast("long"), F.col("wanted").cast("long")), "stored"))
+    return found.where(F.col("ready") & (missing == 0)).select(*request_cols)
+
+
 def urllib_get(url: str, timeout: float) -> str:
     """GET ``url`` and return the body as text (raises ``OSError`` on failure)."""
     import urllib.request

@@ -86,6 +86,12 @@ def sale_backfill_requests(markets: DataFrame, start: dt.date | str, end: dt.dat
                         F.col("whsl_mrkt_cd"), day)
 
 
+def sale_day_requests(days: DataFrame) -> DataFrame:
+    """One settlement request for each market-day (``req_market``, ``req_date``)."""
+    return requests_for(SALES, days, {SALE_DAY: F.col("req_date"), SALE_MARKET: F.col("req_market")},
+                        F.col("req_market"), F.col("req_date"))
+
+
 def forecast_requests(cells: DataFrame, run_date: dt.date | str) -> DataFrame:
     """Forecast requests of ``run_date``, one per grid cell (``nx``, ``ny``)."""
     day = F.date_format(_date(run_date), "yyyyMMdd")

@@ -1,7 +1,11 @@
 """Live ingestion runs, end to end, against made-up in-memory services (no network)."""
 
 import datetime as dt
+from http.client import IncompleteRead
 
+import pytest
+
+from agrilens.operators.quality import RequiredFieldError
 from agrilens.plans import live
 from agrilens.sources import api
 
@@ -19,7 +23,7 @@ def sale_service():
         if market == "3":
             return js.dumps({"response": {"header": {"resultCode": "99", "resultMsg": "error"}}})
         total = 3 if market == "1" else 0
-        items = [{"avgprc": str(100 * i), "whsl_mrkt_cd": market, "trd_clcln_ymd": day, "pkg_cd": "11",
+        items = [{"avgprc": str(100 * i), "whsl_mrkt_cd": market, "trd_clcln_ymd": day, "pkg_cd": "11", "hgprc": "900",
                   "plor_nm": "경북 청송군"} for i in range((page_no - 1) * size + 1, min(page_no * size, total) + 1)]
         body = {"totalCount": total, "pageNo": page_no, "numOfRows": size, "items": {"item": items}}
         return js.dumps({"response": {"header": {"resultCode": "0", "resultMsg": "OK"}, "body": body}},
@@ -105,3 +109,62 @@ def test_auctions_are_read_to_the_last_row_and_follow_the_cursor(spark, work):
         raw = live.ingest_auctions(spark, fetch, houses, dt.date(2025, 2, 17), work)
         assert raw.groupBy("WHSALCD").count().collect() == [("1", 2500)]
         assert raw.select("COST").distinct().count() == 2500
+
+
+def settlements(calls, broken, missing=()):
+    """A made-up settlement service with one line for each market-day; it notes every call in ``calls``, a folder."""
+    def get(url, timeout):
+        import json as js
+        import os
+        import urllib.parse as up
+        import uuid
+
+        q = dict(up.parse_qsl(up.urlsplit(url).query))
+        market, day = q["cond[whsl_mrkt_cd::EQ]"], q["cond[trd_clcln_ymd::EQ]"]
+        open(os.path.join(calls, f"{market} {day} {uuid.uuid4()}"), "w").close()
+        if market in broken:
+            raise IncompleteRead(b"")
+        line = {"avgprc": "5", "hgprc": None if market in missing else "9", "pkg_cd": "1", "whsl_mrkt_cd": market, "trd_clcln_ymd": day}
+        body = {"totalCount": 1, "pageNo": 1, "numOfRows": 10, "items": {"item": [line]}}
+        return js.dumps({"response": {"header": {"resultCode": "0"}, "body": body}})
+
+    return api.http_fetcher("https://example.invalid", retries=0, get=get)
+
+
+def test_the_run_after_a_failed_call_makes_that_call_alone(spark, work, tmp_path):
+    markets = spark.createDataFrame([(str(i),) for i in range(20)], "whsl_mrkt_cd string")
+    days = dt.date(2025, 1, 2), dt.date(2025, 1, 4)
+    for n, (broken, calls, lines) in enumerate([("7", 60, 57), ("", 3, 60), ("", 0, 60)]):
+        noted = tmp_path / f"calls-{n}"
+        noted.mkdir()
+        found = live.backfill_sales(spark, settlements(str(noted), {broken}), markets, *days, work + "/w")
+        assert found.count() == found.distinct().count() == lines
+        assert len(list(noted.iterdir())) == calls
+
+
+def test_a_load_without_required_fields_leaves_the_table_as_it_was(spark, work, tmp_path):
+    markets = spark.createDataFrame([("1",), ("2",)], "whsl_mrkt_cd string")
+    day = lambda n, missing: live.ingest_sales_day(spark, settlements(str(tmp_path), set(), missing), markets, dt.date(2025, 1, n), work + "/w")
+    assert day(2, ()).count() == 2
+    with pytest.raises(RequiredFieldError, match="kat_sale.*hgprc=1"):
+        day(3, {"2"})
+    assert day(2, ()).count() == 2
+
+
+def test_new_warnings_follow_the_cursor_and_bad_ones_stop_the_load(spark, work):
+    def service(*items):
+        def get(url, timeout):
+            import json as js
+
+            rows = [{"stnId": s, "title": f"2025.01.0{d}.09:00 made up", "tmFc": "202501010900", "tmSeq": "1"} for s, d in items]
+            body = {"totalCount": len(rows), "pageNo": 1, "numOfRows": 100, "items": {"item": rows}}
+            return js.dumps({"response": {"header": {"resultCode": "00"}, "body": body}})
+
+        return api.http_fetcher("https://example.invalid", retries=0, get=get)
+
+    assert live.add_warnings(spark, service(("1", 2)), work + "/new").count() == 1
+    assert live.add_warnings(spark, service(("1", 2), ("1", 3)), work + "/new").count() == 2
+    assert live.ingest_warnings(spark, service(("1", 2), ("2", 2)), work + "/all").count() == 2
+    with pytest.raises(RequiredFieldError, match="wrn.*stnId=1"):
+        live.ingest_warnings(spark, service((None, 2)), work + "/all")
+    assert live.ingest_warnings(spark, service(("1", 3)), work + "/all").count() == 1
