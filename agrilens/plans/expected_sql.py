@@ -7,6 +7,8 @@ suite.  Each constant is named for the result it computes.
 
 from __future__ import annotations
 
+from agrilens.schemas import SALE_SCHEMA
+
 # A plain decimal number (same rule as agrilens.functions.exprs.NUMBER_PATTERN).
 _NUMBER_RE = r"^[ \t\n\x{0B}\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x{0B}\f\r]*$"
 
@@ -335,6 +337,27 @@ g AS (
 SELECT DISTINCT request_id, feed, req_market, req_date, CAST(page_no AS BIGINT) AS page_no FROM g
 """
 
+SALES_GAP_FILL = f"""
+WITH p AS (
+  SELECT request_id, req_market, req_date, page_no, body, {_STATUS} AS status FROM api_pages
+  WHERE feed = 'sale' AND req_market IS NOT NULL AND req_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id, page_no ORDER BY response_id) = 1),
+n AS (
+  SELECT request_id,
+         TRY_CAST(json_extract(CASE WHEN json_valid(body) THEN body END, '$.response.body.totalCount') AS BIGINT) AS total,
+         TRY_CAST(json_extract(CASE WHEN json_valid(body) THEN body END, '$.response.body.numOfRows') AS BIGINT) AS size
+  FROM p WHERE page_no = 1),
+c AS (
+  SELECT req_market, req_date FROM p JOIN n USING (request_id)
+  GROUP BY request_id, req_market, req_date, total, size
+  HAVING bool_and(status = 'ready')
+     AND count(CASE WHEN page_no = 1 OR (page_no > 1 AND size > 0 AND (page_no - 1) * size < total) THEN 1 END)
+         = greatest(1, coalesce(CASE WHEN size > 0 THEN ceil(total / size) END, 1))),
+g AS (SELECT req_market, req_date FROM p EXCEPT SELECT req_market, req_date FROM c)
+SELECT {", ".join(SALE_SCHEMA.fieldNames())}
+FROM kat_sale SEMI JOIN g ON trd_clcln_ymd = req_date AND whsl_mrkt_cd = req_market
+"""
+
 _SALE_ITEM = "[{" + ", ".join(
     f'"{c}": "VARCHAR"'
     for c in (

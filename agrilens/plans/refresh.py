@@ -85,6 +85,27 @@ def sales_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     return staged
 
 
+def price_trend_update(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the stored price sums up to date and return the daily variety trend from them.
+
+    Only settlement dates whose number of raw lines has changed since the last run on ``work_dir`` are
+    aggregated again, so a new day costs that day, and a date that a rerun appended to is redone.
+    Every other trend (by grade, month or year) can be had from the same sums.
+    """
+    path = posixpath.join(work_dir or new_work_dir(spark, "price-trend-update"), "price_parts")
+    staged = staging.stage_sales(read_table(spark, tables_dir, "kat_sale"))
+    schema = prices.price_parts(staged).schema
+    known = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    before = known.groupBy(F.col("date_time").alias("day")).agg(F.sum("lines").alias("before"))
+    now = staged.groupBy("date_time").agg(F.count("*").alias("now"))
+    changed = now.join(before, F.col("date_time").eqNullSafe(F.col("day")), "left").where("before IS NULL OR before != now")
+    days = changed.select(F.col("date_time").alias("day")).checkpoint()
+    new = prices.price_parts(staged.join(days, F.col("date_time").eqNullSafe(F.col("day")), "left_semi"))
+    sinks.partitioned_write(new, path, "date_time")
+    trend = prices.trend_from_parts(sinks.read_partitioned(spark, path, schema))
+    return trend.select(F.col("period").alias("date_time"), "avg_ppk", "variety", "item")
+
+
 # --- trades and price alerts ------------------------------------------------------------
 
 def staged_trades_from_polls(polls: DataFrame, stored: DataFrame | None = None) -> DataFrame:

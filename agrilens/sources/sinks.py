@@ -67,6 +67,11 @@ def _json_times(io):
     return io.option("timestampFormat", TIMESTAMP_FORMAT).option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
 
 
+def json_reader(spark: SparkSession, schema: T.StructType):
+    """A reader of landed JSON Lines that fails on a line it can't read."""
+    return _json_times(spark.read.schema(schema).option("mode", "FAILFAST"))
+
+
 def read_landing(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Read a landing written by ``jsonl_landing``; folder values come back as text.
 
@@ -75,7 +80,7 @@ def read_landing(spark: SparkSession, root: str, schema: T.StructType, keys: Seq
     full = T.StructType(schema.fields + [T.StructField(k, T.StringType()) for k in keys])
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
-    return _json_times(spark.read.schema(full).option("mode", "FAILFAST")).json(root)
+    return json_reader(spark, full).json(root)
 
 
 def upsert_partitions(spark: SparkSession, df_batch: DataFrame, path: str, keys: Sequence[str],

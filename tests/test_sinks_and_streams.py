@@ -186,7 +186,7 @@ def test_price_alert_stream_over_many_batches_equals_batch(spark, work):
     landing, target, box, ckpt = (posixpath.join(work, n) for n in ("landing", "staged", "box", "ckpt"))
     for (pt,) in sorted(polls.select("poll_time").distinct().collect()):
         trade_streams.land_polls(polls.where(F.col("poll_time") == pt), landing)
-    q = trade_streams.stream_price_alerts(spark, landing, cond_path, target, box, ckpt, max_files=1)
+    q = trade_streams.stream_price_alerts(spark, landing, cond_path, target, box, ckpt, max_polls=1)
     q.awaitTermination(600)
     assert spark.read.parquet(box).select("batch_id").distinct().count() == 5
     expected = alerts.price_alert_messages(alerts.price_alerts(conditions, refresh.staged_trades_from_polls(polls)))
@@ -219,7 +219,7 @@ def test_trade_stream_when_first_poll_has_no_times(spark, work):
     landing, target, ckpt = (posixpath.join(work, n) for n in ("landing", "staged", "ckpt"))
     for (pt,) in sorted(blank.select("poll_time").distinct().collect()):
         trade_streams.land_polls(blank.where(F.col("poll_time") == pt), landing)
-    trade_streams.stream_trade_staging(spark, landing, target, ckpt, max_files=1).awaitTermination(600)
+    trade_streams.stream_trade_staging(spark, landing, target, ckpt, max_polls=1).awaitTermination(600)
     assert bag(trade_streams.read_staged(spark, target).collect()) == bag(expected.collect())
 
 
