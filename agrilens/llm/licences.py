@@ -8,6 +8,9 @@ it lies and how many errors it has.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 import ahocorasick
 import pyarrow as pa
 import regex
@@ -82,25 +85,27 @@ def _scan(part: pa.RecordBatch) -> pa.RecordBatch:
     for text in part["text"].to_pylist():
         words = (text or "").encode().translate(w.TO_ALPHANUMERIC).split()
         joined = b" ".join(words).decode()
+        exact, close = _exact(joined), _close(joined)
+        starts = list(accumulate((len(word) + 1 for word in joined.split(" ")), initial=0)) if exact or close else []
         counts.append(len(words))
-        phrases.append(_exact(joined))
-        notices.append(_close(joined))
+        phrases.append([_span(starts, *place) for place in exact])
+        notices.append([_span(starts, *place) for place in close])
     columns = [pa.array(counts, pa.int64()), pa.array(phrases, _KIND), pa.array(notices, _KIND)]
     return pa.record_batch([part["doc_id"], *columns], ["doc_id", "n_words", "phrases", "notices"])
 
 
-def _exact(joined: str) -> list[dict]:
+def _exact(joined: str) -> list[tuple[str, int, int, int]]:
     found = []
     padded = f" {joined} "
     for phrase, label in PHRASES.items():
         at = padded.find(f" {phrase} ")
         while at >= 0:
-            found.append(_span(label, padded, at + 1, at + 1 + len(phrase), 0))
+            found.append((label, at, at + len(phrase), 0))
             at = padded.find(f" {phrase} ", at + 1)
     return found
 
 
-def _close(joined: str) -> list[dict]:
+def _close(joined: str) -> list[tuple[str, int, int, int]]:
     reach: dict[str, int] = {}
     found = []
     for end, (length, where) in _SEEDS.iter(joined):
@@ -110,11 +115,14 @@ def _close(joined: str) -> list[dict]:
             match = _PATTERNS[notice].search(joined, low, end + 1 - length - start + len(notice) + slack)
             if match and match.end() > match.start():
                 reach[notice] = match.end()
-                found.append(_span(NOTICES[notice], f" {joined}", match.start() + 1, match.end() + 1, sum(match.fuzzy_counts)))
+                start, end = match.start(), match.end()
+                while joined[start] == " ":
+                    start += 1
+                found.append((NOTICES[notice], start, end - (joined[end - 1] == " "), sum(match.fuzzy_counts)))
     return found
 
 
-def _span(label: str, padded: str, start: int, end: int, errors: int) -> dict:
-    """A place in text that has a space in front, by its first and last word."""
-    first = padded.count(" ", 0, start) - 1
-    return {"label": label, "first_word": first, "last_word": first + padded[start:end].strip().count(" "), "errors": errors}
+def _span(starts: list[int], label: str, start: int, end: int, errors: int) -> dict:
+    """A place in text by its first and last word, looked up among the places where words start."""
+    first, last = (bisect_right(starts, at) - 1 for at in (start, end - 1))
+    return {"label": label, "first_word": first, "last_word": last, "errors": errors}
