@@ -6,7 +6,8 @@ Parquet to ``--out`` (replacing it) or its first rows are printed.  Jobs that
 store tables keep them under ``--work``, where the next run goes on from them.
 
 The ``fetch-`` jobs read the data service at ``--service`` instead, with the key
-in the environment variable ``AGRILENS_SERVICE_KEY``.
+in the environment variable ``AGRILENS_SERVICE_KEY``.  ``export-`` jobs read the database at ``--database``,
+as the user in ``AGRILENS_DATABASE_USER`` with the password in ``AGRILENS_DATABASE_PASSWORD``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import inspect
 import os
 import sys
 
-from agrilens.plans import ingest, live, maintenance, refresh, reports, streams
+from agrilens.plans import audits, boards, cursors, ingest, live, maintenance, refresh, reports, streams
 from agrilens.sources import api
 
 JOBS = {
@@ -49,6 +50,18 @@ JOBS = {
     "forecast-ingest": ingest.forecast_ingest,
     "warning-ingest": ingest.warning_ingest,
     "price-condition-snapshot": ingest.price_condition_snapshot,
+    "sales-gap-fill": ingest.sales_gap_fill,
+    "grid-auction-ingest": cursors.grid_auction_ingest,
+    "warning-cursor-ingest": cursors.warning_cursor_ingest,
+    "live-price-board": boards.live_price_board,
+    "regional-forecast": boards.regional_forecast,
+    "sales-rerun-repair": boards.sales_rerun_repair,
+    "crop-suitability": boards.crop_suitability,
+    "late-trade-repair": audits.late_trade_repair,
+    "trade-settlement-check": audits.trade_settlement_check,
+    "dead-price-conditions": audits.dead_price_conditions,
+    "price-trend-update": refresh.price_trend_update,
+    "price-alerts-only-new": refresh.price_alerts_only_new,
     "sales-refresh": refresh.sales_refresh,
     "price-alert-refresh": refresh.price_alert_refresh,
     "forecast-refresh": refresh.forecast_refresh,
@@ -59,16 +72,23 @@ JOBS = {
 }
 
 # Jobs that ask the service once, and jobs that ask it for a day and each row of ``--requests``.
-FETCH_ALL = {"fetch-trades": live.ingest_trades, "fetch-warnings": live.ingest_warnings}
+FETCH_ALL = {
+    "fetch-trades": live.ingest_trades,
+    "fetch-warnings": live.ingest_warnings,
+    "fetch-new-warnings": live.add_warnings,
+}
 FETCH_EACH = {
     "fetch-sales": live.ingest_sales_day,
     "fetch-forecasts": live.ingest_forecasts,
     "fetch-auctions": live.ingest_auctions,
 }
+# Jobs that ask for every day from ``--first`` to ``--date``, and jobs that read a database.
+FETCH_DAYS = {"fetch-sales-backfill": live.backfill_sales}
+EXPORTS = {"export-conditions": live.snapshot_conditions}
 
 
 def main(argv=None) -> int:
-    jobs = JOBS | FETCH_ALL | FETCH_EACH
+    jobs = JOBS | FETCH_ALL | FETCH_EACH | FETCH_DAYS | EXPORTS
     parser = argparse.ArgumentParser(prog="agrilens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="job")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -77,6 +97,9 @@ def main(argv=None) -> int:
     parser.add_argument("--service", help="address of the data service, for fetch- jobs")
     parser.add_argument("--requests", help="CSV of the markets, grid cells or auction houses to ask for")
     parser.add_argument("--date", type=dt.date.fromisoformat, default=dt.date.today(), help="day to fetch for, by default today")
+    parser.add_argument("--first", type=dt.date.fromisoformat, help="first run date of a backfill, which ends with --date")
+    parser.add_argument("--database", help="JDBC address of the database, for export- jobs")
+    parser.add_argument("--source-table", default="notification_condition", help="table to export")
     parser.add_argument("--out", help="write the result as Parquet here (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
@@ -87,10 +110,14 @@ def main(argv=None) -> int:
         return 0
     if args.job in JOBS and not args.tables:
         parser.error("--tables is required")
-    if args.job not in JOBS and not args.service:
+    if args.job in EXPORTS and not args.database:
+        parser.error("--database is required")
+    if args.job not in JOBS | EXPORTS and not args.service:
         parser.error("--service is required")
-    if args.job in FETCH_EACH and not args.requests:
+    if args.job in FETCH_EACH | FETCH_DAYS and not args.requests:
         parser.error("--requests is required")
+    if args.job in FETCH_DAYS and not args.first:
+        parser.error("--first is required")
     job = jobs[args.job]
     if args.work and "work_dir" not in inspect.signature(job).parameters:
         parser.error(f"{args.job} keeps no tables, so it takes no --work")
@@ -102,10 +129,15 @@ def main(argv=None) -> int:
     spark = session.configure(SparkSession.builder.appName(f"agrilens {args.job}")).getOrCreate()
     if args.job in JOBS:
         inputs = [args.tables]
+    elif args.job in EXPORTS:
+        login = {"user": os.environ.get("AGRILENS_DATABASE_USER"), "password": os.environ.get("AGRILENS_DATABASE_PASSWORD")}
+        inputs = [args.database, args.source_table, {k: v for k, v in login.items() if v}]
     else:
         inputs = [api.http_fetcher(args.service, os.environ.get("AGRILENS_SERVICE_KEY"))]
     if args.job in FETCH_EACH:
         inputs += [spark.read.csv(args.requests, header=True), args.date]
+    if args.job in FETCH_DAYS:
+        inputs += [spark.read.csv(args.requests, header=True), args.first, args.date]
     result = job(spark, *inputs, **({"work_dir": args.work} if args.work else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

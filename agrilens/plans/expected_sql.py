@@ -505,3 +505,53 @@ th AS (
 SELECT st.* EXCLUDE (t) FROM st JOIN th ON st.base_date IS NOT DISTINCT FROM th.base_date
 WHERE earlier = 0 OR (first_max IS NOT NULL AND t > thr)
 """)
+
+LATE_TRADES = f"""
+WITH st AS ({_staged_trades(keep=", poll_time, auctn_seq")}),
+pm AS (SELECT poll_time, max(date_time) AS m FROM st GROUP BY poll_time),
+th AS (
+  SELECT poll_time, max(m) OVER (ORDER BY poll_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS thr FROM pm),
+f AS (
+  SELECT st.*, min(poll_time) OVER w AS first_poll,
+         bool_or(thr IS NULL OR coalesce(date_time > thr, false)) OVER w AS staged,
+         row_number() OVER (PARTITION BY auctn_seq ORDER BY poll_time DESC) AS back
+  FROM st JOIN th USING (poll_time) WINDOW w AS (PARTITION BY auctn_seq))
+SELECT auctn_seq, first_poll, * EXCLUDE (auctn_seq, first_poll, poll_time, staged, back) FROM f WHERE NOT staged AND back = 1
+"""
+
+TRADE_SETTLEMENT_CHECK = f"""
+WITH k AS (SELECT *, count(*) AS n FROM kat_sale GROUP BY ALL),
+t AS (
+  SELECT trd_clcln_ymd, whsl_mrkt_cd, list_reduce(list(n), lambda a, b: gcd(a, b)) AS times FROM k GROUP BY ALL),
+s AS (
+  SELECT TRY_CAST(try_strptime(trd_clcln_ymd, '%Y-%m-%d') AS DATE) AS day, whsl_mrkt_cd, gds_mclsf_cd AS item_id,
+         CAST(sum(n // times) AS BIGINT) AS settled_lines, CAST(sum({_num("totprc")} * (n // times)) AS BIGINT) AS settled_value
+  FROM k JOIN t USING (trd_clcln_ymd, whsl_mrkt_cd) GROUP BY ALL),
+r AS (SELECT * FROM real_time QUALIFY row_number() OVER (PARTITION BY auctn_seq ORDER BY poll_time DESC) = 1),
+l AS (
+  SELECT TRY_CAST(try_strptime(trd_clcln_ymd, '%Y%m%d') AS DATE) AS day, whsl_mrkt_cd, gds_mclsf_cd AS item_id,
+         count(*) AS live_trades, CAST(sum({_round(_num("scsbd_prc"))} * {_round(_num("qty"))}) AS BIGINT) AS live_value
+  FROM r GROUP BY ALL)
+SELECT coalesce(l.day, s.day) AS day, coalesce(l.whsl_mrkt_cd, s.whsl_mrkt_cd) AS whsl_mrkt_cd, coalesce(l.item_id, s.item_id) AS item_id,
+       coalesce(live_trades, 0) AS live_trades, coalesce(settled_lines, 0) AS settled_lines, live_value, settled_value,
+       settled_value - live_value AS difference
+FROM l FULL JOIN s ON l.day IS NOT DISTINCT FROM s.day AND l.whsl_mrkt_cd IS NOT DISTINCT FROM s.whsl_mrkt_cd
+  AND l.item_id IS NOT DISTINCT FROM s.item_id
+"""
+
+DEAD_PRICE_CONDITIONS = f"""
+WITH t AS (SELECT DISTINCT variety, whsl_mrkt_nm FROM ({STAGED_TRADES}) WHERE rt_price IS NOT NULL),
+m AS (SELECT coalesce(list(DISTINCT whsl_mrkt_nm), []) AS markets FROM t),
+v AS (SELECT variety, list(DISTINCT whsl_mrkt_nm) AS own FROM t WHERE variety IS NOT NULL GROUP BY variety),
+c AS (SELECT *, string_split(region, '|') AS names FROM price_conditions WHERE active),
+j AS (
+  SELECT notification_condition_id, member_id,
+         CASE WHEN coalesce(price_direction NOT IN ('U', 'D'), true) THEN 'direction'
+              WHEN target_price IS NULL THEN 'target'
+              WHEN own IS NULL THEN 'variety'
+              WHEN NOT coalesce(list_has_any(markets, names), false) THEN 'market'
+              WHEN NOT list_has_any(own, names) THEN 'pair' END AS reason,
+         list_filter(names, lambda x, i: NOT list_contains(markets, x) AND list_position(names, x) = i) AS unknown_markets
+  FROM c CROSS JOIN m LEFT JOIN v USING (variety))
+SELECT * FROM j WHERE reason IS NOT NULL
+"""

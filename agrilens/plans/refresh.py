@@ -27,6 +27,9 @@ from agrilens.sources.tables import new_work_dir, path_exists, read_table
 PRICE_ALERT_TOPIC = "price-alerts"
 WARNING_TOPIC = "weather-warnings"
 
+# Where below a work folder the trades are that polling lost and a repair found again.
+LATE_TRADES = "late_trades"
+
 
 # --- sales -----------------------------------------------------------------------
 
@@ -121,7 +124,8 @@ def staged_trades_from_polls(polls: DataFrame, stored: DataFrame | None = None)
 def price_alert_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage new trades, snapshot the conditions, publish one message per alert over all staged trades.
 
-    A later run on the same ``work_dir`` adds only trades newer than those staged
+    A later run on the same ``work_dir`` adds only trades newer than those staged, takes in those that a
+    repair has added (see ``audits.late_trade_repair``),
     and records its messages as a batch of its own.  Returns the messages of this run.
     """
     work = work_dir or new_work_dir(spark, "price-alert-refresh")
@@ -131,7 +135,9 @@ def price_alert_refresh(spark: SparkSession, tables_dir: str, work_dir: str | No
     stored = spark.read.schema(schema).parquet(trades_path) if path_exists(spark, trades_path) else None
     new = staged_trades_from_polls(polls, stored).withColumn("bid_date", F.to_date("date_time"))
     sinks.append_by_date(new, trades_path, "bid_date")
-    trades = spark.read.schema(schema).parquet(trades_path)
+    trades = spark.read.schema(schema).parquet(trades_path).drop("bid_date")
+    late = Runs(spark, posixpath.join(work, LATE_TRADES)).read("trades", trades.schema)
+    trades = trades.unionByName(late)
     conditions = ingest.price_condition_snapshot(spark, tables_dir, posixpath.join(work, "conditions"))
     messages = alerts.price_alert_messages(alerts.price_alerts(conditions, trades))
     outbox = posixpath.join(work, "outbox")

@@ -4,6 +4,8 @@ from collections import Counter
 
 
 def norm(v):
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from agrilens.operators import alerts, prices, staging
-from agrilens.plans import expected_sql, ingest, refresh
+from agrilens.plans import audits, expected_sql, ingest, refresh
 from agrilens.schemas import SALE_SCHEMA
 from agrilens.sources import files
 from agrilens.streaming import trades
@@ -102,3 +102,17 @@ def test_gaps_are_fetched_once_and_stay_filled(spark, work):
         assert first.columns == SALE_SCHEMA.fieldNames()
         assert bag(first.collect()) == want
         assert ingest.sales_gap_fill(spark, tables, f"{work}/{folder}").count() == 0
+
+
+def test_a_repair_finds_lost_trades_once_and_alerts_take_them_in(spark, work):
+    tables = data_dir("sf0.001")
+    refresh.price_alert_refresh(spark, tables, work)
+    lost = audits.late_trade_repair(spark, tables, work)
+    polls = spark.read.parquet(f"{tables}/real_time.parquet")
+    assert lost.count() > 0 and lost.join(polls, "auctn_seq", "left_anti").count() == 0
+    assert audits.late_trade_repair(spark, tables, work).count() == 0
+    messages = refresh.price_alert_refresh(spark, tables, work)
+    every = refresh.staged_trades_from_polls(polls).unionByName(lost.select(*staging.STAGED_TRADE_COLUMNS))
+    conditions = spark.read.parquet(f"{tables}/price_conditions.parquet")
+    want = alerts.price_alert_messages(alerts.price_alerts(conditions, every))
+    assert bag(messages.collect()) == bag(want.collect())
