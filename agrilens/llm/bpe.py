@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # How many encoded pieces and pairs of tokens a worker remembers, at about 150 bytes each: the latest
 # ones, and as many before them.
-PIECES, PAIRS = 60_000, 150_000
+PIECES, PAIRS = 250_000, 250_000
 
 
 class Recent(dict):
@@ -109,6 +109,10 @@ class Vocabulary:
             found.append(ids)
         return b"".join(found)
 
+    def forget(self) -> None:
+        """Free the encoded pieces, which take the most memory; the next text fills them again."""
+        self._pieces = Recent(PIECES)
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
@@ -193,7 +197,7 @@ def counted(documents: DataFrame, path: str | None = None) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def _vocabulary(lines: bytes) -> Vocabulary:
-    """Kept between the tasks of a worker, with the pieces it has encoded."""
+    """Kept between the tasks of a worker."""
     return Vocabulary(lines)
 
 
@@ -209,6 +213,8 @@ def _mapped(documents: DataFrame, path: str | None, columns: Callable, schema: s
             for part in slices(batch):
                 made = columns(vocabulary, [t or "" for t in part["text"].to_pylist()])
                 yield pa.record_batch([part["doc_id"], *map(pa.array, made)], ["doc_id", *names])
+        # The worker lives on and may next run a task that needs the memory.
+        vocabulary.forget()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {schema}")
