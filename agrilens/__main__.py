@@ -18,7 +18,7 @@ import inspect
 import os
 import sys
 
-from agrilens.plans import audits, boards, cursors, ingest, live, maintenance, refresh, reports, streams
+from agrilens.plans import advice, audits, boards, cursors, ingest, live, maintenance, refresh, reports, streams
 from agrilens.sources import api
 
 JOBS = {
@@ -60,6 +60,8 @@ JOBS = {
     "late-trade-repair": audits.late_trade_repair,
     "trade-settlement-check": audits.trade_settlement_check,
     "dead-price-conditions": audits.dead_price_conditions,
+    "best-paying-markets": advice.best_paying_markets,
+    "price-forecast": advice.price_forecast,
     "price-trend-update": refresh.price_trend_update,
     "price-alerts-only-new": refresh.price_alerts_only_new,
     "sales-refresh": refresh.sales_refresh,

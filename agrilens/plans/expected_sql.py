@@ -555,3 +555,26 @@ j AS (
   FROM c CROSS JOIN m LEFT JOIN v USING (variety))
 SELECT * FROM j WHERE reason IS NOT NULL
 """
+
+BEST_PAYING_MARKETS = f"""
+WITH k AS (SELECT *, count(*) AS n FROM kat_sale GROUP BY ALL),
+t AS (
+  SELECT trd_clcln_ymd, whsl_mrkt_cd, list_reduce(list(n), lambda a, b: gcd(a, b)) AS times FROM k GROUP BY ALL),
+r AS (SELECT k.*, unnest(range(n // times)) FROM k JOIN t USING (trd_clcln_ymd, whsl_mrkt_cd)),
+s AS ({STAGED_SALES.replace("FROM kat_sale", "FROM r")}),
+p AS (SELECT * FROM s WHERE totprc > 0 AND unit_tot_qty > 0 AND date_time > (SELECT max(date_time) FROM s) - 28),
+a AS (
+  SELECT item, variety, grd_nm, unit_nm, {_round("round(sum(totprc) / sum(unit_tot_qty), 6)")} AS all_markets_price
+  FROM p GROUP BY ALL),
+m AS (
+  SELECT item, variety, grd_nm, unit_nm, whsl_mrkt_nm, {_round("round(sum(totprc) / sum(unit_tot_qty), 6)")} AS price,
+         sum(unit_tot_qty) AS quantity, max(date_time) AS last_date
+  FROM p GROUP BY ALL)
+SELECT m.item, m.variety, m.grd_nm, m.unit_nm, whsl_mrkt_nm, price, all_markets_price,
+       1 + (SELECT count(*) FROM m AS o WHERE o.price > m.price AND o.item IS NOT DISTINCT FROM m.item
+            AND o.variety IS NOT DISTINCT FROM m.variety AND o.grd_nm IS NOT DISTINCT FROM m.grd_nm
+            AND o.unit_nm IS NOT DISTINCT FROM m.unit_nm) AS price_rank,
+       quantity, last_date
+FROM m JOIN a ON a.item IS NOT DISTINCT FROM m.item AND a.variety IS NOT DISTINCT FROM m.variety
+  AND a.grd_nm IS NOT DISTINCT FROM m.grd_nm AND a.unit_nm IS NOT DISTINCT FROM m.unit_nm
+"""
