@@ -62,6 +62,7 @@ JOBS = {
     "dead-price-conditions": audits.dead_price_conditions,
     "best-paying-markets": advice.best_paying_markets,
     "price-forecast": advice.price_forecast,
+    "alert-outcome-report": advice.alert_outcome_report,
     "price-trend-update": refresh.price_trend_update,
     "price-alerts-only-new": refresh.price_alerts_only_new,
     "sales-refresh": refresh.sales_refresh,

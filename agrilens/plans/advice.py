@@ -1,4 +1,4 @@
-"""Jobs that help farmers decide where and when to sell."""
+"""Jobs that help farmers decide where and when to sell, and at which price to be alerted."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.operators import outlook, prices, staging
+from agrilens.operators import alerts, outlook, prices, staging
 from agrilens.plans import boards
 from agrilens.sources.tables import new_work_dir, read_table
 
@@ -49,6 +49,17 @@ def price_forecast(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return test
 
 
+def alert_outcome_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each alert rule was followed by a better price within a week, so that members can mend targets.
+
+    A trade counts once, as its latest poll returned it.
+    """
+    polled = staging.stage_trades(read_table(spark, tables_dir, "real_time"), keep=["auctn_seq", "poll_time"])
+    trade = F.struct("variety", "whsl_mrkt_nm", "rt_price", "date_time")
+    trades = polled.groupBy("auctn_seq").agg(F.max_by(trade, "poll_time").alias("trade")).select("trade.*")
+    return alerts.alert_outcomes(read_table(spark, tables_dir, "price_conditions"), trades)
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -578,3 +578,29 @@ SELECT m.item, m.variety, m.grd_nm, m.unit_nm, whsl_mrkt_nm, price, all_markets_
 FROM m JOIN a ON a.item IS NOT DISTINCT FROM m.item AND a.variety IS NOT DISTINCT FROM m.variety
   AND a.grd_nm IS NOT DISTINCT FROM m.grd_nm AND a.unit_nm IS NOT DISTINCT FROM m.unit_nm
 """
+
+ALERT_OUTCOMES = f"""
+WITH r AS (SELECT * FROM real_time QUALIFY row_number() OVER (PARTITION BY auctn_seq ORDER BY poll_time DESC) = 1),
+d AS (
+  SELECT variety, whsl_mrkt_nm, CAST(date_time AS DATE) AS day, min(rt_price) AS low, max(rt_price) AS high
+  FROM ({_staged_trades("r")})
+  WHERE variety IS NOT NULL AND whsl_mrkt_nm IS NOT NULL AND rt_price IS NOT NULL AND date_time IS NOT NULL GROUP BY ALL),
+e AS (
+  SELECT d.*, max(x.high) AS top, min(x.low) AS bottom
+  FROM d LEFT JOIN d AS x ON x.variety = d.variety AND x.whsl_mrkt_nm = d.whsl_mrkt_nm AND x.day BETWEEN d.day + 1 AND d.day + 7
+  WHERE d.day + 7 <= (SELECT max(day) FROM d) GROUP BY ALL),
+c AS (
+  SELECT notification_condition_id, member_id, variety, price_direction, target_price,
+         unnest(list_distinct(string_split(region, '|'))) AS whsl_mrkt_nm
+  FROM price_conditions
+  WHERE active AND price_direction IN ('U', 'D') AND variety IS NOT NULL AND target_price IS NOT NULL),
+j AS (
+  SELECT c.*, e.day, CASE WHEN price_direction = 'U' THEN high ELSE low END AS price,
+         CASE WHEN price_direction = 'U' THEN top - high ELSE low - bottom END AS more
+  FROM c LEFT JOIN e ON e.variety = c.variety AND e.whsl_mrkt_nm = c.whsl_mrkt_nm
+    AND CASE WHEN price_direction = 'U' THEN high >= target_price ELSE low < target_price END)
+SELECT notification_condition_id, member_id, variety, price_direction, target_price,
+       count(day) AS alerts, count(*) FILTER (more > 0) AS bettered,
+       sum(more / nullif(price, 0)) FILTER (more > 0) / nullif(count(*) FILTER (more > 0), 0) AS mean_gain
+FROM j GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from agrilens.operators import outlook, prices
+from agrilens.operators import alerts, outlook, prices
 from agrilens.plans import advice
 from conftest import data_dir
 
@@ -58,6 +58,21 @@ def test_smoothed_prices_beat_the_last_price(spark, work):
     assert coming.agg({"date_time": "min"}).first()[0] == test.agg({"date_time": "max"}).first()[0] + dt.timedelta(days=1)
 
 
+def test_alerts_are_compared_with_the_week_after(spark):
+    price = lambda days_ago, paid, market="a": ("후지", market, paid, dt.datetime.combine(LAST, dt.time(9)) - dt.timedelta(days=days_ago))
+    trades = [price(0, 50), price(10, 100), price(10, 80), price(16, 90), price(17, 100), price(18, 60), price(9, 100, "b")]
+    rule = lambda i, way, target, region="a|b|a": (i, f"m{i}", target, region, "후지", way, True)
+    rules = [rule(1, "U", 90), rule(2, "D", 70, "a"), rule(3, "U", 999), rule(4, "U", 90, "b")]
+    found = alerts.alert_outcomes(
+        spark.createDataFrame(rules, "notification_condition_id long, member_id string, target_price long, region string, variety string, price_direction string, active boolean"),
+        spark.createDataFrame(trades, "variety string, whsl_mrkt_nm string, rt_price long, date_time timestamp_ntz"),
+    ).collect()
+    # Market a: 100 stayed the best of its week twice, and 90 was followed by 100 six days later.
+    assert {r.notification_condition_id: (r.alerts, r.bettered, r.mean_gain and round(r.mean_gain, 6)) for r in found} == {
+        1: (4, 1, round(1 / 9, 6)), 2: (1, 0, None), 3: (0, 0, None), 4: (1, 0, None),
+    }
+
+
 def test_no_sales_no_advice(spark, work):
     spark.read.parquet(f"{data_dir('sf0.001')}/kat_sale.parquet").limit(0).write.parquet(f"{work}/kat_sale.parquet")
     assert advice.price_forecast(spark, work, f"{work}/w").isEmpty()
