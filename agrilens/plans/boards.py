@@ -67,17 +67,25 @@ def sales_rerun_repair(spark: SparkSession, tables_dir: str, work_dir: str | Non
 
     Lines have no id, so equal lines may be different sales.  A load counts as appended n times
     if n is the greatest number that divides how often each of its distinct lines occurs.
+    Lines are counted by a digest of all their fields, so only lines of repeated loads are shuffled whole.
+    Lines without a day or a market belong to no load and are left out.
     """
     work = work_dir or new_work_dir(spark, "sales-rerun-repair")
     load = ["trd_clcln_ymd", "whsl_mrkt_cd"]
     columns = SALE_SCHEMA.fieldNames()
-    lines = read_table(spark, tables_dir, "kat_sale").groupBy(*columns).agg(F.count("*").alias("n"))
+    sales = read_table(spark, tables_dir, "kat_sale").select(*columns).dropna(subset=load)
+    # JSON leaves out nulls and names the other fields, so only equal lines have equal texts.
+    line = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("line")
+    lines = sales.select(*load, line).groupBy(*load, "line").agg(F.count("*").alias("n"))
     divides = "filter(sequence(1L, array_min(counts)), d -> forall(counts, c -> c % d = 0))"
     times = lines.groupBy(*load).agg(F.collect_set("n").alias("counts")).select(*load, F.array_max(F.expr(divides)).alias("times"))
-    ingest._report(spark, times.where("times > 1"), "repaired-sales-loads", "market-days appended more than once")
-    kept = lines.join(times, load).withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("n") / F.col("times")).cast("int"))))
+    repeated = times.where("times > 1")
+    report = ingest._report(spark, repeated, "repaired-sales-loads", "market-days appended more than once")
+    repeated = spark.read.schema(repeated.schema).parquet(report)
+    again = sales.join(repeated, load).groupBy(*columns, "times").agg(F.count("*").alias("n"))
+    again = again.withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("n") / F.col("times")).cast("int"))))
     path = posixpath.join(work, "raw", "kat_sale")
-    sinks.load_replace(kept.select(*columns), path)
+    sinks.load_replace(sales.join(repeated, load, "left_anti").select(*columns).union(again.select(*columns)), path)
     return spark.read.schema(SALE_SCHEMA).parquet(path)
 
 

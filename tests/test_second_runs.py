@@ -56,6 +56,14 @@ def test_repaired_sales_are_stable(spark, work):
     assert set(raw) == set(once.collect()) and once.count() <= sum(raw.values())
 
 
+@pytest.mark.parametrize("job", [boards.sales_rerun_repair])
+def test_repair_shuffles_whole_lines_once(spark, work, monkeypatch, job):
+    stored = []
+    monkeypatch.setattr(sinks, "load_replace", lambda df, path, put=sinks.load_replace: (stored.append(df), put(df, path)))
+    job(spark, data_dir("sf0.001"), work)
+    assert stored[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_price_board_shows_the_latest_day(spark, work):
     board = boards.live_price_board(spark, data_dir("sf0.01"), work).collect()
     assert len({str(r.last_time)[:10] for r in board}) == 1
