@@ -56,7 +56,7 @@ def test_repaired_sales_are_stable(spark, work):
     assert set(raw) == set(once.collect()) and once.count() <= sum(raw.values())
 
 
-@pytest.mark.parametrize("job", [boards.sales_rerun_repair, advice.best_paying_markets])
+@pytest.mark.parametrize("job", [boards.sales_rerun_repair, advice.best_paying_markets, advice.price_forecast])
 def test_repair_shuffles_whole_lines_once(spark, work, monkeypatch, job):
     stored = []
     monkeypatch.setattr(sinks, "load_replace", lambda df, path, put=sinks.load_replace: (stored.append(df), put(df, path)))
