@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from agrilens.plans import advice, boards, cursors, ingest, refresh, streams
+from agrilens.plans import advice, audits, boards, cursors, ingest, refresh, streams
 from agrilens.schemas import CONDITION_SCHEMA, SALE_SCHEMA
 from agrilens.sources import api, files, sinks
 from conftest import data_dir
@@ -56,7 +56,7 @@ def test_repaired_sales_are_stable(spark, work):
     assert set(raw) == set(once.collect()) and once.count() <= sum(raw.values())
 
 
-@pytest.mark.parametrize("job", [boards.sales_rerun_repair, advice.best_paying_markets, advice.price_forecast])
+@pytest.mark.parametrize("job", [boards.sales_rerun_repair, advice.best_paying_markets, advice.price_forecast, audits.trade_settlement_check])
 def test_repair_shuffles_whole_lines_once(spark, work, monkeypatch, job):
     stored = []
     monkeypatch.setattr(sinks, "load_replace", lambda df, path, put=sinks.load_replace: (stored.append(df), put(df, path)))
