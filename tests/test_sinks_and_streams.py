@@ -295,3 +295,10 @@ def test_jsonl_load_keeps_text_and_fails_on_a_bad_line(spark, work):
         f.write('{"stnId":"108","title":"x","tmFc":"202501010900"}\n{"stnId": broken\n')
     with pytest.raises(Exception):
         files.jsonl_typed_load(spark, posixpath.join(bad, "*.json"), WARNING_SCHEMA).collect()
+
+
+def test_landed_lines_are_compressed(spark, work):
+    df = spark.createDataFrame([("가락", "a"), ("구리", "b")], "name string, k string")
+    assert sinks.jsonl_landing(df, work + "/l", ["k"])
+    assert {f[-8:] for f in files_under(work + "/l")} == {".json.gz"}
+    assert bag(sinks.read_landing(spark, work + "/l", df.select("name").schema, ["k"]).collect()) == bag(df.collect())
