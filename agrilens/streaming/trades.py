@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from agrilens.operators import alerts, incremental, staging
 from agrilens.schemas import TRADE_POLL_SCHEMA
 from agrilens.sources import sinks
-from agrilens.sources.tables import file_system, path_exists
+from agrilens.sources.tables import broadcast_if_small, file_system, path_exists
 
 POLL_COLUMN = "poll"
 STAGED_TRADE_SCHEMA = T.StructType(
@@ -44,9 +44,10 @@ def land_polls(polls: DataFrame, landing_root: str) -> bool:
     landing = f"landing={uuid.uuid4().hex}"
     keyed = polls.withColumn(POLL_COLUMN, F.date_format("poll_time", "yyyyMMddHHmmss"))
     sizes = keyed.groupBy(POLL_COLUMN).agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("tasks")).checkpoint()
-    dealt = keyed.join(sizes, POLL_COLUMN).withColumn("task", F.pmod(F.xxhash64("auctn_seq"), "tasks"))
+    dealt = keyed.join(broadcast_if_small(sizes), POLL_COLUMN).withColumn("task", F.pmod(F.xxhash64("auctn_seq"), "tasks"))
     dealt = sinks.one_task_per_folder(dealt, [POLL_COLUMN, "task"]).select(*keyed.columns)
-    if not sinks.jsonl_landing(dealt, posixpath.join(landing_root, "polls", landing), [POLL_COLUMN], balance=False):
+    has_rows = not sizes.where(F.col(POLL_COLUMN).isNotNull()).isEmpty()
+    if not sinks.jsonl_landing(dealt, posixpath.join(landing_root, "polls", landing), [POLL_COLUMN], balance=False, has_rows=has_rows):
         return False
     markers = sizes.select(POLL_COLUMN, F.lit(landing).alias("landing")).coalesce(1).sortWithinPartitions(POLL_COLUMN)
     markers.write.mode("append").option("maxRecordsPerFile", 1).json(posixpath.join(landing_root, "markers"))

@@ -302,3 +302,10 @@ def test_landed_lines_are_compressed(spark, work):
     assert sinks.jsonl_landing(df, work + "/l", ["k"])
     assert {f[-8:] for f in files_under(work + "/l")} == {".json.gz"}
     assert bag(sinks.read_landing(spark, work + "/l", df.select("name").schema, ["k"]).collect()) == bag(df.collect())
+
+
+def test_trades_are_landed_with_one_shuffle(spark, work, monkeypatch):
+    landed = []
+    monkeypatch.setattr(sinks, "jsonl_landing", lambda df, *args, **more: landed.append(df))
+    trade_streams.land_polls(spark.read.parquet(posixpath.join(data_dir("sf0.001"), "real_time.parquet")), work)
+    assert landed[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
