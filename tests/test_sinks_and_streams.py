@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import functions as F
 
-from agrilens.operators import staging, weather
+from agrilens.operators import incremental, staging, weather
 from agrilens.plans import refresh
 from agrilens.schemas import SALE_SCHEMA, TRADE_POLL_SCHEMA
 from agrilens.sources import sinks
@@ -309,3 +309,9 @@ def test_trades_are_landed_with_one_shuffle(spark, work, monkeypatch):
     monkeypatch.setattr(sinks, "jsonl_landing", lambda df, *args, **more: landed.append(df))
     trade_streams.land_polls(spark.read.parquet(posixpath.join(data_dir("sf0.001"), "real_time.parquet")), work)
     assert landed[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_trades_are_not_shuffled_to_find_new_ones(spark):
+    polls = spark.range(5).selectExpr("id AS poll", "timestamp_ntz'2025-01-01' AS date_time").checkpoint()
+    plan = incremental.per_poll_high_water(polls, "poll")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
