@@ -1,7 +1,7 @@
 """Language identification with character language models.
 
 Each language gets an interpolated Kneser-Ney model of three-character sequences, trained
-on a bounded sample of its labelled documents.  All models stand together in sorted arrays
+on all of its labelled documents.  All models stand together in sorted arrays
 of hashed sequences, with a column of costs for each language, so one look-up serves all of them.
 The language whose model needs the fewest bits per character wins.  A text that needs more
 bits than nearly all labelled texts of the winner do is marked as not accepted.
@@ -19,11 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrilens.llm.shared import bounded_sample, join_small, settle
 from agrilens.llm.words import slices
 
 DISCOUNT = 0.75
-SAMPLE_DOCUMENTS = 800
 ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"
 
@@ -65,17 +63,17 @@ class Models:
         return total
 
 
-def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Models:
-    """Fit a model for each ``lang`` of ``labelled`` (doc_id, text, lang) on about ``sample_documents`` whole texts.
+def train(labelled: DataFrame) -> Models:
+    """Fit a model for each ``lang`` of ``labelled`` (doc_id, text, lang) on all of its whole texts.
 
-    Rows without a language are not used.
+    Rows without a language are not used.  Only the counts of distinct sequences leave the tasks; their
+    number follows the alphabets, not the texts.
     """
-    names = bounded_sample(labelled.where("lang IS NOT NULL").select("doc_id", "lang"), sample_documents, by="lang")
-    sample = settle(join_small(labelled.select("doc_id", "text"), settle(names), "doc_id", "inner"))
-    grams = sample.mapInArrow(_count, "lang string, gram long, n long")
+    known = labelled.where("lang IS NOT NULL").select("doc_id", "lang", "text")
+    grams = known.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
     models = fit(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     if models.languages:
-        own = identified(sample, models, keep=["lang"]).where("lang = lang_pred")
+        own = identified(known, models, keep=["lang"]).where("lang = lang_pred")
         limits = own.groupBy("lang").agg(F.percentile_approx("bits", ACCEPTED_SHARE, F.lit(1000)))
         models.limits = dict(limits.toArrow().to_pandas().itertuples(index=False))
     return models
@@ -178,9 +176,9 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            own = batch.filter(pc.equal(batch["lang"], language))
+    for part in (part for batch in batches for part in slices(batch, most=_SLICE_BYTES)):
+        for language in part["lang"].unique():
+            own = part.filter(pc.equal(part["lang"], language))
             grams, n = np.unique(_grams(own["text"])[0], return_counts=True)
             yield pa.record_batch([pa.array([language.as_py()] * len(n), pa.string()), pa.array(grams), pa.array(n)], ["lang", "gram", "n"])
 

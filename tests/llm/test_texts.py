@@ -125,6 +125,13 @@ def test_languages_of_texts_not_trained_on(spark, none):
     assert language.identified(none, models).count() == 0
 
 
+def test_languages_are_learned_from_every_text(spark):
+    # Made-up texts: each is a letter of its own.
+    letters = [chr(0x4E00 + i) for i in range(2000)]
+    models = language.train(frame(spark, letters, lang=["aa"] * len(letters)))
+    assert set(map(ord, letters)) <= set(models.alone[0].tolist())
+
+
 def test_toxicity_of_texts_not_trained_on(spark, none):
     # Made-up insults stand for what the labels mark.
     toxic = [int(i % 5 == 0) for i in range(300)]
