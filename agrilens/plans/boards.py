@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from agrilens.operators import staging
 from agrilens.plans import ingest
 from agrilens.schemas import SALE_SCHEMA
 from agrilens.sources import sinks
-from agrilens.sources.tables import new_work_dir, read_table
+from agrilens.sources.tables import broadcast_if_small, new_work_dir, read_table, shared_dir
 
 MISSING = -999
+LOAD = ["trd_clcln_ymd", "whsl_mrkt_cd"]
+BUCKETS = 64
 
 
 def live_price_board(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -67,28 +70,45 @@ def sales_rerun_repair(spark: SparkSession, tables_dir: str, work_dir: str | Non
 
     Lines have no id, so equal lines may be different sales.  A load counts as appended n times
     if n is the greatest number that divides how often each of its distinct lines occurs.
-    Lines are counted by a digest of all their fields, so only lines of repeated loads are shuffled whole.
+    Only loads that can be repeated have their lines counted, by a digest of all their fields, and only
+    lines of repeated loads are shuffled whole.
     Lines without a day or a market belong to no load and are left out.
     """
     work = work_dir or new_work_dir(spark, "sales-rerun-repair")
-    load = ["trd_clcln_ymd", "whsl_mrkt_cd"]
     columns = SALE_SCHEMA.fieldNames()
-    sales = read_table(spark, tables_dir, "kat_sale").select(*columns).dropna(subset=load)
+    sales = read_table(spark, tables_dir, "kat_sale").select(*columns).dropna(subset=LOAD)
+    suspects = sales.join(broadcast_if_small(suspected_loads(sales)), LOAD, "left_semi")
     # JSON leaves out nulls and names the other fields, so only equal lines have equal texts.
     line = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("line")
-    lines = sales.select(*load, line).groupBy(*load, "line").agg(F.count("*").alias("n"))
-    divides = "filter(sequence(1L, array_min(counts)), d -> forall(counts, c -> c % d = 0))"
-    times = lines.groupBy(*load).agg(F.collect_set("n").alias("counts")).select(*load, F.array_max(F.expr(divides)).alias("times"))
+    times = _times_appended(suspects.select(*LOAD, line).groupBy(*LOAD, "line"))
     repeated = times.where("times > 1")
     report = ingest._report(spark, repeated, "repaired-sales-loads", "market-days appended more than once")
     repeated = spark.read.schema(repeated.schema).parquet(report)
-    again = sales.join(repeated, load).groupBy(*columns, "times").agg(F.count("*").alias("n"))
+    again = sales.join(repeated, LOAD).groupBy(*columns, "times").agg(F.count("*").alias("n"))
     again = again.withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("n") / F.col("times")).cast("int"))))
     path = posixpath.join(work, "raw", "kat_sale")
-    sinks.load_replace(sales.join(repeated, load, "left_anti").select(*columns).union(again.select(*columns)), path)
+    sinks.load_replace(sales.join(repeated, LOAD, "left_anti").select(*columns).union(again.select(*columns)), path)
     return spark.read.schema(SALE_SCHEMA).parquet(path)
 
 
+def suspected_loads(sales: DataFrame) -> DataFrame:
+    """The loads that may have been appended more than once, among them all that were.
+
+    Equal lines fall into the same bucket, so what divides the count of every line also divides the
+    count of every bucket.  Counting buckets takes a few rows for each load, however many lines it has.
+    """
+    shared_dir(sales.sparkSession)
+    bucket = F.pmod(F.xxhash64(*sales.columns), F.lit(BUCKETS)).alias("bucket")
+    return _times_appended(sales.groupBy(*LOAD, bucket)).where("times > 1").select(*LOAD).checkpoint()
+
+
+def _times_appended(groups: GroupedData) -> DataFrame:
+    """Per load, the greatest number that divides the count of each of its ``groups``."""
+    divisor = F.udf(lambda counts: math.gcd(*counts), "long")
+    counts = groups.agg(F.count("*").alias("n")).groupBy(*LOAD).agg(F.collect_set("n").alias("counts"))
+    return counts.select(*LOAD, divisor("counts").alias("times"))
+
+
 def crop_suitability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each parcel suits each crop: the share of the crop's known needs that it meets.
 

@@ -64,6 +64,19 @@ def test_repair_shuffles_whole_lines_once(spark, work, monkeypatch, job):
     assert stored[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_only_loads_that_can_be_repeated_have_their_lines_counted(spark, work):
+    def lines(market, n, times=1):
+        rows = [{"trd_clcln_ymd": "2025-01-01", "whsl_mrkt_cd": market, "totprc": str(i) if i else None} for i in range(n)]
+        return [tuple(row.get(name) for name in SALE_SCHEMA.fieldNames()) for row in rows] * times
+
+    once = lines("once", 1000) + lines("once", 3)
+    sales = spark.createDataFrame(once + lines("twice", 500, 2) + lines("six", 2, 6), SALE_SCHEMA)
+    assert {r.whsl_mrkt_cd for r in boards.suspected_loads(sales).collect()} == {"twice", "six"}
+    sales.write.parquet(f"{work}/kat_sale.parquet")
+    repaired = boards.sales_rerun_repair(spark, work, f"{work}/w").collect()
+    assert Counter(map(tuple, repaired)) == Counter(once + lines("twice", 500) + lines("six", 2))
+
+
 def test_price_board_shows_the_latest_day(spark, work):
     board = boards.live_price_board(spark, data_dir("sf0.01"), work).collect()
     assert len({str(r.last_time)[:10] for r in board}) == 1
