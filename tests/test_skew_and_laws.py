@@ -87,6 +87,25 @@ def test_joins_under_forced_skew_handling(spark):
     assert fast == bag(alerts.price_alerts_from_pairs(alerts.price_condition_match(conds, trades)).collect())
 
 
+def test_pairs_of_one_variety_and_market_are_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(alerts, "PAIRS_PER_TASK", 1000)
+    monkeypatch.setattr(alerts, "CONDITION_BROADCAST_ROWS", 1)
+    trades = spark.createDataFrame(
+        [("일반", "가락", i % 300, dt.datetime(2025, 1, 1, 9, i % 60)) for i in range(3000)] + [("일반", "가락", 7, None)] * 2,
+        "variety string, whsl_mrkt_nm string, rt_price long, date_time timestamp_ntz",
+    )
+    conds = spark.createDataFrame(
+        [(i, "u", 10 * i, "UD"[i % 2], "가락|구리", True, "일반") for i in range(30)],
+        "notification_condition_id long, member_id string, target_price long, price_direction string, "
+        "region string, active boolean, variety string",
+    )
+    found = alerts.price_condition_match(conds, trades).withColumn("task", F.spark_partition_id()).collect()
+    prices_ = [i % 300 for i in range(3000)] + [7, 7]
+    want = [(i, p) for i in range(30) for p in prices_ if (p < 10 * i if i % 2 else p >= 10 * i)]
+    assert bag((r.notification_condition_id, r.matched_price) for r in found) == bag(want)
+    assert max(bag((r.task,) for r in found).values()) < len(found) / 2
+
+
 def test_sankey_law_on_stored_graph(spark, work):
     """Origins used in no other layer, without NULL varieties, pass on exactly what they receive."""
     g = refresh.sankey_graph(spark, data_dir("sf0.01"), work)
