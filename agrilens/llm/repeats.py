@@ -6,12 +6,18 @@ only at places whose number modulo ``PERIOD`` lies in a difference cover: a set
 two members at every distance.  Wherever two documents share a whole window, some
 anchor inside it lies at a covered place in both, so shared anchors locate every
 candidate; only these places are then extended to whole windows and compared.
+
+Nearly all anchors stand in one document only, so most work is to rule them out.  They are
+shuffled in bundles, packed values of many anchors whose keys belong together, because a row for
+each would take far longer to move and sort than to make.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import combinations
+from collections.abc import Iterator
+from functools import partial
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrilens.llm import words as w
-from agrilens.llm.grouping import LONGEST_GROUP, group_sizes, group_starts, sorted_groups
+from agrilens.llm.grouping import group_sizes, group_starts, sorted_groups
 from agrilens.llm.shared import join_small, settle
 
 WINDOW = 13
 PERIOD = 7
 
+# The text behind one bundle, so that a task holds some megabytes of anchors at a time.
+BUNDLE_BYTES = 4 << 20
+# An anchor that one document repeats more often is a candidate without a partner.
+FEW = 8
+
 _PLACES = "key long, doc_id long, at int"
+_ANCHOR = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("at", "<i4")])
 _ANNOUNCED = np.int32(2**31 - 1)
 
 
@@ -47,11 +59,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     ranges hold for each of them, and rows without one are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    anchors = _matching(texts.mapInArrow(w.by_slice(_anchors), _PLACES), _in_two_documents)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bundles = texts.mapInArrow(w.by_slice(partial(_anchors, bundles=size // BUNDLE_BYTES + 1)), "bundle long, anchors binary")
+    anchors = bundles.repartition("bundle").sortWithinPartitions("bundle").mapInArrow(_in_two_documents, "doc_id long, at int")
     # An anchor serves the windows that start up to PERIOD - 1 words before it.
     starts = settle(_ranges(anchors, 1 - PERIOD, 1))
     candidates = join_small(texts, starts, "doc_id", "inner", "ranges")
-    repeats = _matching(candidates.mapInArrow(w.by_slice(_windows), _PLACES), _after_the_first)
+    repeats = _after_the_first(candidates.mapInArrow(w.by_slice(_windows), _PLACES))
     return settle(_ranges(repeats, 0, WINDOW)).withColumnRenamed("ranges", "cuts")
 
 
@@ -90,7 +104,8 @@ def cut_words(text: str | None, cuts: list[int] | None) -> str | None:
     return b"".join([*kept, whole[at:]]).decode()
 
 
-def _anchors(part: pa.RecordBatch) -> pa.RecordBatch:
+def _anchors(part: pa.RecordBatch, bundles: int) -> pa.RecordBatch:
+    """The anchors of a slice, packed by ``bundle``; equal keys are in the same one."""
     size = WINDOW - PERIOD + 1
     found = w.find_words(part["text"])
     covered = np.isin(np.arange(PERIOD), difference_cover(PERIOD))
@@ -101,14 +116,41 @@ def _anchors(part: pa.RecordBatch) -> pa.RecordBatch:
     order, least, most = _in_groups(key, doc)
     key, doc, at = key[order], doc[order], place[chosen][order].astype(np.int32)
     # What two documents of this slice share needs no partner from elsewhere: it is marked by
-    # a negative place, and one row announces it to the other slices.
-    known = least != most
-    heads = known & np.concatenate([np.ones(min(1, len(key)), bool), key[1:] != key[:-1]])
-    return _place_rows(
-        np.concatenate([key, key[heads]]),
-        np.concatenate([doc, doc[heads]]),
-        np.concatenate([np.where(known, ~at, at), np.full(heads.sum(), _ANNOUNCED)]),
-    )
+    # a negative place, and one more anchor announces it to the other slices.
+    starts = group_starts(key)
+    known = (least != most) | np.repeat(group_sizes(starts, len(key)) > FEW, group_sizes(starts, len(key)))
+    heads = starts[known[starts]]
+    rows = np.empty(len(key) + len(heads), _ANCHOR)
+    rows["key"] = np.concatenate([key, key[heads]])
+    rows["doc_id"] = np.concatenate([doc, doc[heads]])
+    rows["at"] = np.concatenate([np.where(known, ~at, at), np.full(len(heads), _ANNOUNCED)])
+    # Known places are dealt out evenly.
+    bundle = np.where(rows["at"] < 0, rows["doc_id"] + rows["at"], rows["key"]) % bundles
+    order = np.argsort(bundle)
+    starts = group_starts(bundle[order])
+    bounds = np.append(starts, len(order)).astype(np.int32) * np.int32(_ANCHOR.itemsize)
+    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(rows[order].tobytes())])
+    return pa.record_batch([pa.array(bundle[order][starts], pa.int64()), packed], ["bundle", "anchors"])
+
+
+def _in_two_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of the anchors that two documents share, from rows sorted by bundle."""
+    rows = (row for batch in batches for row in zip(batch["bundle"].to_pylist(), batch["anchors"]))
+    for _, bundle in groupby(rows, key=itemgetter(0)):
+        found = np.frombuffer(b"".join(packed.as_buffer() for _, packed in bundle), _ANCHOR)
+        known = found[found["at"] < 0]
+        open_ = found[found["at"] >= 0]
+        order, least, most = _in_groups(open_["key"], open_["doc_id"])
+        open_ = open_[order]
+        starts = group_starts(open_["key"])
+        shared = least != most
+        if len(starts):
+            announced = np.maximum.reduceat(open_["at"], starts) == _ANNOUNCED
+            shared |= np.repeat(announced, group_sizes(starts, len(open_)))
+        open_ = open_[shared & (open_["at"] != _ANNOUNCED)]
+        doc = np.concatenate([known["doc_id"], open_["doc_id"]])
+        at = np.concatenate([~known["at"], open_["at"]])
+        yield pa.record_batch([pa.array(doc), pa.array(at)], ["doc_id", "at"])
 
 
 def _windows(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -140,14 +182,15 @@ def _place_rows(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pa.RecordBa
     return pa.record_batch([pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int32())], ["key", "doc_id", "at"])
 
 
-def _matching(places: DataFrame, rule: Callable) -> DataFrame:
-    """The places (doc_id, at) whose key matches under ``rule``; places known to match are only passed on."""
+def _after_the_first(places: DataFrame) -> DataFrame:
+    """The places (doc_id, at) whose key also stands in an earlier document; places known to match are only passed on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (key, doc, at), goes_on in sorted_groups(batches):
-            known = at < 0
-            keep = known.copy()
-            keep[~known] = rule(key[~known], doc[~known], at[~known], goes_on)
+        for (key, doc, at), _ in sorted_groups(batches):
+            keep = at < 0
+            starts = group_starts(key[~keep])
+            first = np.repeat(doc[~keep][starts], group_sizes(starts, np.count_nonzero(~keep)))
+            keep[~keep] = doc[~keep] > first
             yield pa.record_batch([pa.array(doc[keep]), pa.array(np.where(at < 0, ~at, at)[keep])], ["doc_id", "at"])
 
     # Known places need no partner, so they are dealt out evenly.
@@ -155,23 +198,6 @@ def _matching(places: DataFrame, rule: Callable) -> DataFrame:
     return dealt.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(run, "doc_id long, at int")
 
 
-def _in_two_documents(key: np.ndarray, doc: np.ndarray, at: np.ndarray, goes_on: bool) -> np.ndarray:
-    if not len(key):
-        return np.zeros(0, bool)
-    starts = group_starts(key)
-    sizes = group_sizes(starts, len(key))
-    announced = np.maximum.reduceat(at, starts) == _ANNOUNCED
-    # A key too frequent for one part is passed on whole: candidates may be too many, never too few.
-    shared = announced | (doc[starts] != doc[starts + sizes - 1]) | (sizes > LONGEST_GROUP)
-    shared[0] |= goes_on
-    return np.repeat(shared, sizes) & (at != _ANNOUNCED)
-
-
-def _after_the_first(key: np.ndarray, doc: np.ndarray, at: np.ndarray, goes_on: bool) -> np.ndarray:
-    starts = group_starts(key)
-    return doc > np.repeat(doc[starts], group_sizes(starts, len(key)))
-
-
 def _ranges(places: DataFrame, before: int, after: int) -> DataFrame:
     """Per document the merged ranges from ``at + before`` to ``at + after``."""
 

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from agrilens.llm import near_copies, repeats
@@ -85,6 +86,27 @@ def test_repeats_match_every_window(spark, texts):
     assert {r.doc_id: spaced(r.text) for r in found.collect()} == want
 
 
+def test_anchors_travel_in_few_rows():
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.random()) for _ in range(2000)) for _ in range(20)]
+    part = pa.record_batch([pa.array(range(20), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    packed = repeats._anchors(part, bundles=3)
+    assert packed["bundle"].to_pylist() == [0, 1, 2]
+    anchors = sum(len(x) for x in packed["anchors"].to_pylist()) // repeats._ANCHOR.itemsize
+    assert anchors == 20 * sum(place % 7 in (0, 1, 3) for place in range(1994))
+
+
+def test_repeats_do_not_depend_on_bundles_or_frequent_anchors(spark, monkeypatch):
+    texts = ["a " * 300, "b " + "a " * 40 + "c", " ".join(map(str, range(60))), "x " + " ".join(map(str, range(20, 45))) + " y"]
+    documents = frame(spark, texts)
+    found = []
+    for size in (1 << 22, 64):
+        monkeypatch.setattr(repeats, "BUNDLE_BYTES", size)
+        found.append({r.doc_id: r.cuts for r in repeats.repeated_passages(documents).collect()})
+    assert found[0] == found[1]
+    assert sorted(found[0].values()) == [[1, 26], [1, 41]]
+
+
 def test_difference_covers_have_every_distance():
     assert repeats.difference_cover(7) == [0, 1, 3]
     assert len(repeats.difference_cover(13)) == 4
