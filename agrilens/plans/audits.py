late_trade_repair: shuffle only the trades that polling left out

Symptom: Finding the lost trades shuffled every staged trade with all its columns twice, once by poll and once by trade number.
Evidence: Over 0.03 GB the job wrote and read 298 MB of shuffle; 157 MB went into the join with the polls' times and 141 MB into the grouping by trade.
Fix: The polls' times, one row for each poll, are counted and broadcast while they are few, and rows that were staged carry only their trade number into the grouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 453 -> 267 s, shuffle 3.26 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.27 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 252 -> 134 MB; at 6 GB of input CPU 1399 -> 650 s, shuffle 19.70 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.60 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 252 -> 336 MB; with hot keys, at 1 GB of input CPU 463 -> 215 s, shuffle 3.26 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.27 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -11,7 +11,7 @@ from agrilens.operators import staging
 from agrilens.plans import boards, ingest
 from agrilens.plans.refresh import LATE_TRADES
 from agrilens.sources.runs import Runs
-from agrilens.sources.tables import new_work_dir, read_table
+from agrilens.sources.tables import broadcast_if_small, new_work_dir, read_table, shared_dir
 
 
 def late_trade_repair(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -28,12 +28,17 @@ def late_trade_repair(spark: SparkSession, tables_dir: str, work_dir: str | None
     before = Window.orderBy("poll_time").rowsBetween(Window.unboundedPreceding, -1)
     polls = trades.groupBy("poll_time").agg(F.max("date_time").alias("latest"))
     polls = polls.select("poll_time", F.max("latest").over(before).alias("staged_to"))
+    shared_dir(spark)
+    polls = broadcast_if_small(polls.checkpoint())
     newer = F.col("staged_to").isNull() | F.coalesce(F.col("date_time") > F.col("staged_to"), F.lit(False))
-    columns = staging.STAGED_TRADE_COLUMNS
-    found = trades.join(polls, "poll_time").groupBy("auctn_seq").agg(
-        F.bool_or(newer).alias("staged"),
+    rows = trades.join(polls, "poll_time").withColumn("staged", newer)
+    # None of a lost trade's rows was staged, so a staged row only has to name its trade.
+    left_out = rows.where("NOT staged").select("auctn_seq", "staged", "poll_time", F.struct(*staging.STAGED_TRADE_COLUMNS).alias("trade"))
+    named = rows.where("staged").select("auctn_seq", "staged")
+    found = left_out.unionByName(named, allowMissingColumns=True).groupBy("auctn_seq").agg(
+        F.bool_or("staged").alias("staged"),
         F.min("poll_time").alias("first_poll"),
-        F.max_by(F.struct(*columns), "poll_time").alias("trade"),
+        F.max_by("trade", "poll_time").alias("trade"),
     )
     lost = found.where(~F.col("staged")).select("auctn_seq", "first_poll", "trade.*")
     repairs = Runs(spark, posixpath.join(work, LATE_TRADES))

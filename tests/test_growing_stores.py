@@ -1,13 +1,15 @@
 """Stores that grow run by run: streams over many micro-batches, price sums, snapshots and gaps."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from agrilens.operators import alerts, prices, staging
 from agrilens.plans import audits, expected_sql, ingest, refresh
-from agrilens.schemas import SALE_SCHEMA
+from agrilens.schemas import SALE_SCHEMA, TRADE_POLL_SCHEMA
 from agrilens.sources import files
+from agrilens.sources.runs import Runs
 from agrilens.streaming import trades
 from conftest import data_dir, duck_over
 from helpers import bag
@@ -116,3 +118,25 @@ def test_a_repair_finds_lost_trades_once_and_alerts_take_them_in(spark, work):
     conditions = spark.read.parquet(f"{tables}/price_conditions.parquet")
     want = alerts.price_alert_messages(alerts.price_alerts(conditions, every))
     assert bag(messages.collect()) == bag(want.collect())
+
+
+def test_only_trades_left_out_by_every_poll_are_lost(spark, work, monkeypatch):
+    at = lambda clock: dt.datetime.fromisoformat(f"2025-01-01T{clock}:00+00:00")
+    polled = lambda poll, seq, time, price="1": {
+        "poll_time": at(poll), "auctn_seq": seq, "scsbd_dt": time and f"2025-01-01 {time}:00", "scsbd_prc": price, "unit_qty": "1"}
+    late = polled("11:00", "late", "08:05", "3")
+    polls = [
+        polled("09:00", "first", "08:10"), polled("10:00", "late", "08:05", "2"), polled("10:00", None, "08:00"),
+        polled("10:00", "next", "09:30"), late, late, polled("11:00", None, "10:30"), polled("11:00", "undated", None),
+        polled("12:00", "same second", "10:30"), polled("12:00", "next", "09:30"),
+    ]
+    rows = [tuple(p.get(name) for name in TRADE_POLL_SCHEMA.fieldNames()) for p in polls]
+    spark.createDataFrame(rows, TRADE_POLL_SCHEMA).write.parquet(f"{work}/real_time.parquet")
+    stored = []
+    monkeypatch.setattr(Runs, "write", lambda self, run, table, df, put=Runs.write: (stored.append(df), put(self, run, table, df))[1])
+    lost = audits.late_trade_repair(spark, work, f"{work}/w")
+    found = lost.select("auctn_seq", F.date_format("first_poll", "HH:mm"), "rt_price").collect()
+    assert bag(found) == bag([("late", "10:00", 3), ("undated", "11:00", 1), ("same second", "12:00", 1)])
+    # Whole trades are shuffled by their own number alone, and only those left out.
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(poll_time" not in plan and "hashpartitioning(auctn_seq" in plan
