@@ -12,7 +12,7 @@ from agrilens.operators import staging
 from agrilens.plans import ingest
 from agrilens.schemas import SALE_SCHEMA
 from agrilens.sources import sinks
-from agrilens.sources.tables import broadcast_if_small, new_work_dir, read_table, shared_dir
+from agrilens.sources.tables import broadcast_if_small, names_last, new_work_dir, read_table, shared_dir
 
 MISSING = -999
 LOAD = ["trd_clcln_ymd", "whsl_mrkt_cd"]
@@ -26,7 +26,7 @@ def live_price_board(spark: SparkSession, tables_dir: str, work_dir: str | None
     """
     work = work_dir or new_work_dir(spark, "live-price-board")
     staged = staging.stage_trades(read_table(spark, tables_dir, "real_time"), keep=["auctn_seq", "poll_time"])
-    trade = F.struct(*(c for c in staged.columns if c not in ("auctn_seq", "poll_time")))
+    trade = F.struct(*names_last(staging.STAGED_TRADE_COLUMNS))
     latest = staged.groupBy("auctn_seq").agg(F.max_by(trade, "poll_time").alias("trade")).select("auctn_seq", "trade.*")
     dated = latest.where("date_time IS NOT NULL AND rt_price IS NOT NULL").withColumn("bid_date", F.to_date("date_time"))
     trades = posixpath.join(work, "stg_trades")

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from agrilens.operators import staging
 from agrilens.plans import advice, audits, boards, cursors, ingest, refresh, streams
-from agrilens.schemas import CONDITION_SCHEMA, SALE_SCHEMA
+from agrilens.schemas import CONDITION_SCHEMA, SALE_SCHEMA, TRADE_POLL_SCHEMA
 from agrilens.sources import api, files, sinks
 from conftest import data_dir
 
@@ -83,6 +84,31 @@ def test_price_board_shows_the_latest_day(spark, work):
     assert all(r.low_price <= r.last_price <= r.high_price for r in board)
 
 
+def test_price_board_counts_a_trade_once_as_its_latest_poll_returned_it(spark, work, monkeypatch):
+    def polled(hour, seq, time, price):
+        row = {"poll_time": dt.datetime(2025, 1, 2, hour, tzinfo=dt.timezone.utc), "auctn_seq": seq, "scsbd_dt": time,
+               "scsbd_prc": price, "unit_qty": "1", "whsl_mrkt_nm": "market", "gds_mclsf_nm": "apple"}
+        return tuple(row.get(name) for name in TRADE_POLL_SCHEMA.fieldNames())
+
+    revised = polled(10, "revised", "2025-01-02 08:00:00", "7")
+    polls = [
+        polled(9, "revised", "2025-01-02 08:00:00", "5"), revised, revised, polled(9, "day before", "2025-01-01 08:00:00", "1"),
+        polled(9, "no time left", "2025-01-02 08:30:00", "2"), polled(10, "no time left", None, "2"),
+        polled(9, "moved", "2025-01-02 08:40:00", "3"), polled(10, "moved", "2025-01-01 08:40:00", "3"),
+        polled(9, None, "2025-01-02 08:10:00", "4"), polled(10, None, "2025-01-02 08:20:00", "9"),
+    ]
+    spark.createDataFrame(polls, TRADE_POLL_SCHEMA).write.parquet(f"{work}/real_time.parquet")
+    stored = []
+    monkeypatch.setattr(sinks, "partitioned_write", lambda df, *to, put=sinks.partitioned_write: (stored.append(df), put(df, *to)))
+    board = boards.live_price_board(spark, work, f"{work}/w").collect()
+    assert [(r.whsl_mrkt_nm, r.item, r.variety, r.last_price, r.low_price, r.high_price, r.trades) for r in board] == [
+        ("market", "apple", None, 9, 7, 9, 2)]
+    # Names come last in both shuffles; the stored table has all columns of staged trades.
+    columns = stored[0].columns
+    assert sorted(columns) == sorted(["auctn_seq", *staging.STAGED_TRADE_COLUMNS, "bid_date"])
+    assert columns.index("corp_cd") < columns.index("whsl_mrkt_nm") and columns.index("item_id") < columns.index("item")
+
+
 def test_crops_and_outlook(spark):
     outlook = boards.regional_forecast(spark, data_dir("sf0.01"))
     assert outlook.where("temp_low > temp_high OR wind_max = -999").count() == 0
