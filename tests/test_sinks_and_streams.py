@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import functions as F
 
 from agrilens.operators import incremental, staging, weather
-from agrilens.plans import refresh
+from agrilens.plans import ingest, refresh
 from agrilens.schemas import SALE_SCHEMA, TRADE_POLL_SCHEMA
 from agrilens.sources import sinks
 from agrilens.streaming import trades as trade_streams
@@ -136,6 +136,28 @@ def test_trade_stream_equals_batch_and_restart_adds_nothing(spark, work):
     assert sorted(r.scsbd_prc for r in got.collect()) == [100, 110, 120, 130, 140, 150, 151, 160]
 
 
+def test_every_poll_is_landed_whole_and_the_latest_replaces_the_table(spark, work, monkeypatch):
+    polls = poll_rows(spark).withColumn("pkg_nm", F.when(F.col("qty") == "1", ""))
+    # A repeated row, and a row without a number from the same second as the latest poll.
+    latest = polls.where("scsbd_prc = '160'")
+    same_second = latest.withColumns({"poll_time": F.col("poll_time") + F.expr("INTERVAL 0.5 SECOND"), "auctn_seq": F.lit(None).cast("string")})
+    polls = polls.union(latest).union(same_second.select(*polls.columns))
+    polls.write.parquet(f"{work}/real_time.parquet")
+    shuffled = []
+    monkeypatch.setattr(sinks, "one_task_per_folder", lambda df, keys, deal=sinks.one_task_per_folder: (shuffled.append(df), deal(df, keys))[1])
+    table = ingest.realtime_trade_ingest(spark, work, f"{work}/w")
+    assert table.columns == TRADE_POLL_SCHEMA.fieldNames()
+    assert bag(table.collect()) == bag(latest.union(latest).union(same_second.select(*polls.columns)).collect())
+    landing = f"{work}/w/landing/real_time"
+    landed = sinks.read_landing(spark, landing, TRADE_POLL_SCHEMA, ["poll"])
+    assert bag(landed.drop("poll").collect()) == bag(polls.collect())
+    folders = [name.split("/")[0] for name in files_under(landing)]
+    assert len(folders) == len(set(folders)) == 5
+    # The shuffle carries the trades' own columns alone, names last.
+    columns = shuffled[0].columns
+    assert sorted(columns) == sorted(polls.columns) and columns.index("corp_cd") < columns.index("whsl_mrkt_nm")
+
+
 def test_warning_stream_publishes_each_row_once(spark, work):
     tables = data_dir("sf0.001")
     wrn = spark.read.parquet(posixpath.join(tables, "wrn.parquet"))
